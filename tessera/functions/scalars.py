@@ -34,9 +34,14 @@ def tokenize(col: ColumnOrName, unicode: bool = True) -> Column:
     return F.split(_col(col), UNICODE_NON_WORD if unicode else ASCII_NON_WORD, -1)
 
 
+def trim_blanks(col: ColumnOrName) -> Column:
+    """Remove leading and trailing white space of any kind."""
+    return F.regexp_replace(_col(col), r"^\s+|\s+$", "")
+
+
 def split_blanks(col: ColumnOrName) -> Column:
     """Split on runs of white space, ignoring leading and trailing white space."""
-    trimmed = F.regexp_replace(_col(col), r"^\s+|\s+$", "")
+    trimmed = trim_blanks(col)
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(
         F.split(trimmed, BLANKS, -1))
 
