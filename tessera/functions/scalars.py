@@ -94,13 +94,13 @@ def money(col: ColumnOrName, precision: int = 12) -> Column:
 
 def parse_date(col: ColumnOrName, fmt: str = "yyyy-MM-dd") -> Column:
     """Text to date; null when the text does not parse under the pattern."""
-    return F.try_to_date(_col(col), F.lit(fmt))
+    return F.try_to_date(_col(col), fmt)
 
 
 def parse_iso_date(col: ColumnOrName) -> Column:
     """Text that is exactly yyyy-MM-dd and a real calendar day to a date, else null."""
     c = _col(col)
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def epoch_micros(col: ColumnOrName) -> Column:
