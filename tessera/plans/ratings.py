@@ -16,7 +16,8 @@ from tessera.functions.scalars import epoch_micros, exact_mean
 from tessera.operators.aggregates import count_by_value
 from tessera.operators.joins import lookup
 from tessera.operators.relational import run_sql, sample
-from tessera.sources.tables import load
+from tessera.sources.catalog import create_keyed_table, upsert_batches
+from tessera.sources.tables import folder_tag, load
 
 RATINGS = "ratings_log"
 TITLES = "movie_titles"
@@ -427,3 +428,37 @@ RATERS_FIRST_YEAR_ONLY_SQL = """
 SELECT user_id FROM ratings_log a WHERE year(rated_at) = 2020
 AND NOT EXISTS (SELECT 1 FROM ratings_log b WHERE year(b.rated_at) = 2021 AND b.user_id = a.user_id)
 """
+
+
+# ---------------------------------------------------------------- keyed upserts
+
+RATING_KEY = ["user_id", "movie_id"]
+RATING_SCHEMA = ("user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz, "
+                 "source string")
+
+
+def upsert_ratings(spark: SparkSession, ratings: DataFrame, table: str = "current_ratings") -> DataFrame:
+    """Keep one current rating per (user_id, movie_id) by applying the ratings as
+    yearly batches, in year order, to a keyed table created if absent.  Within a
+    batch the latest rated_at wins, then the larger rating and source (nulls
+    lowest).  Each batch is committed by switching the table to a new version
+    folder, so a rerun after a stop ends with the same table."""
+    create_keyed_table(spark, table, RATING_SCHEMA, RATING_KEY)
+    years = [r.y for r in ratings.select(F.year("rated_at").alias("y")).distinct()
+             .orderBy("y").collect()]
+    batches = [ratings.filter(_year_window(y)).select(*RATING_COLUMNS) for y in years]
+    upsert_batches(spark, table, batches, order_by=["rated_at", "rating", "source"])
+    return spark.table(table).select(*RATING_COLUMNS)
+
+
+def upsert_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return upsert_ratings(spark, load(spark, data_dir, RATINGS),
+                          table=f"current_ratings_{folder_tag(data_dir)}")
+
+
+UPSERT_RATINGS_SQL = """
+SELECT user_id, movie_id, rating, rated_at, source FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, movie_id
+      ORDER BY rated_at DESC, rating DESC NULLS LAST, source DESC NULLS LAST) AS rn
+  FROM ratings_log) WHERE rn = 1
+"""
