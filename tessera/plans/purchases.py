@@ -4,12 +4,15 @@ sum is taken in exact decimal arithmetic."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tessera.functions.scalars import money
 from tessera.session import scratch_path
+from tessera.sources.files import file_view
 from tessera.sources.tables import load
 
 PURCHASES = "purchases"
@@ -161,3 +164,11 @@ SELECT p.item_id AS key, p.item_id * p.item_id + r.x * r.x + 1 AS value
 FROM purchases p JOIN (SELECT range AS x FROM range(0, 1000)) r ON p.item_id = r.x
 WHERE (p.item_id * p.item_id + r.x * r.x + 1) % 10 = 0
 """
+
+
+def purchases_per_customer_from_files(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
+    """Rows per customer, computed with SQL over a temporary view declared directly
+    on a folder of purchase files (no table load first)."""
+    view = f"purchase_files_{uuid.uuid4().hex[:12]}"
+    file_view(spark, view, fmt, folder)
+    return spark.sql(f"SELECT cust_id, count(*) AS n_rows FROM `{view}` GROUP BY cust_id")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tessera.functions.scalars import epoch_micros, exact_mean
+from tessera.functions.scalars import epoch_micros, exact_mean, strip_non_ascii
 from tessera.operators.aggregates import count_by_value
 from tessera.operators.joins import lookup
 from tessera.operators.relational import run_sql, sample
@@ -462,3 +462,18 @@ SELECT user_id, movie_id, rating, rated_at, source FROM (
       ORDER BY rated_at DESC, rating DESC NULLS LAST, source DESC NULLS LAST) AS rn
   FROM ratings_log) WHERE rn = 1
 """
+
+
+def ascii_movie_titles(titles: DataFrame) -> DataFrame:
+    """Titles with every character above code point 127 deleted (no
+    transliteration); one row per title row."""
+    return titles.select("movie_id", strip_non_ascii("title").alias("title_ascii"))
+
+
+def ascii_movie_titles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ascii_movie_titles(load(spark, data_dir, TITLES))
+
+
+ASCII_MOVIE_TITLES_SQL = """
+SELECT movie_id, regexp_replace(title, '[^\x00-\x7F]', '', 'g') AS title_ascii FROM movie_titles
+"""

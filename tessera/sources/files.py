@@ -21,6 +21,11 @@ AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 CSV_EXACT_WRITE = {"escape": '"', "ignoreLeadingWhiteSpace": "false",
                    "ignoreTrailingWhiteSpace": "false"}
 
+# Reading side of the same convention.  Spark's default null marker is the empty
+# string, which would turn a quoted empty field into null too; a NUL character
+# as the marker leaves unquoted empty fields null and quoted ones empty.
+CSV_EXACT_READ = {"escape": '"', "nullValue": "\u0000"}
+
 
 # ---------------------------------------------------------------- text
 
@@ -48,7 +53,7 @@ def write_text(df: DataFrame, path: str, cols: Sequence[str] | None = None, sep:
 def read_csv_header(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Headed CSV with every column as text, named by the header.  A quoted empty
     field reads as an empty string, an unquoted empty field as null."""
-    return (spark.read.option("header", "true").option("escape", '"')
+    return (spark.read.options(**CSV_EXACT_READ).option("header", "true")
             .option("multiLine", str(multiline).lower()).csv(path))
 
 
@@ -85,8 +90,8 @@ def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwr
 
 def read_csv_exact(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read CSV written by ``write_csv`` under a schema, records spanning lines."""
-    return (spark.read.schema(schema).option("header", "true").option("multiLine", "true")
-            .option("escape", '"').csv(path))
+    return (spark.read.schema(schema).options(**CSV_EXACT_READ).option("header", "true")
+            .option("multiLine", "true").csv(path))
 
 
 # ---------------------------------------------------------------- JSON
