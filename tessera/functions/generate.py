@@ -33,9 +33,9 @@ def gen_integer(row_id: Column, column: str, seed: int, lo: int = -INT32_MAX,
     if span <= (1 << 62):
         return (F.lit(int(lo)) + F.pmod(h, F.lit(span))).cast("long")
     # Wider spans (up to the whole BIGINT range) are computed in decimals.
-    shifted = h.cast("decimal(38,0)") + F.lit(1 << 63).cast("decimal(38,0)")
-    offset = F.pmod(shifted, F.lit(span).cast("decimal(38,0)"))
-    return (F.lit(int(lo)).cast("decimal(38,0)") + offset).cast("long")
+    shifted = h.cast("decimal(38,0)") + F.lit(str(1 << 63)).cast("decimal(38,0)")
+    offset = F.pmod(shifted, F.lit(str(span)).cast("decimal(38,0)"))
+    return (F.lit(str(int(lo))).cast("decimal(38,0)") + offset).cast("long")
 
 
 def unit(row_id: Column, column: str, seed: int) -> Column:
