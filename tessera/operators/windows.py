@@ -137,3 +137,124 @@ def sql_rank(spark: SparkSession, df: DataFrame, by: Sequence[str], order: str,
     query = (f"SELECT {cols}, RANK() OVER (PARTITION BY {part} ORDER BY `{order}` DESC) "
              f"AS `{name}` FROM {{t}} {where_sql}")
     return run_sql(spark, query, t=df)
+
+
+# ---------------------------------------------------------------- hot-key sequences
+
+_DATE_LIKE = ("date", "timestamp", "timestamp_ntz")
+
+
+def _null_free(name: str, dtype: str) -> tuple[Column, Column]:
+    """A column split into a never-null value (nulls replaced by a fixed stand-in)
+    and a null flag, so it can be an equi-join and partitioning key that still
+    tells null apart from every value."""
+    stand_in = F.lit("1970-01-01").cast(dtype) if dtype in _DATE_LIKE else F.lit(0).cast(dtype)
+    return F.coalesce(F.col(name), stand_in), F.col(name).isNull()
+
+
+class ChunkKeys:
+    """Names of the key columns ``chunked_sequence`` builds: ``group`` lists the
+    group key columns; ``chunk_sort(i)`` gives the sort expressions of chunk
+    value ``i`` (nulls first); ``chunk(i)`` the column pair identifying it."""
+
+    def __init__(self, group: list[str], chunks: list[tuple[str, str]]):
+        self.group = group
+        self.chunks = chunks
+
+    def chunk(self, i: int) -> list[str]:
+        return list(self.chunks[i])
+
+    def chunk_sort(self, i: int) -> list[Column]:
+        value, is_null = self.chunks[i]
+        return [F.col(is_null).desc(), F.col(value).asc()]
+
+    def all_chunk_sort(self) -> list[Column]:
+        return [e for i in range(len(self.chunks)) for e in self.chunk_sort(i)]
+
+    def all_keys(self) -> list[str]:
+        return self.group + [c for pair in self.chunks for c in pair]
+
+
+def chunked_sequence(df: DataFrame, by, order: Sequence[str], chunks: Sequence[Column],
+                     carry: Sequence[str] = (), running: Sequence[str] = (),
+                     row_number_name: str | None = "row_number",
+                     per_chunk=None) -> DataFrame:
+    """Row numbers, previous/next values and running sums within each group of
+    ``by`` ordered by ``order`` (ascending, nulls first), computed so that a hot
+    group is spread over many tasks.
+
+    ``chunks`` are expressions of the order columns that never decrease along the
+    order (for example the year of a timestamp that leads the order).  The window
+    is partitioned by the group *and* the chunk, so every chunk is sorted in its
+    own task.  A small per-chunk summary (row count, sums, first and last row),
+    aggregated with partial aggregation, is then numbered per group: it gives each
+    chunk's row offset and running-sum offset and the rows just outside the chunk,
+    which fix up the first and last row of every chunk.  The big side is shuffled
+    once, on (group, chunk), and keeps that partitioning through the join with the
+    summary; only the summary is shuffled by group.  Keys are split into a
+    never-null value and a null flag, so null keys form groups of their own while
+    the join stays a plain equi-join on primitive columns.
+
+    Adds ``row_number``, ``<c>_prev`` and ``<c>_next`` for each ``carry`` column and
+    ``<c>_running`` for each ``running`` column.  Previous/next values are exact
+    when the order is unique within a group.  ``per_chunk``, if given, is called
+    as ``per_chunk(info, keys)`` with the per-chunk summary (key columns named by
+    the ``ChunkKeys`` ``keys``, row count ``_n``) and returns it with extra
+    columns (typically windows over the group's chunks), which are added to every
+    row of the chunk."""
+    by = _as_list(by)
+    order = list(order)
+    staged = df.select("*", *[c.alias(f"_cv{i}") for i, c in enumerate(chunks)])
+    types = dict(staged.dtypes)
+    key_cols: list[Column] = []
+    group, chunk_pairs = [], []
+    for i, c in enumerate(by):
+        value, is_null = _null_free(c, types[c])
+        key_cols += [value.alias(f"_g{i}"), is_null.alias(f"_g{i}_null")]
+        group += [f"_g{i}", f"_g{i}_null"]
+    for i in range(len(chunks)):
+        value, is_null = _null_free(f"_cv{i}", types[f"_cv{i}"])
+        key_cols += [value.alias(f"_c{i}"), is_null.alias(f"_c{i}_null")]
+        chunk_pairs.append((f"_c{i}", f"_c{i}_null"))
+    keys = ChunkKeys(group, chunk_pairs)
+    all_keys = keys.all_keys()
+    base = staged.select(*df.columns, *key_cols)
+    sort = [F.col(c).asc_nulls_first() for c in order]
+    w = Window.partitionBy(*all_keys).orderBy(*sort)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = base.select(
+        "*", F.row_number().over(w).alias("_pos"),
+        *[F.lag(c).over(w).alias(f"_lag_{c}") for c in carry],
+        *[F.lead(c).over(w).alias(f"_lead_{c}") for c in carry],
+        *[F.sum(c).over(upto).alias(f"_run_{c}") for c in running])
+    edge = [F.col(c).alias(f"o{i}") for i, c in enumerate(order)] + \
+           [F.col(c).alias(f"c{i}") for i, c in enumerate(carry)]
+    summary = base.groupBy(*all_keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.sum(c).alias(f"_tot_{c}") for c in running],
+        *([F.min(F.struct(*edge)).alias("_first"), F.max(F.struct(*edge)).alias("_last")] if carry else []))
+    wc = Window.partitionBy(*group).orderBy(*keys.all_chunk_sort())
+    earlier = wc.rowsBetween(Window.unboundedPreceding, -1)
+    info = summary.select(
+        *all_keys, "_n",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
+        *[F.coalesce(F.sum(f"_tot_{c}").over(earlier), F.lit(0)).alias(f"_runoff_{c}") for c in running],
+        *([F.lag("_last").over(wc).alias("_prev"), F.lead("_first").over(wc).alias("_next")] if carry else []))
+    extra: list[str] = []
+    if per_chunk is not None:
+        before_cols = set(info.columns)
+        info = per_chunk(info, keys)
+        extra = [c for c in info.columns if c not in before_cols]
+    joined = local.join(info, all_keys)
+    out = [F.col(c) for c in df.columns]
+    if row_number_name:
+        out.append((F.col("_offset") + F.col("_pos")).cast("int").alias(row_number_name))
+    for i, c in enumerate(carry):
+        out.append(F.when(F.col("_pos") == 1, F.col(f"_prev.c{i}")).otherwise(F.col(f"_lag_{c}"))
+                   .alias(f"{c}_prev"))
+        out.append(F.when(F.col("_pos") == F.col("_n"), F.col(f"_next.c{i}"))
+                   .otherwise(F.col(f"_lead_{c}")).alias(f"{c}_next"))
+    for c in running:
+        out.append((F.col(f"_runoff_{c}") + F.col(f"_run_{c}")).alias(f"{c}_running"))
+    out.extend(F.col(c) for c in extra)
+    return joined.select(*out)

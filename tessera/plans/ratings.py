@@ -16,6 +16,7 @@ from tessera.functions.scalars import epoch_micros, exact_mean, strip_non_ascii
 from tessera.operators.aggregates import count_by_value
 from tessera.operators.joins import lookup
 from tessera.operators.relational import run_sql, sample
+from tessera.operators.windows import chunked_sequence
 from tessera.sources.catalog import create_keyed_table, upsert_batches
 from tessera.sources.tables import folder_tag, load
 
@@ -137,24 +138,39 @@ FROM ranked r JOIN stats s ON r.movie_id = s.movie_id WHERE r.rn = 1
 
 # ---------------------------------------------------------------- ranking windows
 
+def _rank_columns(info: DataFrame, keys) -> DataFrame:
+    """Per (user, rating, year) chunk: the user's row count, the number of the
+    user's rows with a smaller rating, and the dense rank of the rating."""
+    by_user = Window.partitionBy(*keys.group)
+    by_rating = Window.partitionBy(*keys.group).orderBy(*keys.chunk_sort(0))
+    upto = by_rating.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    same = Window.partitionBy(*keys.group, *keys.chunk(0))
+    return info.select(
+        "*",
+        F.sum("_n").over(by_user).alias("_user_rows"),
+        (F.sum("_n").over(upto) - F.sum("_n").over(same)).alias("_below"),
+        F.dense_rank().over(by_rating).alias("_dense"))
+
+
 def user_rating_ranks(ratings: DataFrame) -> DataFrame:
     """Row number, rank, dense rank, percent rank and two-bucket tile of each
     rating within its user, ordered by rating (nulls first).  Ranks use the rating
-    alone; row number and tile break ties by rated_at, movie_id and source.  Both
-    window specifications share the user_id partitioning (one shuffle), and the
-    longer sort order satisfies the shorter one."""
-    r = F.col("rating").asc_nulls_first()
-    by_rating = Window.partitionBy("user_id").orderBy(r)
-    by_row = Window.partitionBy("user_id").orderBy(
-        r, F.col("rated_at").asc_nulls_first(), F.col("movie_id").asc_nulls_first(),
-        F.col("source").asc_nulls_first())
-    return ratings.select(
-        "user_id", "movie_id", "rating", "rated_at",
-        F.row_number().over(by_row).alias("row_number"),
-        F.rank().over(by_rating).alias("rank"),
-        F.dense_rank().over(by_rating).alias("dense_rank"),
-        F.percent_rank().over(by_rating).alias("percent_rank"),
-        F.ntile(2).over(by_row).alias("tile2"))
+    alone; row number and tile break ties by rated_at, movie_id and source.
+
+    Skew-proof: rows are numbered per (user, rating, year) chunk and offset by the
+    rows of the user's earlier chunks, so a user with a large share of all rows is
+    spread over many tasks.  Ranks come from per-chunk counts: rank is one plus
+    the number of the user's rows with a smaller rating."""
+    r = ratings.select("user_id", "movie_id", "rating", "rated_at", "source")
+    seq = chunked_sequence(r, "user_id", ["rating", "rated_at", "movie_id", "source"],
+                           [F.col("rating"), F.year("rated_at")], per_chunk=_rank_columns)
+    n = F.col("_user_rows")
+    rank = F.col("_below") + 1
+    return seq.select(
+        "user_id", "movie_id", "rating", "rated_at", "row_number",
+        rank.cast("int").alias("rank"), F.col("_dense").cast("int").alias("dense_rank"),
+        F.when(n > 1, F.col("_below") / (n - 1)).otherwise(F.lit(0.0)).alias("percent_rank"),
+        F.when(F.col("row_number") <= F.ceil(n / 2), F.lit(1)).otherwise(F.lit(2)).cast("int").alias("tile2"))
 
 
 def user_rating_ranks_job(spark: SparkSession, data_dir: str) -> DataFrame:

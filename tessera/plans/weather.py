@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 
 from tessera.functions.scalars import format_values, round_half_up, tenths_c_to_f
 from tessera.functions.udfs import reduce_by_key
+from tessera.operators.windows import chunked_sequence
 from tessera.sources.tables import load
 
 READINGS = "station_readings"
@@ -79,16 +80,28 @@ def _station_order():
     return Window.partitionBy("station_id").orderBy("obs_day", "value")
 
 
+def _year_of_day() -> F.Column:
+    return F.floor(F.col("obs_day") / 10000).cast("int")
+
+
+def neighbour_readings(readings: DataFrame, code: str = "TMAX") -> DataFrame:
+    """Daily readings of one element with the previous and next reading of the same
+    station.  The window runs per (station, year) so a station with a large share
+    of all rows is spread over its years; each year's first and last readings get
+    their neighbours from a per-year summary (see ``chunked_sequence``)."""
+    d = daily_readings(readings, code)
+    return chunked_sequence(d, "station_id", ["obs_day", "value"], [_year_of_day()],
+                            carry=["value"], row_number_name=None)
+
+
 def daily_temperature_changes(readings: DataFrame) -> DataFrame:
     """Previous and next daily maximum of each station and the change from the
-    previous one.  lag and lead share one window sort per station."""
-    d = daily_readings(readings, "TMAX")
-    w = _station_order()
-    prev = F.lag("value", 1).over(w)
-    return d.select(
+    previous one."""
+    n = neighbour_readings(readings, "TMAX")
+    return n.select(
         "station_id", "obs_day", "value",
-        prev.alias("prev_value"), F.lead("value", 1).over(w).alias("next_value"),
-        (F.col("value").cast("double") - prev.cast("double")).alias("change"))
+        F.col("value_prev").alias("prev_value"), F.col("value_next").alias("next_value"),
+        (F.col("value").cast("double") - F.col("value_prev").cast("double")).alias("change"))
 
 
 def daily_temperature_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +120,18 @@ FROM d WINDOW w AS (PARTITION BY station_id ORDER BY obs_day, value)
 
 def temperature_moving_average(readings: DataFrame, before: int = 1, after: int = 1) -> DataFrame:
     """Centred moving average of the daily maximum over a frame of rows that
-    shrinks at a station's first and last readings."""
+    shrinks at a station's first and last readings.
+
+    The default one-before, one-after frame is computed from each reading's
+    neighbours (hot stations spread over their years, summed in frame order);
+    other frame sizes use a window per station."""
+    if before == 1 and after == 1:
+        n = neighbour_readings(readings, "TMAX")
+        v, p, x = (F.col(c).cast("double") for c in ("value", "value_prev", "value_next"))
+        total = F.when(p.isNotNull(), p + v).otherwise(v)
+        total = F.when(x.isNotNull(), total + x).otherwise(total)
+        count = F.lit(1) + p.isNotNull().cast("int") + x.isNotNull().cast("int")
+        return n.select("station_id", "obs_day", "value", (total / count).alias("moving_avg"))
     d = daily_readings(readings, "TMAX")
     w = _station_order().rowsBetween(-before, after)
     return d.select("station_id", "obs_day", "value",
