@@ -238,7 +238,7 @@ def chunked_sequence(df: DataFrame, by, order: Sequence[str], chunks: Sequence[C
     info = summary.select(
         *all_keys, "_n",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
-        *[F.coalesce(F.sum(f"_tot_{c}").over(earlier), F.lit(0)).alias(f"_runoff_{c}") for c in running],
+        *[F.sum(f"_tot_{c}").over(earlier).alias(f"_runoff_{c}") for c in running],
         *([F.lag("_last").over(wc).alias("_prev"), F.lead("_first").over(wc).alias("_next")] if carry else []))
     extra: list[str] = []
     if per_chunk is not None:
@@ -255,6 +255,9 @@ def chunked_sequence(df: DataFrame, by, order: Sequence[str], chunks: Sequence[C
         out.append(F.when(F.col("_pos") == F.col("_n"), F.col(f"_next.c{i}"))
                    .otherwise(F.col(f"_lead_{c}")).alias(f"{c}_next"))
     for c in running:
-        out.append((F.col(f"_runoff_{c}") + F.col(f"_run_{c}")).alias(f"{c}_running"))
+        before, here = F.col(f"_runoff_{c}"), F.col(f"_run_{c}")
+        total = F.when(before.isNull() & here.isNull(), F.lit(None)).otherwise(
+            F.coalesce(before, F.lit(0)) + F.coalesce(here, F.lit(0)))
+        out.append(total.alias(f"{c}_running"))
     out.extend(F.col(c) for c in extra)
     return joined.select(*out)

@@ -17,7 +17,7 @@ from tessera.operators.aggregates import count_by_value
 from tessera.operators.joins import lookup
 from tessera.operators.relational import run_sql, sample
 from tessera.operators.windows import chunked_sequence
-from tessera.sources.catalog import create_keyed_table, upsert_batches
+from tessera.sources.catalog import create_keyed_table, upsert_batches, upsert_in_sequence
 from tessera.sources.tables import folder_tag, load
 
 RATINGS = "ratings_log"
@@ -453,17 +453,24 @@ RATING_SCHEMA = ("user_id bigint, movie_id bigint, rating double, rated_at times
                  "source string")
 
 
-def upsert_ratings(spark: SparkSession, ratings: DataFrame, table: str = "current_ratings") -> DataFrame:
+def upsert_ratings(spark: SparkSession, ratings: DataFrame, table: str = "current_ratings",
+                   commit_each: bool = False) -> DataFrame:
     """Keep one current rating per (user_id, movie_id) by applying the ratings as
     yearly batches, in year order, to a keyed table created if absent.  Within a
     batch the latest rated_at wins, then the larger rating and source (nulls
-    lowest).  Each batch is committed by switching the table to a new version
-    folder, so a rerun after a stop ends with the same table."""
+    lowest); a later year's row replaces an earlier one.  The batches are merged
+    in one pass and committed by switching the table to a new version folder, so
+    a rerun after a stop ends with the same table (``upsert_batches``)."""
     create_keyed_table(spark, table, RATING_SCHEMA, RATING_KEY)
-    years = [r.y for r in ratings.select(F.year("rated_at").alias("y")).distinct()
-             .orderBy("y").collect()]
-    batches = [ratings.filter(_year_window(y)).select(*RATING_COLUMNS) for y in years]
-    upsert_batches(spark, table, batches, order_by=["rated_at", "rating", "source"])
+    order = ["rated_at", "rating", "source"]
+    rows = ratings.select(*RATING_COLUMNS)
+    if commit_each:
+        years = [r.y for r in rows.select(F.year("rated_at").alias("y")).distinct().orderBy("y").collect()]
+        upsert_batches(spark, table, [rows.filter(_year_window(y)) for y in years], order_by=order,
+                       commit_each=True)
+    else:
+        upsert_in_sequence(spark, table, rows.withColumn("_year", F.year("rated_at")), "_year",
+                           order_by=order)
     return spark.table(table).select(*RATING_COLUMNS)
 
 

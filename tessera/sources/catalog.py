@@ -145,14 +145,52 @@ def upsert(spark: SparkSession, name: str, batch: DataFrame, order_by: Sequence[
 
 
 def upsert_batches(spark: SparkSession, name: str, batches: Sequence[DataFrame],
-                   order_by: Sequence[str] = (), version_col: str | None = None) -> None:
-    """Apply batches in order.  Intermediate versions written by this call are
-    removed once the next version is in place."""
-    made: list[str] = []
-    for batch in batches:
-        made.append(upsert(spark, name, batch, order_by, version_col))
-        if len(made) > 1:
-            remove_own(spark, made[-2])
+                   order_by: Sequence[str] = (), version_col: str | None = None,
+                   commit_each: bool = False) -> None:
+    """Apply batches in order: a row of a later batch replaces the stored row or an
+    earlier batch's row with the same key.
+
+    By default all batches are merged in one pass and committed once: every row
+    is tagged with its batch's position, which takes precedence right after the
+    version column, so the table equals the one sequential application would
+    give while the stored rows are read and rewritten only once.  With
+    ``commit_each`` every batch is committed separately (intermediate versions
+    written by this call are removed once the next one is in place)."""
+    if commit_each:
+        made: list[str] = []
+        for batch in batches:
+            made.append(upsert(spark, name, batch, order_by, version_col))
+            if len(made) > 1:
+                remove_own(spark, made[-2])
+        return
+    if not batches:
+        return
+    cols = spark.table(name).columns
+    tagged = batches[0].select(*cols, F.lit(0).alias("_seq"))
+    for i, batch in enumerate(batches[1:], start=1):
+        tagged = tagged.unionByName(batch.select(*cols, F.lit(i).alias("_seq")))
+    upsert_in_sequence(spark, name, tagged, "_seq", order_by, version_col)
+
+
+def upsert_in_sequence(spark: SparkSession, name: str, rows: DataFrame, sequence: str,
+                       order_by: Sequence[str] = (), version_col: str | None = None) -> str:
+    """Apply rows that belong to an ordered series of batches in one pass; the
+    ``sequence`` column holds each row's batch position.  The result equals
+    applying the batches one after another: a row of a later batch replaces the
+    stored row and rows of earlier batches with its key.  Returns the new
+    version's folder."""
+    key = table_key(spark, name)
+    root = _properties(spark, name)[ROOT_PROPERTY]
+    stored = spark.table(name)
+    cols = stored.columns
+    rest = [c for c in cols if c not in key]
+    tail = [c for c in list(order_by) + [c for c in rest if c not in order_by] if c != version_col]
+    lead = ([version_col] if version_col else []) + ["_src", "_seq"] + tail
+    both = stored.select(*cols, F.lit(0).alias("_src"), F.lit(None).cast("long").alias("_seq")).unionByName(
+        rows.select(*cols, F.lit(1).alias("_src"), F.col(sequence).cast("long").alias("_seq")))
+    winner = both.groupBy(*key).agg(F.max(F.struct(*lead)).alias("_w"))
+    merged = winner.select(*key, *[F.col(f"_w.{c}").alias(c) for c in rest]).select(*cols)
+    return _switch(spark, name, merged, root)
 
 
 # ---------------------------------------------------------------- bulk transfer

@@ -81,6 +81,9 @@ def test_upsert_ratings_is_idempotent_and_keeps_the_latest(spark):
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
     got = {(x.user_id, x.movie_id): (x.rating, x.source) for x in first}
     assert got == {(1, 1): (4.0, None), (2, 1): (1.0, "web")}
+    # One commit per yearly batch gives the same table as the single-pass merge.
+    stepwise = ratings.upsert_ratings(spark, r, table="test_current_ratings_steps", commit_each=True)
+    assert sorted(map(tuple, stepwise.collect()), key=repr) == sorted(map(tuple, first), key=repr)
 
 
 def test_genre_ratings_count_each_genre_once_per_movie(spark):

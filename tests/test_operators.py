@@ -248,3 +248,17 @@ def test_number_and_date_functions(spark):
                   scalars.format_values("%s|%.2f", F.lit("x"), F.lit(1.5)).alias("s")).first()
     assert r.f == -33.52 and r.m == Decimal("12.35")
     assert r.d1 is None and r.d2 is None and r.d3 == dt.date(2020, 6, 1) and r.s == "x|1.50"
+
+
+def test_chunked_sequence_matches_plain_windows_on_a_hot_key(spark):
+    from pyspark.sql.window import Window
+    # One hot group over many chunks, a group with a null key and null chunk values.
+    data = [("hot", i, float(i % 7), i // 50) for i in range(600)]
+    data += [(None, i, float(i), None) for i in range(5)] + [("cold", 1, None, 3), ("cold", 2, 2.0, None)]
+    df = spark.createDataFrame(data, "g string, t int, v double, y int")
+    got = windows.chunked_sequence(df, "g", ["y", "t"], [F.col("y")], carry=["v"], running=["v"])
+    w = Window.partitionBy("g").orderBy(F.col("y").asc_nulls_first(), F.col("t"))
+    want = df.select("*", F.row_number().over(w).alias("row_number"), F.lag("v").over(w).alias("v_prev"),
+                     F.lead("v").over(w).alias("v_next"),
+                     F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("v_running"))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
