@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def union(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -24,7 +23,3 @@ def subtract(a: DataFrame, b: DataFrame) -> DataFrame:
         e = a[c].eqNullSafe(b[c])
         cond = e if cond is None else cond & e
     return a.join(b, cond, "left_anti")
-
-
-def distinct_keys(df: DataFrame, *cols: str) -> DataFrame:
-    return df.select(*cols).filter(F.lit(True)).distinct()
