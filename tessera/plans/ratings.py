@@ -238,10 +238,26 @@ WINDOW w AS (PARTITION BY movie_id ORDER BY rated_at
 def recent_high_ratings_rank(spark: SparkSession, ratings: DataFrame,
                              min_rating: float = 4.0) -> DataFrame:
     """SQL rank of each user's ratings of at least ``min_rating``, newest first;
-    the WHERE clause filters before ranking (and is pushed to the scan)."""
-    query = ("SELECT user_id, movie_id, rated_at, rating, "
-             "RANK() OVER (PARTITION BY user_id ORDER BY rated_at DESC) AS rn "
-             f"FROM {{r}} WHERE rating >= {float(min_rating)!r}")
+    the WHERE clause filters before ranking (and is pushed to the scan).
+
+    Written so that a user with a large share of rows is spread over tasks: RANK()
+    runs per (user, year), newest year first, and is offset by the number of the
+    user's kept rows in later years, taken from a small per-(user, year) count.
+    Rows at the same instant share a rank and the next rank skips, exactly as a
+    per-user RANK() would give."""
+    query = f"""
+        WITH kept AS (
+          SELECT user_id, movie_id, rated_at, rating, year(rated_at) AS y
+          FROM {{r}} WHERE rating >= {float(min_rating)!r}),
+        per_year AS (SELECT user_id, y, count(*) AS n FROM kept GROUP BY user_id, y),
+        later AS (
+          SELECT user_id, y,
+                 coalesce(sum(n) OVER (PARTITION BY user_id ORDER BY y DESC
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+          FROM per_year)
+        SELECT k.user_id, k.movie_id, k.rated_at, k.rating,
+               CAST(l.before + RANK() OVER (PARTITION BY k.user_id, k.y ORDER BY k.rated_at DESC) AS INT) AS rn
+        FROM kept k JOIN later l ON k.user_id = l.user_id AND k.y = l.y"""
     return run_sql(spark, query, r=ratings)
 
 

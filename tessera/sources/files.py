@@ -128,11 +128,19 @@ def read_avro(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite",
-                      fmt: str = "parquet") -> None:
+                      fmt: str = "parquet", tasks: int | None = None) -> None:
     """One folder per value of the partition columns, so reads filtered on them
-    open only the matching folders.  Rows are clustered by the partition columns
-    first, so each task writes few folders."""
-    df.repartition(*by).write.mode(mode).partitionBy(*by).format(fmt).save(path)
+    open only the matching folders.
+
+    Rows are range-partitioned on the partition columns followed by a row hash:
+    small folders share a task (few files), while a folder holding a large share
+    of the rows is split over several tasks by hash range instead of landing in
+    one task."""
+    spark = df.sparkSession
+    n = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    laid_out = df.repartitionByRange(n, *[F.col(c) for c in by], spread)
+    laid_out.write.mode(mode).partitionBy(*by).format(fmt).save(path)
 
 
 def file_view(spark: SparkSession, name: str, fmt: str, path: str) -> None:
