@@ -516,3 +516,23 @@ def ascii_movie_titles_job(spark: SparkSession, data_dir: str) -> DataFrame:
 ASCII_MOVIE_TITLES_SQL = """
 SELECT movie_id, regexp_replace(title, '[^\x00-\x7F]', '', 'g') AS title_ascii FROM movie_titles
 """
+
+
+def monthly_rating_trend(ratings: DataFrame) -> DataFrame:
+    """Per movie and calendar month (its first day): rating rows, non-null ratings
+    and their mean, for trend reports.  One partially aggregated pass."""
+    month = F.trunc(F.to_date("rated_at"), "month").alias("month")
+    return ratings.groupBy("movie_id", month).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count("rating").alias("num_ratings"),
+        F.avg("rating").alias("avg_rating"))
+
+
+def monthly_rating_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly_rating_trend(load(spark, data_dir, RATINGS))
+
+
+MONTHLY_RATING_TREND_SQL = """
+SELECT movie_id, CAST(date_trunc('month', rated_at) AS DATE) AS month, count(*) AS n_rows,
+  count(rating) AS num_ratings, avg(rating) AS avg_rating
+FROM ratings_log GROUP BY movie_id, date_trunc('month', rated_at)
+"""

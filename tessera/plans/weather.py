@@ -270,3 +270,31 @@ KEYED_CUSTOM_REDUCE_SQL = """
 SELECT station_id, max(value) AS max_value FROM station_readings
 WHERE element = 'TMAX' AND value IS NOT NULL GROUP BY station_id
 """
+
+
+def station_coverage_by_year(readings: DataFrame, code: str = "TMAX") -> DataFrame:
+    """Per station and year, the number of calendar days with a valid reading of an
+    exact element code and that number's share of the year's days.  Distinct
+    days are found by a first aggregation on (station, day), then counted."""
+    days = (_element(readings, code).select("station_id", "obs_day").distinct()
+            .withColumn("year", _year_of_day()))
+    per_year = days.groupBy("station_id", "year").agg(F.count(F.lit(1)).alias("n_days"))
+    y = F.col("year")
+    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
+    days_in_year = F.when(leap, F.lit(366)).otherwise(F.lit(365))
+    return per_year.select("station_id", "year", "n_days",
+                           (F.col("n_days") / days_in_year).alias("coverage"))
+
+
+def station_coverage_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_coverage_by_year(load(spark, data_dir, READINGS))
+
+
+STATION_COVERAGE_BY_YEAR_SQL = """
+WITH d AS (SELECT DISTINCT station_id, obs_day FROM station_readings
+           WHERE element = 'TMAX' AND value IS NOT NULL),
+y AS (SELECT station_id, CAST(obs_day // 10000 AS INTEGER) AS year, count(*) AS n_days FROM d GROUP BY 1, 2)
+SELECT station_id, year, n_days,
+  n_days / CASE WHEN (year % 4 = 0 AND year % 100 <> 0) OR year % 400 = 0 THEN 366 ELSE 365 END AS coverage
+FROM y
+"""

@@ -19,12 +19,27 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
 
+def sizing(input_bytes: int, partition_bytes: int = 256 << 20,
+           max_partitions: int = 100_000) -> dict[str, str]:
+    """Shuffle and scan settings for an input of ``input_bytes``: enough shuffle
+    partitions that each holds about ``partition_bytes`` (adaptive execution
+    coalesces them when the data turns out smaller), and scan splits of the same
+    size.  Pass the result as ``conf`` to ``build_session``."""
+    partitions = max(8, min(max_partitions, -(-int(input_bytes) // partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+    }
+
+
 def build_session(app_name: str = "tessera", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session with the library's recommended settings."""
