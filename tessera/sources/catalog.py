@@ -98,28 +98,36 @@ def create_keyed_table(spark: SparkSession, name: str, schema: T.StructType | st
     return name
 
 
-def merge_latest(stored: DataFrame | None, batch: DataFrame, key: Sequence[str],
-                 order_by: Sequence[str] = (), version_col: str | None = None) -> DataFrame:
-    """Rows of ``stored`` with each key's row replaced by the winning batch row.
-
-    Within the batch the winner per key is the row with the greatest
-    ``order_by`` values (nulls lowest), then the greatest remaining columns, so
-    the choice is deterministic.  A batch row replaces the stored row; with
-    ``version_col`` it only does so when its version is at least the stored
-    one, which makes replaying an old batch harmless."""
+def merge_in_sequence(stored: DataFrame | None, rows: DataFrame, key: Sequence[str],
+                      sequence: str | None = None, order_by: Sequence[str] = (),
+                      version_col: str | None = None) -> DataFrame:
+    """The rows a keyed table holds after applying ``rows`` to ``stored``.
+
+    Precedence per key, highest first: the version column (when given, so a row
+    never replaces a stored row of a later version and replaying old data is
+    harmless); incoming rows over stored rows; a later batch position
+    (``sequence``, when the rows span an ordered series of batches); then the
+    greatest ``order_by`` values and remaining columns (nulls lowest), so the
+    choice is deterministic.  One aggregation with the maximum of a struct that
+    leads with these fields: no join, and hot keys are pre-reduced per task."""
     key = list(key)
-    cols = (stored if stored is not None else batch).columns
+    cols = (stored if stored is not None else rows).columns
     rest = [c for c in cols if c not in key]
-    tail = list(order_by) + [c for c in rest if c not in order_by]
-    if version_col:
-        lead = [version_col, _SOURCE] + [c for c in tail if c != version_col]
-    else:
-        lead = [_SOURCE] + tail
-    both = batch.select(*cols, F.lit(1).alias(_SOURCE))
+    tail = [c for c in list(order_by) + [c for c in rest if c not in order_by] if c != version_col]
+    lead = ([version_col] if version_col else []) + [_SOURCE, "_seq"] + tail
+    seq = F.col(sequence).cast("long") if sequence else F.lit(0).cast("long")
+    both = rows.select(*cols, F.lit(1).alias(_SOURCE), seq.alias("_seq"))
     if stored is not None:
-        both = stored.select(*cols, F.lit(0).alias(_SOURCE)).unionByName(both)
+        both = stored.select(*cols, F.lit(0).alias(_SOURCE),
+                             F.lit(None).cast("long").alias("_seq")).unionByName(both)
     winner = both.groupBy(*key).agg(F.max(F.struct(*lead)).alias("_w"))
-    return winner.select(*[F.col(k) for k in key], *[F.col(f"_w.{c}").alias(c) for c in rest]).select(*cols)
+    return winner.select(*key, *[F.col(f"_w.{c}").alias(c) for c in rest]).select(*cols)
+
+
+def merge_latest(stored: DataFrame | None, batch: DataFrame, key: Sequence[str],
+                 order_by: Sequence[str] = (), version_col: str | None = None) -> DataFrame:
+    """``merge_in_sequence`` for a single batch."""
+    return merge_in_sequence(stored, batch, key, None, order_by, version_col)
 
 
 def _switch(spark: SparkSession, name: str, merged: DataFrame, root: str) -> str:
@@ -135,13 +143,7 @@ def upsert(spark: SparkSession, name: str, batch: DataFrame, order_by: Sequence[
     """Apply one batch to a keyed table and switch the table to the new version;
     returns the new version's folder.  Applying the same batch again leaves the
     table's rows unchanged."""
-    key = table_key(spark, name)
-    if not key:
-        raise ValueError(f"{name} has no declared key")
-    root = _properties(spark, name)[ROOT_PROPERTY]
-    stored = spark.table(name)
-    merged = merge_latest(stored, batch.select(*stored.columns), key, order_by, version_col)
-    return _switch(spark, name, merged, root)
+    return upsert_in_sequence(spark, name, batch, None, order_by, version_col)
 
 
 def upsert_batches(spark: SparkSession, name: str, batches: Sequence[DataFrame],
@@ -172,7 +174,7 @@ def upsert_batches(spark: SparkSession, name: str, batches: Sequence[DataFrame],
     upsert_in_sequence(spark, name, tagged, "_seq", order_by, version_col)
 
 
-def upsert_in_sequence(spark: SparkSession, name: str, rows: DataFrame, sequence: str,
+def upsert_in_sequence(spark: SparkSession, name: str, rows: DataFrame, sequence: str | None,
                        order_by: Sequence[str] = (), version_col: str | None = None) -> str:
     """Apply rows that belong to an ordered series of batches in one pass; the
     ``sequence`` column holds each row's batch position.  The result equals
@@ -180,16 +182,10 @@ def upsert_in_sequence(spark: SparkSession, name: str, rows: DataFrame, sequence
     stored row and rows of earlier batches with its key.  Returns the new
     version's folder."""
     key = table_key(spark, name)
+    if not key:
+        raise ValueError(f"{name} has no declared key")
     root = _properties(spark, name)[ROOT_PROPERTY]
-    stored = spark.table(name)
-    cols = stored.columns
-    rest = [c for c in cols if c not in key]
-    tail = [c for c in list(order_by) + [c for c in rest if c not in order_by] if c != version_col]
-    lead = ([version_col] if version_col else []) + ["_src", "_seq"] + tail
-    both = stored.select(*cols, F.lit(0).alias("_src"), F.lit(None).cast("long").alias("_seq")).unionByName(
-        rows.select(*cols, F.lit(1).alias("_src"), F.col(sequence).cast("long").alias("_seq")))
-    winner = both.groupBy(*key).agg(F.max(F.struct(*lead)).alias("_w"))
-    merged = winner.select(*key, *[F.col(f"_w.{c}").alias(c) for c in rest]).select(*cols)
+    merged = merge_in_sequence(spark.table(name), rows, key, sequence, order_by, version_col)
     return _switch(spark, name, merged, root)
 
 
