@@ -21,8 +21,12 @@ PRICE_COLUMNS = ["ticker", "trade_date", "open", "high", "low", "close", "volume
 # Within one delivered file, the row whose remaining values are greatest (in
 # code-point order, column by column) wins a key.
 WITHIN_BATCH_ORDER = ["high", "low", "close", "volume", "adj_close"]
+# The stored table also keeps the delivering file's id (for version-aware merges)
+# and is partitioned by trade year: a delivered file covers about a month, so a
+# delivery rewrites one or two years of prices instead of the whole table.
 PRICE_TABLE_SCHEMA = ("ticker string, trade_date date, open string, high string, low string, "
-                      "close string, volume string, adj_close string, batch_id bigint")
+                      "close string, volume string, adj_close string, batch_id bigint, trade_year int")
+PRICE_PARTITIONS = ["trade_year"]
 QUARANTINE_COLUMNS = ["batch_id", "ticker", "trade_date", "open", "high", "low", "close",
                       "volume", "adj_close"]
 QUARANTINE_SCHEMA = ", ".join(f"{c} {'bigint' if c == 'batch_id' else 'string'}"
@@ -104,7 +108,7 @@ def loadable_rows(quotes: DataFrame) -> DataFrame:
     q = _with_date(quotes)
     return q.filter(F.col("_date").isNotNull()).select(
         "ticker", F.col("_date").alias("trade_date"), "open", "high", "low", "close",
-        "volume", "adj_close", "batch_id")
+        "volume", "adj_close", "batch_id", F.year("_date").alias("trade_year"))
 
 
 def quarantined_rows(quotes: DataFrame) -> DataFrame:
@@ -125,7 +129,8 @@ def load_prices(spark: SparkSession, quotes: DataFrame, table: str = "stock_pric
                 quarantine: str = "stock_prices_quarantine",
                 files_per_commit: int | None = None) -> DataFrame:
     """Load delivered price files into a keyed table, creating it (and its
-    quarantine table) only if absent and keeping stored rows.
+    quarantine table) only if absent and keeping stored rows.  The table is
+    partitioned by trade year; a commit rewrites only the years it touches.
 
     Files are applied in batch_id order, ``files_per_commit`` at a time (all
     pending files in one commit by default).  The stored batch_id makes the
@@ -133,7 +138,7 @@ def load_prices(spark: SparkSession, quotes: DataFrame, table: str = "stock_pric
     earlier file, so loading a file again, or rerunning after a stop, leaves the
     same table.  Rows whose trade_date does not parse go to the quarantine
     table, keyed by the whole row so replays do not duplicate them."""
-    create_keyed_table(spark, table, PRICE_TABLE_SCHEMA, PRICE_KEY)
+    create_keyed_table(spark, table, PRICE_TABLE_SCHEMA, PRICE_KEY, partition_by=PRICE_PARTITIONS)
     create_keyed_table(spark, quarantine, QUARANTINE_SCHEMA, QUARANTINE_COLUMNS)
     if files_per_commit:
         ids = [r.batch_id for r in quotes.select("batch_id").distinct().orderBy("batch_id").collect()]

@@ -28,6 +28,7 @@ from tessera.sources.fs import remove_own, subfolders
 
 KEY_PROPERTY = "tessera.key"
 ROOT_PROPERTY = "tessera.root"
+PARTITION_PROPERTY = "tessera.partition"
 _SOURCE = "__from_batch"
 
 
@@ -81,20 +82,39 @@ def table_key(spark: SparkSession, name: str) -> list[str]:
     return [k for k in value.split(",") if k]
 
 
+def table_partitions(spark: SparkSession, name: str) -> list[str]:
+    """Partition columns of a keyed table (empty when it is not partitioned)."""
+    value = _properties(spark, name).get(PARTITION_PROPERTY, "")
+    return [c for c in value.split(",") if c]
+
+
 def create_keyed_table(spark: SparkSession, name: str, schema: T.StructType | str,
-                       key: Sequence[str], root: str | None = None) -> str:
+                       key: Sequence[str], root: str | None = None,
+                       partition_by: Sequence[str] = ()) -> str:
     """Create an external Parquet table with a declared key unless it exists; an
-    existing table and its rows are kept.  Returns the qualified name."""
+    existing table and its rows are kept.  Returns the qualified name.
+
+    ``partition_by`` names columns that are a function of the key (for example the
+    month of a date in the key).  Each partition then has its own folder, and an
+    upsert rewrites only the partitions its rows fall in."""
     if table_exists(spark, name):
         return name
     root = (root or stable_path(spark, f"tables/{name.replace('`', '')}")).rstrip("/")
     empty = spark.createDataFrame([], schema)
+    fields = [f for f in empty.schema.fields if f.name not in partition_by] + \
+             [empty.schema[c] for c in partition_by]
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+    props = (f"'{KEY_PROPERTY}'='{','.join(key)}', '{ROOT_PROPERTY}'='{root}', "
+             f"'{PARTITION_PROPERTY}'='{','.join(partition_by)}'")
+    if partition_by:
+        parts = ", ".join(f"`{c}`" for c in partition_by)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet PARTITIONED BY ({parts}) "
+                  f"LOCATION '{root}/base' TBLPROPERTIES ({props})")
+        return name
     first = f"{root}/v-{uuid.uuid4().hex}"
-    empty.write.mode("errorifexists").parquet(first)
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in empty.schema.fields)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet LOCATION '{first}' "
-        f"TBLPROPERTIES ('{KEY_PROPERTY}'='{','.join(key)}', '{ROOT_PROPERTY}'='{root}')")
+    spark.createDataFrame([], T.StructType(fields)).write.mode("errorifexists").parquet(first)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet LOCATION '{first}' "
+              f"TBLPROPERTIES ({props})")
     return name
 
 
@@ -138,6 +158,45 @@ def _switch(spark: SparkSession, name: str, merged: DataFrame, root: str) -> str
     return target
 
 
+def _literal(value) -> str:
+    if value is None:
+        raise ValueError("partition values of a keyed table cannot be null")
+    if isinstance(value, (int, float)):
+        return repr(value)
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _spec(columns: Sequence[str], values: Sequence) -> str:
+    return ", ".join(f"`{c}` = {_literal(v)}" for c, v in zip(columns, values))
+
+
+def _switch_partitions(spark: SparkSession, name: str, merged: DataFrame, root: str,
+                       columns: list[str], touched: list[tuple]) -> str:
+    """Write the merged rows of the touched partitions to a new version folder and
+    point each touched partition at its new folder (one catalog update per
+    partition).  Untouched partitions keep their folders."""
+    target = f"{root}/v-{uuid.uuid4().hex}"
+    # Cluster rows by partition (split further by a row hash) so each task writes
+    # few partition folders and a large partition still spreads over tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = F.xxhash64(*[F.col(c) for c in merged.columns])
+    laid_out = merged.repartitionByRange(tasks, *[F.col(c) for c in columns], spread)
+    laid_out.write.mode("errorifexists").partitionBy(*columns).parquet(target)
+    existing = {r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    added = []
+    for values in touched:
+        folder = "/".join(f"{c}={v}" for c, v in zip(columns, values))
+        spec = _spec(columns, values)
+        if folder in existing:
+            spark.sql(f"ALTER TABLE {name} PARTITION ({spec}) SET LOCATION '{target}/{folder}'")
+        else:
+            added.append(f"PARTITION ({spec}) LOCATION '{target}/{folder}'")
+    if added:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS " + " ".join(added))
+    spark.sql(f"REFRESH TABLE {name}")
+    return target
+
+
 def upsert(spark: SparkSession, name: str, batch: DataFrame, order_by: Sequence[str] = (),
            version_col: str | None = None) -> str:
     """Apply one batch to a keyed table and switch the table to the new version;
@@ -159,10 +218,13 @@ def upsert_batches(spark: SparkSession, name: str, batches: Sequence[DataFrame],
     ``commit_each`` every batch is committed separately (intermediate versions
     written by this call are removed once the next one is in place)."""
     if commit_each:
+        # A version folder of a partitioned table can still hold partitions that
+        # later batches did not touch, so only whole-table versions are removed.
+        whole = not table_partitions(spark, name)
         made: list[str] = []
         for batch in batches:
             made.append(upsert(spark, name, batch, order_by, version_col))
-            if len(made) > 1:
+            if whole and len(made) > 1:
                 remove_own(spark, made[-2])
         return
     if not batches:
@@ -180,13 +242,32 @@ def upsert_in_sequence(spark: SparkSession, name: str, rows: DataFrame, sequence
     ``sequence`` column holds each row's batch position.  The result equals
     applying the batches one after another: a row of a later batch replaces the
     stored row and rows of earlier batches with its key.  Returns the new
-    version's folder."""
+    version's folder.
+
+    For a partitioned keyed table only the partitions the rows fall in are read
+    (partition pruning), merged and rewritten; the list of touched partition
+    values is the only data that reaches the driver."""
     key = table_key(spark, name)
     if not key:
         raise ValueError(f"{name} has no declared key")
     root = _properties(spark, name)[ROOT_PROPERTY]
-    merged = merge_in_sequence(spark.table(name), rows, key, sequence, order_by, version_col)
-    return _switch(spark, name, merged, root)
+    parts = table_partitions(spark, name)
+    stored = spark.table(name)
+    if not parts:
+        merged = merge_in_sequence(stored, rows, key, sequence, order_by, version_col)
+        return _switch(spark, name, merged, root)
+    touched = [tuple(r) for r in rows.select(*parts).distinct().collect()]
+    if not touched:
+        return root
+    hit = None
+    for values in touched:
+        cond = None
+        for c, v in zip(parts, values):
+            e = F.col(c) == F.lit(v)
+            cond = e if cond is None else cond & e
+        hit = cond if hit is None else hit | cond
+    merged = merge_in_sequence(stored.filter(hit), rows, key, sequence, order_by, version_col)
+    return _switch_partitions(spark, name, merged, root, parts, touched)
 
 
 # ---------------------------------------------------------------- bulk transfer

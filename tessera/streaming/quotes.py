@@ -5,9 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.plans.prices import (PRICE_COLUMNS, PRICE_KEY, PRICE_TABLE_SCHEMA, QUARANTINE_COLUMNS,
-                                  QUARANTINE_SCHEMA, WITHIN_BATCH_ORDER, loadable_rows,
-                                  quarantined_rows)
+from tessera.plans.prices import (PRICE_COLUMNS, PRICE_KEY, PRICE_PARTITIONS, PRICE_TABLE_SCHEMA,
+                                  QUARANTINE_COLUMNS, QUARANTINE_SCHEMA, WITHIN_BATCH_ORDER,
+                                  loadable_rows, quarantined_rows)
 from tessera.sources.catalog import create_keyed_table, upsert
 
 QUOTE_SCHEMA = ("batch_id bigint, ticker string, trade_date string, open string, high string, "
@@ -19,14 +19,15 @@ def quote_stream_upsert(spark: SparkSession, source: str, checkpoint: str,
                         files_per_batch: int = 16, available_now: bool = True):
     """Start the continuous load of delivered price files in ``source``.
 
-    Each micro-batch holds whole files.  It is upserted with the rules of the
+    Each micro-batch holds whole files and rewrites only the trade years they
+    touch.  It is upserted with the rules of the
     batch price load (key ticker, trade_date, open; the largest batch_id wins; a
     stored batch_id makes replays harmless), and rows with an unparsable date go
     to the quarantine table.  The checkpoint records which files are done, so a
     restart resumes at the first unfinished file; a micro-batch that is run again
     after a failure changes nothing.  With ``available_now`` the query processes
     every file present and stops; returns the ``StreamingQuery``."""
-    create_keyed_table(spark, table, PRICE_TABLE_SCHEMA, PRICE_KEY)
+    create_keyed_table(spark, table, PRICE_TABLE_SCHEMA, PRICE_KEY, partition_by=PRICE_PARTITIONS)
     create_keyed_table(spark, quarantine, QUARANTINE_SCHEMA, QUARANTINE_COLUMNS)
     stream = (spark.readStream.schema(QUOTE_SCHEMA)
               .option("maxFilesPerTrigger", str(files_per_batch)).parquet(source))

@@ -187,3 +187,22 @@ def test_named_table_and_statistics(spark):
     assert stats["k"].row_count == 3 and stats["k"].distinct_count == 2
     assert (stats["x"].null_count, stats["x"].min_value, stats["x"].max_value) == (1, "1.0", "2.5")
     assert stats["s"].min_value is None and stats["s"].null_count == 1
+
+
+def test_partitioned_keyed_table_rewrites_only_touched_partitions(spark, folder):
+    name = "test_keyed_by_year"
+    catalog.create_keyed_table(spark, name, "k bigint, v string, y int", ["k", "y"], root=folder,
+                               partition_by=["y"])
+
+    def location(year):
+        rows = spark.sql(f"DESCRIBE FORMATTED {name} PARTITION (y={year})").collect()
+        return next(r.data_type for r in rows if r.col_name == "Location")
+
+    first = spark.createDataFrame([(1, "a", 2020), (2, "b", 2021)], "k bigint, v string, y int")
+    catalog.upsert(spark, name, first)
+    before_2020, before_2021 = location(2020), location(2021)
+    catalog.upsert(spark, name, spark.createDataFrame([(1, "z", 2020)], "k bigint, v string, y int"))
+    assert location(2021) == before_2021 and location(2020) != before_2020
+    assert sorted(map(tuple, spark.table(name).collect())) == [(1, "z", 2020), (2, "b", 2021)]
+    catalog.upsert(spark, name, spark.createDataFrame([(3, "c", 2022)], "k bigint, v string, y int"))
+    assert spark.table(name).count() == 3 and location(2021) == before_2021
