@@ -380,7 +380,7 @@ def column_statistics(spark: SparkSession, name: str, table_name: str | None = N
         info = {r.info_name: r.info_value for r in
                 spark.sql(f"DESCRIBE TABLE EXTENDED {name} `{field.name}`").collect()}
         numeric = field.dataType.simpleString() in _NUMERIC
-        lo, hi = info.get("min"), info.get("max")
+        lo, hi = (_as_cast_text(info.get(k), field.dataType) for k in ("min", "max"))
         out.append((table_name, field.name, row_count,
                     _int_or_none(info.get("num_nulls")),
                     lo if numeric and lo not in (None, "NULL") else None,
@@ -391,5 +391,15 @@ def column_statistics(spark: SparkSession, name: str, table_name: str | None = N
     return spark.createDataFrame(out, schema)
 
 
+def _as_cast_text(value: str | None, dtype: T.DataType) -> str | None:
+    """Stored statistics print timestamps with six fractional digits; render them
+    as a cast to text does (fraction without trailing zeros)."""
+    if value in (None, "NULL"):
+        return None
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)) and "." in value:
+        value = value.rstrip("0").rstrip(".")
+    return value
+
+
 def _int_or_none(v):
     return None if v in (None, "NULL", "") else int(v)

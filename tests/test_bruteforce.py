@@ -106,7 +106,9 @@ def test_statistics_are_exact_or_within_tolerance(spark, data):
     exact = len({a for a in amounts if a is not None})
     assert abs(s.distinct_count - exact) <= 0.1 * exact
     assert got[("ratings_log", "source")].min_value is None
-    assert got[("ratings_log", "user_id")].min_value == str(min(r["user_id"] for r in table(data, "ratings_log")))
+    ratings_rows = table(data, "ratings_log")
+    assert got[("ratings_log", "user_id")].min_value == str(min(r["user_id"] for r in ratings_rows))
+    assert got[("ratings_log", "rated_at")].max_value == str(max(r["rated_at"] for r in ratings_rows))
 
 
 def test_generated_tables_have_the_right_sizes(spark, data):

@@ -60,3 +60,13 @@ def test_from_local_builds_tables(spark):
     import pandas as pd
     assert from_local(spark, [(1, "a")], "k int, v string").count() == 1
     assert from_local(spark, pd.DataFrame({"k": [1, 2]})).count() == 2
+
+
+def test_repeated_json_map_keys_keep_the_last_value(spark):
+    from tessera.plans import documents
+    # Made-up payloads: a repeated score key, an empty map and a missing map.
+    rows = [(1, '{"id": 5, "scores": {"a": 1, "b": 2, "a": 3}}'), (2, '{"id": 6, "scores": {}}'),
+            (3, '{"id": 7}')]
+    df = spark.createDataFrame(rows, "record_id bigint, payload string")
+    got = sorted(tuple(r) for r in documents.json_score_entries(df).collect())
+    assert got == [(1, 5, "a", 3), (1, 5, "b", 2)]
