@@ -148,3 +148,27 @@ SELECT hero_id,
   regexp_replace(CASE WHEN strpos(u, '/') > 0 THEN substr(u, strpos(u, '/') + 1) END, '^\s+|\s+$', '', 'g') AS alias
 FROM u
 """
+
+
+def hero_link_pairs(links: DataFrame) -> DataFrame:
+    """The edge list behind the degree jobs: one row per (head hero, neighbour)
+    listed in the adjacency lines, with how many times the link is listed.  The
+    sum of ``links`` per head equals its degree."""
+    tokens = split_blanks("line")
+    edges = (links.select(F.get(tokens, 0).try_cast("bigint").alias("hero_id"),
+                          F.posexplode(tokens).alias("_pos", "_tok"))
+             .filter((F.col("_pos") > 0) & F.col("hero_id").isNotNull())
+             .select("hero_id", F.col("_tok").try_cast("bigint").alias("neighbour_id")))
+    return edges.groupBy("hero_id", "neighbour_id").agg(F.count(F.lit(1)).alias("links"))
+
+
+def hero_link_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hero_link_pairs(load(spark, data_dir, LINKS))
+
+
+HERO_LINK_PAIRS_SQL = r"""
+WITH t AS (SELECT string_split_regex(regexp_replace(line, '^\s+|\s+$', '', 'g'), '\s+') AS tok
+           FROM hero_links),
+e AS (SELECT TRY_CAST(tok[1] AS BIGINT) AS hero_id, TRY_CAST(unnest(tok[2:]) AS BIGINT) AS neighbour_id FROM t)
+SELECT hero_id, neighbour_id, count(*) AS links FROM e WHERE hero_id IS NOT NULL GROUP BY 1, 2
+"""

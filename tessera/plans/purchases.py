@@ -172,3 +172,26 @@ def purchases_per_customer_from_files(spark: SparkSession, folder: str, fmt: str
     view = f"purchase_files_{uuid.uuid4().hex[:12]}"
     file_view(spark, view, fmt, folder)
     return spark.sql(f"SELECT cust_id, count(*) AS n_rows FROM `{view}` GROUP BY cust_id")
+
+
+def customer_item_affinity(purchases: DataFrame, k: int = 3) -> DataFrame:
+    """Per customer, the ``k`` items bought most often (purchase rows per item;
+    ties go to the smaller item id), with their rank.  Rows are first counted
+    per (customer, item), so the ranking window only sees one row per item a
+    customer bought, even for a house account with a large share of rows."""
+    counts = purchases.groupBy("cust_id", "item_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    w = Window.partitionBy("cust_id").orderBy(F.col("n_rows").desc(), F.col("item_id").asc())
+    return (counts.withColumn("item_rank", F.row_number().over(w))
+            .filter(F.col("item_rank") <= k)
+            .select("cust_id", "item_rank", "item_id", "n_rows"))
+
+
+def customer_item_affinity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_item_affinity(load(spark, data_dir, PURCHASES))
+
+
+CUSTOMER_ITEM_AFFINITY_SQL = """
+WITH c AS (SELECT cust_id, item_id, count(*) AS n_rows FROM purchases GROUP BY cust_id, item_id),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY cust_id ORDER BY n_rows DESC, item_id) AS INTEGER) AS item_rank FROM c)
+SELECT cust_id, item_rank, item_id, n_rows FROM r WHERE item_rank <= 3
+"""

@@ -293,3 +293,21 @@ def test_udf_wrappers_agree_with_builtins(spark):
     exploded = udfs.flat_map(df, "s", lambda s: s.split(" "), keep=["s"])
     native = df.select("s", F.posexplode(F.split("s", " ")).alias("position", "value"))
     assert exploded.exceptAll(native).count() == 0 and exploded.count() == 4
+
+
+def test_link_pairs_sum_to_degrees(spark):
+    links = spark.createDataFrame([(1, "5 1 2 2 "), (2, "5  7"), (3, "6"), (4, "x 1")], "line_id bigint, line string")
+    pairs = {(r.hero_id, r.neighbour_id): r.links for r in heroes.hero_link_pairs(links).collect()}
+    assert pairs == {(5, 1): 1, (5, 2): 2, (5, 7): 1}
+    degrees = {r.hero_id: r.degree for r in heroes.hero_degrees(links).collect()}
+    summed = {}
+    for (h, _), n in pairs.items():
+        summed[h] = summed.get(h, 0) + n
+    assert all(summed.get(h, 0) == d for h, d in degrees.items())
+
+
+def test_item_affinity_ranks_items_per_customer(spark):
+    p = spark.createDataFrame([(7, i, 1.0) for i in [1, 2, 2, 3, 3, 3, 4, 4, 4]] + [(8, 9, None)],
+                              "cust_id bigint, item_id bigint, amount_spent float")
+    got = [tuple(r) for r in purchases.customer_item_affinity(p).orderBy("cust_id", "item_rank").collect()]
+    assert got == [(7, 1, 3, 3), (7, 2, 4, 3), (7, 3, 2, 2), (8, 1, 9, 1)]
