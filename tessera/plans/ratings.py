@@ -98,20 +98,26 @@ def movie_first_rating_stats(ratings: DataFrame) -> DataFrame:
     """Each movie's earliest rating row (ties: smaller user_id, rating, source,
     nulls first) with whole-movie statistics of the rating.
 
-    One aggregation, no window: the first row is the minimum of a struct that
-    leads with the ordering columns (struct order puts nulls first), which is
-    partially aggregated in every task, so the hot movie is never sorted in a
-    single task."""
-    first = F.min(F.struct("rated_at", "user_id", "rating", "source")).alias("_first")
-    agg = ratings.groupBy("movie_id").agg(
-        first,
+    Hash aggregation only touches the full table: one pass gives the statistics
+    and the earliest instant per movie; the rows at that instant are picked out by
+    a join with that per-movie table (one row per movie, broadcast when small), and
+    only those few candidate rows are ordered to break ties.  No window and no
+    sort of the whole table, so the hot movie is never handled by one task."""
+    stats = ratings.groupBy("movie_id").agg(
+        F.min("rated_at").alias("_t0"),
         F.sum("rating").alias("rating_sum"), F.avg("rating").alias("rating_avg"),
         F.min("rating").alias("rating_min"), F.max("rating").alias("rating_max"),
         F.count("rating").alias("rating_count"))
-    return agg.select(
+    r = ratings.select("movie_id", "rated_at", "user_id", "rating", "source").alias("r")
+    t = stats.select("movie_id", "_t0").alias("t")
+    at_first = r.join(t, (F.col("r.movie_id") == F.col("t.movie_id")) & (F.col("r.rated_at") == F.col("t._t0")))
+    first = at_first.groupBy(F.col("r.movie_id").alias("movie_id")).agg(
+        F.min(F.struct(F.col("r.user_id").alias("user_id"), F.col("r.rating").alias("rating"),
+                       F.col("r.source").alias("source"))).alias("_first"))
+    return stats.join(first, "movie_id").select(
         "movie_id",
         F.col("_first.user_id").alias("first_user_id"),
-        F.col("_first.rated_at").alias("first_rated_at"),
+        F.col("_t0").alias("first_rated_at"),
         F.col("_first.rating").alias("first_rating"),
         "rating_sum", "rating_avg", "rating_min", "rating_max", "rating_count")
 
