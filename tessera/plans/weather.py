@@ -109,7 +109,8 @@ def daily_temperature_changes_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 DAILY_TEMPERATURE_CHANGES_SQL = """
-WITH d AS (SELECT DISTINCT station_id, obs_day, value FROM station_readings
+-- value + 0 turns -0.0 into 0.0: they are one value, as Spark's DISTINCT treats them.
+WITH d AS (SELECT DISTINCT station_id, obs_day, value + CAST(0 AS FLOAT) AS value FROM station_readings
            WHERE element = 'TMAX' AND value IS NOT NULL)
 SELECT station_id, obs_day, value,
   lag(value) OVER w AS prev_value, lead(value) OVER w AS next_value,
@@ -143,7 +144,8 @@ def temperature_moving_average_job(spark: SparkSession, data_dir: str) -> DataFr
 
 
 TEMPERATURE_MOVING_AVERAGE_SQL = """
-WITH d AS (SELECT DISTINCT station_id, obs_day, value FROM station_readings
+-- value + 0 turns -0.0 into 0.0: they are one value, as Spark's DISTINCT treats them.
+WITH d AS (SELECT DISTINCT station_id, obs_day, value + CAST(0 AS FLOAT) AS value FROM station_readings
            WHERE element = 'TMAX' AND value IS NOT NULL)
 SELECT station_id, obs_day, value,
   avg(CAST(value AS DOUBLE)) OVER (PARTITION BY station_id ORDER BY obs_day, value
@@ -170,7 +172,8 @@ def cumulative_precipitation_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 CUMULATIVE_PRECIPITATION_SQL = """
-WITH d AS (SELECT DISTINCT station_id, obs_day, value FROM station_readings
+-- value + 0 turns -0.0 into 0.0: they are one value, as Spark's DISTINCT treats them.
+WITH d AS (SELECT DISTINCT station_id, obs_day, value + CAST(0 AS FLOAT) AS value FROM station_readings
            WHERE element = 'PRCP' AND value IS NOT NULL)
 SELECT station_id, CAST(obs_day // 10000 AS INTEGER) AS year, obs_day, value,
   sum(CAST(value AS DOUBLE)) OVER (PARTITION BY station_id, obs_day // 10000 ORDER BY obs_day, value

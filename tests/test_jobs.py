@@ -311,3 +311,10 @@ def test_item_affinity_ranks_items_per_customer(spark):
                               "cust_id bigint, item_id bigint, amount_spent float")
     got = [tuple(r) for r in purchases.customer_item_affinity(p).orderBy("cust_id", "item_rank").collect()]
     assert got == [(7, 1, 3, 3), (7, 2, 4, 3), (7, 3, 2, 2), (8, 1, 9, 1)]
+
+
+def test_negative_zero_is_one_reading(spark):
+    df = readings(spark, [("S", 20200101, "TMAX", -0.0), ("S", 20200101, "TMAX", 0.0), ("S", 20200102, "TMAX", 5.0)])
+    got = [tuple(x) for x in weather.daily_temperature_changes(df).orderBy("obs_day")
+           .select("obs_day", "prev_value", "next_value").collect()]
+    assert got == [(20200101, None, 5.0), (20200102, 0.0, None)]
