@@ -212,7 +212,9 @@ def trailing_movie_rating(ratings: DataFrame, days: int = 30) -> DataFrame:
     r = (ratings.filter(F.col("rating").isNotNull())
          .select("user_id", "movie_id", "rated_at", "rating",
                  epoch_micros("rated_at").alias("_t")))
-    r = r.withColumn("_b", F.floor(F.col("_t") / F.lit(span)).cast("long"))
+    # Floor division without rounding: the numerator is an exact multiple of span.
+    whole = F.col("_t") - F.pmod(F.col("_t"), F.lit(span))
+    r = r.withColumn("_b", (whole / F.lit(span)).cast("long"))
     placed = r.withColumn("_p", F.explode(F.array(
         F.struct(F.col("_b").alias("bucket"), F.lit(True).alias("own")),
         F.struct((F.col("_b") + 1).alias("bucket"), F.lit(False).alias("own")))))
