@@ -79,12 +79,21 @@ def round_half_up(col: ColumnOrName, scale: int = 2) -> Column:
 
 def exact_mean(total: ColumnOrName, count: ColumnOrName, scale: int = 2) -> Column:
     """Mean of an exact decimal total over a count, rounded half away from zero to
-    ``scale`` decimals, as a double.  Rounding happens on the decimal quotient (22
-    or more fractional digits), never on a binary double, so results agree with
-    any engine that rounds the exact value.  Null when the count is 0."""
-    n = _col(count)
-    quotient = _col(total) / n.cast("decimal(20,0)")
-    return F.when(n > 0, F.round(quotient, scale).cast("double"))
+    ``scale`` decimals, as a double; null when the count is 0.
+
+    The rounding is done in integers, so it is exact for any count: with ``u``
+    the total in units of 10^-10 (totals carry at most 10 fractional digits),
+    the rounded mean in units of 10^-scale is
+    ``sign(u) * floor((2|u| * 10^scale + n * 10^10) / (2 * n * 10^10))``.  Floor
+    division is written as ``(a - pmod(a, b)) / b``, whose quotient is a whole
+    number, so no intermediate rounding can move it."""
+    n = _col(count).cast("decimal(38,0)")
+    units = (_col(total).cast("decimal(38,10)") * F.lit(10 ** 10)).cast("decimal(38,0)")
+    a = F.abs(units) * F.lit(2 * 10 ** scale) + n * F.lit(10 ** 10)
+    b = n * F.lit(2 * 10 ** 10)
+    whole = ((a - F.pmod(a, b)) / b).cast("long")
+    rounded = F.when(units < 0, -whole).otherwise(whole)
+    return F.when(_col(count) > 0, rounded / F.lit(float(10 ** scale)))
 
 
 def money(col: ColumnOrName, precision: int = 12) -> Column:

@@ -31,7 +31,7 @@ def group_avg(df: DataFrame, keys, col: str, scale: int | None = None,
     name = name or f"avg_{col}"
     if scale is None:
         return df.groupBy(*_keys(keys)).agg(F.avg(col).alias(name))
-    total = F.sum(F.col(col).cast("decimal(38,6)"))
+    total = F.sum(F.col(col).cast("decimal(28,10)"))
     return df.groupBy(*_keys(keys)).agg(exact_mean(total, F.count(col), scale).alias(name))
 
 

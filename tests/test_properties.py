@@ -73,3 +73,21 @@ def test_tokenizer_agrees_with_python(spark, lines):
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     got = [r[0] for r in df.select(scalars.tokenize(scalars.lowercase("line"))).collect()]
     assert got == [_NON_WORD.split(x.lower()) for x in lines]
+
+
+@SETTINGS
+@given(st.lists(st.integers(-10**9, 10**9), min_size=1, max_size=40))
+def test_exact_mean_rounds_half_away_from_zero(spark, thousandths):
+    from decimal import Decimal
+    from fractions import Fraction
+
+    from pyspark.sql import functions as F
+
+    # Values with three decimals, so many means land exactly on a rounding tie.
+    values = [Decimal(v).scaleb(-3) for v in thousandths]
+    df = spark.createDataFrame([(v,) for v in values], "v decimal(20,3)")
+    got = df.agg(scalars.exact_mean(F.sum("v"), F.count("v"), 2)).first()[0]
+    mean = Fraction(sum(values)) / len(values)
+    hundredths = abs(mean) * 100
+    rounded = (hundredths.numerator * 2 + hundredths.denominator) // (2 * hundredths.denominator)
+    assert got == (-1 if mean < 0 else 1) * rounded / 100.0
