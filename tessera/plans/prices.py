@@ -172,8 +172,12 @@ SELECT ticker, d AS trade_date, open, high, low, close, volume, adj_close FROM r
 
 def monthly_price_summary(prices: DataFrame) -> DataFrame:
     """Monthly first open, high, low, last close, volume and trading days per
-    ticker, from the loaded price table with values typed.  First and last rows
-    come from struct minimum and maximum, so no window sort is needed."""
+    ticker, from the loaded price table with values typed.
+
+    Two hash aggregations: first per (ticker, day), which makes the day unique and
+    keeps the smallest open and largest close of days holding several rows; then
+    per (ticker, month), where the first open and last close are taken by the
+    earliest and latest day and the trading days are simply counted."""
     typed = prices.select(
         "ticker", "trade_date",
         *[F.col(c).try_cast("double").alias(c) for c in ("open", "high", "low", "close")],
@@ -181,12 +185,15 @@ def monthly_price_summary(prices: DataFrame) -> DataFrame:
     typed = typed.filter(F.col("open").isNotNull() & F.col("high").isNotNull()
                          & F.col("low").isNotNull() & F.col("close").isNotNull()
                          & F.col("volume").isNotNull())
-    return typed.groupBy("ticker", F.trunc("trade_date", "month").alias("month")).agg(
-        F.min(F.struct("trade_date", "open")).getField("open").alias("first_open"),
+    days = typed.groupBy("ticker", "trade_date").agg(
+        F.min("open").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max("close").alias("close"), F.sum("volume").alias("volume"))
+    return days.groupBy("ticker", F.trunc("trade_date", "month").alias("month")).agg(
+        F.min_by("open", "trade_date").alias("first_open"),
         F.max("high").alias("high"), F.min("low").alias("low"),
-        F.max(F.struct("trade_date", "close")).getField("close").alias("last_close"),
+        F.max_by("close", "trade_date").alias("last_close"),
         F.sum("volume").alias("volume"),
-        F.count_distinct("trade_date").cast("int").alias("n_days"))
+        F.count(F.lit(1)).cast("int").alias("n_days"))
 
 
 def monthly_price_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
