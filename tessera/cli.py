@@ -53,10 +53,29 @@ def jobs() -> dict:
 REPORT_JOBS = {"station_min_temperature", "station_max_temperature"}
 
 
+def run(spark, job: str, input_dir: str, output: str | None = None, fmt: str = "parquet",
+        rows: int = 50) -> list[str]:
+    """Run one job; write its result to ``output``, or return its first ``rows``
+    rows as tab-separated lines (report lines for the temperature jobs)."""
+    result = jobs()[job](spark, input_dir)
+    if job in REPORT_JOBS and (fmt == "text" or not output):
+        result = result.select("report")
+    if output:
+        writer = result.write.mode("overwrite")
+        if fmt == "text":
+            writer.text(output)
+        elif fmt == "csv":
+            writer.option("header", "true").option("escape", '"').csv(output)
+        else:
+            getattr(writer, fmt)(output)
+        return []
+    return ["\t".join("" if v is None else str(v) for v in row)
+            for row in result.limit(rows).toLocalIterator()]
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description="Run a tessera job on a folder of tables.")
-    registry = jobs()
-    parser.add_argument("job", choices=sorted(registry))
+    parser.add_argument("job", choices=sorted(jobs()))
     parser.add_argument("input_dir", help="folder holding <table>.parquet inputs")
     parser.add_argument("--output", help="write the result here instead of printing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "text"])
@@ -66,21 +85,11 @@ def main(argv: list[str] | None = None) -> int:
     from tessera.session import build_session
 
     spark = build_session(app_name=f"tessera-{args.job}")
-    result = registry[args.job](spark, args.input_dir)
-    if args.job in REPORT_JOBS and (args.format == "text" or not args.output):
-        result = result.select("report")
-    if args.output:
-        writer = result.write.mode("overwrite")
-        if args.format == "text":
-            writer.text(args.output)
-        elif args.format == "csv":
-            writer.option("header", "true").option("escape", '"').csv(args.output)
-        else:
-            getattr(writer, args.format)(args.output)
-    else:
-        for row in result.limit(args.rows).toLocalIterator():
-            print("\t".join("" if v is None else str(v) for v in row))
-    spark.stop()
+    try:
+        for line in run(spark, args.job, args.input_dir, args.output, args.format, args.rows):
+            print(line)
+    finally:
+        spark.stop()
     return 0
 
 

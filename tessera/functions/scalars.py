@@ -123,3 +123,13 @@ def unit_interval(seed: int, *cols: ColumnOrName) -> Column:
     of a 64-bit xxHash, so it depends only on the values, never on partitioning."""
     h = F.xxhash64(F.lit(int(seed)), *[_col(c) for c in cols])
     return F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(1 << 53))
+
+
+def strict_cast(col: ColumnOrName, dtype: str, what: str | None = None) -> Column:
+    """Cast that fails the job on a value that does not convert (a non-null input
+    giving null), whatever the session's ANSI setting."""
+    c = _col(col)
+    converted = c.try_cast(dtype)
+    label = what or dtype
+    message = F.concat(F.lit(f"cannot convert to {label}: "), c.cast("string"))
+    return F.when(c.isNotNull() & converted.isNull(), F.raise_error(message)).otherwise(converted)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.scalars import unit_interval
+from tessera.functions.scalars import strict_cast, unit_interval
 
 ColumnOrName = Column | str
 
@@ -43,7 +43,7 @@ def cast_columns(df: DataFrame, types: Mapping[str, str | T.DataType],
     out = {}
     for name, dtype in types.items():
         target = dtype if isinstance(dtype, str) else dtype.simpleString()
-        out[name] = F.col(name).cast(target) if strict else F.col(name).try_cast(target)
+        out[name] = strict_cast(name, target, name) if strict else F.col(name).try_cast(target)
     return df.withColumns(out)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.scalars import parse_iso_date
+from tessera.functions.scalars import parse_iso_date, strict_cast
 from tessera.sources.catalog import create_keyed_table, merge_latest, upsert
 from tessera.sources.tables import folder_tag, load
 
@@ -34,12 +34,10 @@ QUARANTINE_SCHEMA = ", ".join(f"{c} {'bigint' if c == 'batch_id' else 'string'}"
 
 
 def _number(col: str, strict: bool, dtype: str) -> Column:
-    parsed = F.col(col).try_cast(dtype)
     if not strict:
-        return parsed
-    bad = F.col(col).isNotNull() & (F.col(col) != "") & parsed.isNull()
-    return F.when(bad, F.raise_error(F.concat(F.lit(f"unparsable {col}: "), F.col(col)))) \
-        .otherwise(parsed)
+        return F.col(col).try_cast(dtype)
+    # Empty text is missing, not malformed: it becomes null even in strict mode.
+    return strict_cast(F.nullif(F.col(col), F.lit("")), dtype, col)
 
 
 def typed_quotes(quotes: DataFrame, strict: bool = False) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.scalars import strict_cast
+
 # Avro support ships with Spark but its short name is not always registered, so
 # the data source is addressed by class name.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -185,5 +187,5 @@ def parse_lines(df: DataFrame, sep: str, fields: Sequence[tuple[int, str, str]],
             out.append(raw.alias(name))
         else:
             value = F.nullif(raw, F.lit(""))
-            out.append((value.cast(dtype) if strict else value.try_cast(dtype)).alias(name))
+            out.append((strict_cast(value, dtype, name) if strict else value.try_cast(dtype)).alias(name))
     return df.select(*out)

@@ -318,3 +318,29 @@ def test_negative_zero_is_one_reading(spark):
     got = [tuple(x) for x in weather.daily_temperature_changes(df).orderBy("obs_day")
            .select("obs_day", "prev_value", "next_value").collect()]
     assert got == [(20200101, None, 5.0), (20200102, 0.0, None)]
+
+
+def test_cli_runs_jobs_by_name(spark):
+    import os
+    import tempfile
+
+    from tessera.cli import run
+    from tests.support import sf_dir
+    lines = run(spark, "station_min_temperature", sf_dir("sf0.01"), rows=3)
+    assert len(lines) == 3 and all(line.endswith("F") and "\t" in line for line in lines)
+    out = os.path.join(tempfile.mkdtemp(prefix="tessera-cli-"), "ages")
+    assert run(spark, "average_friends_by_age", sf_dir("sf0.01"), output=out, fmt="csv") == []
+    assert spark.read.option("header", "true").csv(out).count() > 0
+
+
+def test_strict_casts_fail_without_ansi(spark):
+    from tessera.operators import relational
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        df = spark.createDataFrame([("1",), ("x",)], "v string")
+        assert [r.v for r in relational.cast_columns(df, {"v": "int"}).collect()] == [1, None]
+        with pytest.raises(Exception):
+            relational.cast_columns(df, {"v": "int"}, strict=True).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
