@@ -478,14 +478,17 @@ RATING_SCHEMA = ("user_id bigint, movie_id bigint, rating double, rated_at times
 
 
 def upsert_ratings(spark: SparkSession, ratings: DataFrame, table: str = "current_ratings",
-                   commit_each: bool = False) -> DataFrame:
+                   commit_each: bool = False, buckets: int | None = None) -> DataFrame:
     """Keep one current rating per (user_id, movie_id) by applying the ratings as
     yearly batches, in year order, to a keyed table created if absent.  Within a
     batch the latest rated_at wins, then the larger rating and source (nulls
     lowest); a later year's row replaces an earlier one.  The batches are merged
     in one pass and committed by switching the table to a new version folder, so
-    a rerun after a stop ends with the same table (``upsert_batches``)."""
-    create_keyed_table(spark, table, RATING_SCHEMA, RATING_KEY)
+    a rerun after a stop ends with the same table (``upsert_batches``).  The table
+    is bucketed by the key (``buckets``, default the shuffle partition count), so
+    a later load joins the stored rows in place and only shuffles the new rows."""
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    create_keyed_table(spark, table, RATING_SCHEMA, RATING_KEY, buckets=n)
     order = ["rated_at", "rating", "source"]
     rows = ratings.select(*RATING_COLUMNS)
     if commit_each:

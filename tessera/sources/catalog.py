@@ -29,6 +29,7 @@ from tessera.sources.fs import remove_own, subfolders
 KEY_PROPERTY = "tessera.key"
 ROOT_PROPERTY = "tessera.root"
 PARTITION_PROPERTY = "tessera.partition"
+BUCKET_PROPERTY = "tessera.buckets"
 _SOURCE = "__from_batch"
 
 
@@ -90,13 +91,17 @@ def table_partitions(spark: SparkSession, name: str) -> list[str]:
 
 def create_keyed_table(spark: SparkSession, name: str, schema: T.StructType | str,
                        key: Sequence[str], root: str | None = None,
-                       partition_by: Sequence[str] = ()) -> str:
+                       partition_by: Sequence[str] = (), buckets: int | None = None) -> str:
     """Create an external Parquet table with a declared key unless it exists; an
     existing table and its rows are kept.  Returns the qualified name.
 
     ``partition_by`` names columns that are a function of the key (for example the
     month of a date in the key).  Each partition then has its own folder, and an
-    upsert rewrites only the partitions its rows fall in."""
+    upsert rewrites only the partitions its rows fall in.
+
+    ``buckets`` stores every version bucketed (and sorted) by the key, behind a
+    view of the table's name: an upsert then joins the stored rows in place and
+    only shuffles the batch."""
     if table_exists(spark, name):
         return name
     root = (root or stable_path(spark, f"tables/{name.replace('`', '')}")).rstrip("/")
@@ -106,6 +111,12 @@ def create_keyed_table(spark: SparkSession, name: str, schema: T.StructType | st
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
     props = (f"'{KEY_PROPERTY}'='{','.join(key)}', '{ROOT_PROPERTY}'='{root}', "
              f"'{PARTITION_PROPERTY}'='{','.join(partition_by)}'")
+    if buckets and not partition_by:
+        props += f", '{BUCKET_PROPERTY}'='{int(buckets)}'"
+        empty_sorted = spark.createDataFrame([], T.StructType(fields))
+        version = _write_bucketed(empty_sorted, name, root, key, int(buckets))
+        _point_view(spark, name, version, props)
+        return name
     if partition_by:
         parts = ", ".join(f"`{c}`" for c in partition_by)
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet PARTITIONED BY ({parts}) "
@@ -158,6 +169,55 @@ def _switch(spark: SparkSession, name: str, merged: DataFrame, root: str) -> str
     return target
 
 
+def _version_table(name: str) -> str:
+    parts = name.replace("`", "").split(".")
+    parts[-1] = f"{parts[-1]}__v{uuid.uuid4().hex[:12]}"
+    return ".".join(f"`{p}`" for p in parts)
+
+
+def _write_bucketed(df: DataFrame, name: str, root: str, key: Sequence[str], buckets: int) -> str:
+    """Write one version of a bucketed keyed table as its own catalog table."""
+    version = _version_table(name)
+    (df.write.mode("errorifexists").format("parquet").bucketBy(buckets, *key).sortBy(*key)
+     .option("path", f"{root}/v-{uuid.uuid4().hex}").saveAsTable(version))
+    return version
+
+
+def _point_view(spark: SparkSession, name: str, version: str, props: str) -> None:
+    """Switch the table's name to a version: one catalog update."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ({props}) AS SELECT * FROM {version}")
+
+
+def _merge_bucketed(spark: SparkSession, name: str, rows: DataFrame, sequence: str | None,
+                    order_by: Sequence[str], version_col: str | None, key: list[str],
+                    buckets: int) -> DataFrame:
+    """Merge against a bucketed stored table: the batch is reduced to one winner per
+    key in as many partitions as there are buckets, then full-outer-joined with
+    the stored rows, which are read bucket by bucket without a shuffle; the
+    greater of the two precedence structs wins."""
+    stored = spark.table(name)
+    cols = stored.columns
+    rest = [c for c in cols if c not in key]
+    tail = [c for c in list(order_by) + [c for c in rest if c not in order_by] if c != version_col]
+    lead = ([version_col] if version_col else []) + [_SOURCE, "_seq"] + tail
+    seq = F.col(sequence).cast("long") if sequence else F.lit(0).cast("long")
+    incoming = (rows.select(*cols, F.lit(1).alias(_SOURCE), seq.alias("_seq"))
+                .repartition(buckets, *key)
+                .groupBy(*key).agg(F.max(F.struct(*lead)).alias("_w")).alias("b"))
+    kept = stored.select(*key, F.struct(*[F.col(c) if c not in (_SOURCE, "_seq") else
+                                          (F.lit(0) if c == _SOURCE else F.lit(None).cast("long")).alias(c)
+                                          for c in lead]).alias("_w")).alias("s")
+    cond = None
+    for k in key:
+        e = F.col(f"s.{k}") == F.col(f"b.{k}")
+        cond = e if cond is None else cond & e
+    joined = kept.join(incoming, cond, "full")
+    winner = F.greatest(F.col("s._w"), F.col("b._w"))
+    return joined.select(*[F.coalesce(F.col(f"s.{k}"), F.col(f"b.{k}")).alias(k) for k in key],
+                         winner.alias("_w")).select(*key, *[F.col(f"_w.{c}").alias(c) for c in rest]) \
+        .select(*cols)
+
+
 def _literal(value) -> str:
     if value is None:
         raise ValueError("partition values of a keyed table cannot be null")
@@ -219,8 +279,9 @@ def upsert_batches(spark: SparkSession, name: str, batches: Sequence[DataFrame],
     written by this call are removed once the next one is in place)."""
     if commit_each:
         # A version folder of a partitioned table can still hold partitions that
-        # later batches did not touch, so only whole-table versions are removed.
-        whole = not table_partitions(spark, name)
+        # later batches did not touch, and bucketed versions are catalog tables,
+        # so only whole-table version folders are removed.
+        whole = not table_partitions(spark, name) and not _properties(spark, name).get(BUCKET_PROPERTY)
         made: list[str] = []
         for batch in batches:
             made.append(upsert(spark, name, batch, order_by, version_col))
@@ -250,7 +311,15 @@ def upsert_in_sequence(spark: SparkSession, name: str, rows: DataFrame, sequence
     key = table_key(spark, name)
     if not key:
         raise ValueError(f"{name} has no declared key")
-    root = _properties(spark, name)[ROOT_PROPERTY]
+    props = _properties(spark, name)
+    root = props[ROOT_PROPERTY]
+    if props.get(BUCKET_PROPERTY):
+        buckets = int(props[BUCKET_PROPERTY])
+        merged = _merge_bucketed(spark, name, rows, sequence, order_by, version_col, key, buckets)
+        version = _write_bucketed(merged, name, root, key, buckets)
+        kept = {k: v for k, v in props.items() if k.startswith("tessera.")}
+        _point_view(spark, name, version, ", ".join(f"'{k}'='{v}'" for k, v in kept.items()))
+        return version
     parts = table_partitions(spark, name)
     stored = spark.table(name)
     if not parts:

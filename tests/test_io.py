@@ -206,3 +206,21 @@ def test_partitioned_keyed_table_rewrites_only_touched_partitions(spark, folder)
     assert sorted(map(tuple, spark.table(name).collect())) == [(1, "z", 2020), (2, "b", 2021)]
     catalog.upsert(spark, name, spark.createDataFrame([(3, "c", 2022)], "k bigint, v string, y int"))
     assert spark.table(name).count() == 3 and location(2021) == before_2021
+
+
+def test_bucketed_keyed_table_merges_without_shuffling_stored_rows(spark, folder):
+    name = "test_keyed_bucketed"
+    catalog.create_keyed_table(spark, name, "k bigint, v string, t bigint", ["k"], root=folder, buckets=4)
+    first = spark.createDataFrame([(i, f"a{i}", 1) for i in range(20)], "k bigint, v string, t bigint")
+    catalog.upsert(spark, name, first, order_by=["t"])
+    batch = spark.createDataFrame([(1, "new", 2), (1, "old", 1), (50, "x", 1)], "k bigint, v string, t bigint")
+    merged = catalog._merge_bucketed(spark, name, batch, None, ["t"], None, ["k"], 4)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning") == 1
+    catalog.upsert(spark, name, batch, order_by=["t"])
+    once = sorted(map(tuple, spark.table(name).collect()))
+    catalog.upsert(spark, name, batch, order_by=["t"])
+    assert sorted(map(tuple, spark.table(name).collect())) == once
+    assert len(once) == 21 and (1, "new", 2) in once and (50, "x", 1) in once
+    expected = catalog.merge_in_sequence(first, batch, ["k"], None, ["t"])
+    assert once == sorted(map(tuple, expected.collect()))
