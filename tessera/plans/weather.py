@@ -86,11 +86,13 @@ def _year_of_day() -> F.Column:
 
 def neighbour_readings(readings: DataFrame, code: str = "TMAX") -> DataFrame:
     """Daily readings of one element with the previous and next reading of the same
-    station.  The window runs per (station, year) so a station with a large share
-    of all rows is spread over its years; each year's first and last readings get
-    their neighbours from a per-year summary (see ``chunked_sequence``)."""
+    station.  The window runs per (station, month) so a station with a large
+    share of all rows is spread over its months; each month's first and last
+    readings get their neighbours from a per-month summary (see
+    ``chunked_sequence``)."""
     d = daily_readings(readings, code)
-    return chunked_sequence(d, "station_id", ["obs_day", "value"], [_year_of_day()],
+    month = F.floor(F.col("obs_day") / 100).cast("int")
+    return chunked_sequence(d, "station_id", ["obs_day", "value"], [month],
                             carry=["value"], row_number_name=None)
 
 
@@ -124,7 +126,7 @@ def temperature_moving_average(readings: DataFrame, before: int = 1, after: int
     shrinks at a station's first and last readings.
 
     The default one-before, one-after frame is computed from each reading's
-    neighbours (hot stations spread over their years, summed in frame order);
+    neighbours (hot stations spread over their months, summed in frame order);
     other frame sizes use a window per station."""
     if before == 1 and after == 1:
         n = neighbour_readings(readings, "TMAX")
