@@ -112,6 +112,18 @@ def parse_iso_date(col: ColumnOrName) -> Column:
     return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
 
 
+_LOCAL_TS = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+
+
+def parse_local_timestamp(col: ColumnOrName) -> Column:
+    """Zone-less ``yyyy-MM-ddTHH:mm:ss`` text to TIMESTAMP_NTZ, built from its
+    parts so no session time zone (and no daylight-saving gap) is involved;
+    null when the text has another shape or is not a real date and time."""
+    c = _col(col)
+    parts = [F.regexp_extract(c, _LOCAL_TS, i).cast("int") for i in range(1, 7)]
+    return F.when(c.rlike(_LOCAL_TS), F.try_make_timestamp_ntz(*parts))
+
+
 def epoch_micros(col: ColumnOrName) -> Column:
     """Microseconds since 1970-01-01 00:00:00 of a zone-less timestamp, exactly."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")

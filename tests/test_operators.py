@@ -262,3 +262,15 @@ def test_chunked_sequence_matches_plain_windows_on_a_hot_key(spark):
                      F.lead("v").over(w).alias("v_next"),
                      F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("v_running"))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_local_timestamps_ignore_the_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2020-03-08T02:30:00",), ("2020-02-30T01:00:00",), ("2020-03-08 02:30",)],
+                                   "t string")
+        got = [r[0] for r in df.select(scalars.parse_local_timestamp("t")).collect()]
+        assert got == [dt.datetime(2020, 3, 8, 2, 30), None, None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
