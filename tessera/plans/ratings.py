@@ -145,7 +145,7 @@ FROM ranked r JOIN stats s ON r.movie_id = s.movie_id WHERE r.rn = 1
 # ---------------------------------------------------------------- ranking windows
 
 def _rank_columns(info: DataFrame, keys) -> DataFrame:
-    """Per (user, rating, month) chunk: the user's row count, the number of the
+    """Per (user, rating, year) chunk: the user's row count, the number of the
     user's rows with a smaller rating, and the dense rank of the rating."""
     by_user = Window.partitionBy(*keys.group)
     by_rating = Window.partitionBy(*keys.group).orderBy(*keys.chunk_sort(0))
@@ -163,13 +163,13 @@ def user_rating_ranks(ratings: DataFrame) -> DataFrame:
     rating within its user, ordered by rating (nulls first).  Ranks use the rating
     alone; row number and tile break ties by rated_at, movie_id and source.
 
-    Skew-proof: rows are numbered per (user, rating, month) chunk and offset by the
+    Skew-proof: rows are numbered per (user, rating, year) chunk and offset by the
     rows of the user's earlier chunks, so a user with a large share of all rows is
     spread over many tasks.  Ranks come from per-chunk counts: rank is one plus
     the number of the user's rows with a smaller rating."""
     r = ratings.select("user_id", "movie_id", "rating", "rated_at", "source")
     seq = chunked_sequence(r, "user_id", ["rating", "rated_at", "movie_id", "source"],
-                           [F.col("rating"), F.trunc(F.to_date("rated_at"), "month")],
+                           [F.col("rating"), F.year("rated_at")],
                            per_chunk=_rank_columns)
     n = F.col("_user_rows")
     rank = F.col("_below") + 1
