@@ -344,3 +344,25 @@ def test_strict_casts_fail_without_ansi(spark):
             relational.cast_columns(df, {"v": "int"}, strict=True).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_price_load_rerun_after_a_stop_ends_with_the_same_table(spark, monkeypatch):
+    import tessera.plans.prices as price_module
+    q = spark.createDataFrame([
+        (b, t, f"2020-0{1 + b % 3}-0{1 + b % 5}", str(10 + b % 2), "11", "9", str(10 + b / 10), "100", "10")
+        for b in range(1, 9) for t in ("T", "U")], QUOTE_SCHEMA)
+    real = price_module.upsert
+    calls = {"n": 0}
+
+    def stop_midway(*args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == 5:
+            raise RuntimeError("simulated stop in the middle of the load")
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(price_module, "upsert", stop_midway)
+    with pytest.raises(RuntimeError):
+        prices.load_prices(spark, q, table="rerun_prices", quarantine="rerun_bad", files_per_commit=2)
+    monkeypatch.setattr(price_module, "upsert", real)
+    table = prices.load_prices(spark, q, table="rerun_prices", quarantine="rerun_bad", files_per_commit=2)
+    assert sorted(map(tuple, table.collect())) == sorted(map(tuple, prices.current_prices(q).collect()))

@@ -58,3 +58,33 @@ def test_rating_counts_resume_without_double_counting(spark):
         F.count("rating").alias("n"), F.sum("rating").alias("s"))
     assert got == sorted(map(tuple, batch.collect()))
     assert dict((r[0], r[1]) for r in got) == {10: 2, 20: 0, 30: 1}
+
+
+def test_rating_counts_survive_a_failed_micro_batch(spark, monkeypatch):
+    import tessera.streaming.ratings as stream_module
+    root = tempfile.mkdtemp(prefix="tessera-stream-")
+    source, checkpoint = os.path.join(root, "in"), os.path.join(root, "ckpt")
+    sink = f"s_fail_{uuid.uuid4().hex[:8]}"
+    t = dt.datetime(2021, 6, 1)
+    for part in range(4):
+        rows = [(u, 100 + (u % 3), float(u % 5) if u % 7 else None, t, "web") for u in range(part * 10, part * 10 + 10)]
+        spark.createDataFrame(rows, RATING_SCHEMA).write.mode("append").parquet(source)
+    real_upsert = stream_module.upsert
+    calls = {"n": 0}
+
+    def failing_upsert(*args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("simulated executor loss while publishing")
+        return real_upsert(*args, **kwargs)
+
+    monkeypatch.setattr(stream_module, "upsert", failing_upsert)
+    try:
+        run_rating_counts(spark, source, checkpoint, sink, files_per_batch=1)
+    except Exception:
+        pass
+    monkeypatch.setattr(stream_module, "upsert", real_upsert)
+    got = sorted(map(tuple, run_rating_counts(spark, source, checkpoint, sink, files_per_batch=1).collect()))
+    batch = spark.read.parquet(source).groupBy("movie_id").agg(F.count("rating"), F.sum("rating"))
+    assert calls["n"] >= 2
+    assert got == sorted(map(tuple, batch.collect()))
