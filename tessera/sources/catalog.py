@@ -369,7 +369,7 @@ def export_tables(spark: SparkSession, namespace: str, out_dir: str,
             n = F.least(n, F.lit(limit).cast("long"))
         summaries.append(df.agg(n.alias("rows_exported")).select(
             F.lit(table).alias("table_name"), "rows_exported"))
-    return _union_all(spark, summaries, "table_name string, rows_exported bigint")
+    return union_all(spark, summaries, "table_name string, rows_exported bigint")
 
 
 def import_tables(spark: SparkSession, in_dir: str, namespace: str | None = None) -> DataFrame:
@@ -400,12 +400,14 @@ def import_tables(spark: SparkSession, in_dir: str, namespace: str | None = None
     if skipped:
         spark.sparkContext._jvm.org.apache.log4j.LogManager.getLogger("tessera").warn(
             f"import_tables skipped folders with no matching table: {', '.join(skipped)}")
-    out = _union_all(spark, summaries, "table_name string, rows_after bigint")
+    out = union_all(spark, summaries, "table_name string, rows_after bigint")
     out.skipped = skipped
     return out
 
 
-def _union_all(spark: SparkSession, frames: list[DataFrame], schema: str) -> DataFrame:
+def union_all(spark: SparkSession, frames: list[DataFrame], schema: str) -> DataFrame:
+    """Concatenate frames by column name; an empty list gives an empty frame of
+    ``schema``."""
     if not frames:
         return spark.createDataFrame([], schema)
     out = frames[0]
