@@ -548,3 +548,40 @@ SELECT movie_id, CAST(date_trunc('month', rated_at) AS DATE) AS month, count(*)
   count(rating) AS num_ratings, avg(rating) AS avg_rating
 FROM ratings_log GROUP BY movie_id, date_trunc('month', rated_at)
 """
+
+
+def rating_streaks(ratings: DataFrame) -> DataFrame:
+    """Per user, the longest run of consecutive calendar days with at least one
+    rating row, its first and last day, and the user's number of rating days.
+
+    Gaps and islands over distinct (user, day) pairs: a day minus its position
+    among the user's days is constant within a run.  The window sees one row per
+    rating day, so its size per user is bounded by the calendar (about 365 rows a
+    year), not by how many ratings a busy user makes."""
+    days = ratings.select("user_id", F.to_date("rated_at").alias("day")).distinct()
+    w = Window.partitionBy("user_id").orderBy("day")
+    islands = days.withColumn("_run", F.date_sub("day", F.row_number().over(w)))
+    runs = islands.groupBy("user_id", "_run").agg(
+        F.count(F.lit(1)).alias("_len"), F.min("day").alias("_first"), F.max("day").alias("_last"))
+    best = runs.groupBy("user_id").agg(
+        F.max(F.struct(F.col("_len"), F.negative(F.datediff("_first", F.lit("1970-01-01"))).alias("_neg"),
+                       F.col("_first"), F.col("_last"))).alias("_b"),
+        F.sum("_len").alias("rating_days"))
+    return best.select("user_id", F.col("_b._len").alias("longest_streak"),
+                       F.col("_b._first").alias("streak_start"), F.col("_b._last").alias("streak_end"),
+                       "rating_days")
+
+
+def rating_streaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rating_streaks(load(spark, data_dir, RATINGS))
+
+
+RATING_STREAKS_SQL = """
+WITH d AS (SELECT DISTINCT user_id, CAST(rated_at AS DATE) AS day FROM ratings_log),
+i AS (SELECT user_id, day, day - CAST(row_number() OVER (PARTITION BY user_id ORDER BY day) AS INTEGER) AS run FROM d),
+r AS (SELECT user_id, run, count(*) AS len, min(day) AS first_day, max(day) AS last_day FROM i GROUP BY user_id, run),
+b AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY len DESC, first_day) AS rk,
+             sum(len) OVER (PARTITION BY user_id) AS rating_days FROM r)
+SELECT user_id, len AS longest_streak, first_day AS streak_start, last_day AS streak_end, rating_days
+FROM b WHERE rk = 1
+"""

@@ -366,3 +366,11 @@ def test_price_load_rerun_after_a_stop_ends_with_the_same_table(spark, monkeypat
     monkeypatch.setattr(price_module, "upsert", real)
     table = prices.load_prices(spark, q, table="rerun_prices", quarantine="rerun_bad", files_per_commit=2)
     assert sorted(map(tuple, table.collect())) == sorted(map(tuple, prices.current_prices(q).collect()))
+
+
+def test_rating_streaks_find_the_longest_run(spark):
+    days = [(1, dt.datetime(2020, 1, d, h)) for d, h in [(1, 1), (1, 5), (2, 0), (3, 9), (7, 1), (8, 1), (9, 1)]]
+    days += [(2, dt.datetime(2020, 12, 31)), (2, dt.datetime(2021, 1, 1)), (2, dt.datetime(2021, 3, 1))]
+    r = spark.createDataFrame([(u, 1, 1.0, t, "web") for u, t in days], RATING_SCHEMA)
+    got = {x.user_id: (x.longest_streak, x.streak_start, x.rating_days) for x in ratings.rating_streaks(r).collect()}
+    assert got == {1: (3, dt.date(2020, 1, 1), 6), 2: (2, dt.date(2020, 12, 31), 3)}
