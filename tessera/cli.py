@@ -74,6 +74,7 @@ def run(spark, job: str, input_dir: str, output: str | None = None, fmt: str = "
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Command-line entry point: parse arguments, run the job, print or write."""
     parser = argparse.ArgumentParser(description="Run a tessera job on a folder of tables.")
     parser.add_argument("job", choices=sorted(jobs()))
     parser.add_argument("input_dir", help="folder holding <table>.parquet inputs")

@@ -47,6 +47,7 @@ def split_blanks(col: ColumnOrName) -> Column:
 
 
 def lowercase(col: ColumnOrName) -> Column:
+    """Lower-case text with full Unicode case mapping."""
     return F.lower(_col(col))
 
 

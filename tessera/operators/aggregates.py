@@ -21,6 +21,7 @@ def count_by_value(df: DataFrame, col: str, name: str = "count") -> DataFrame:
 
 
 def group_count(df: DataFrame, keys, name: str = "count") -> DataFrame:
+    """Rows per key (null keys form their own group)."""
     return df.groupBy(*_keys(keys)).agg(F.count(F.lit(1)).alias(name))
 
 
@@ -37,6 +38,7 @@ def group_avg(df: DataFrame, keys, col: str, scale: int | None = None,
 
 def group_sum(df: DataFrame, keys, col: str, scale: int | None = None,
               name: str | None = None) -> DataFrame:
+    """Sum per key, optionally rounded half away from zero."""
     name = name or f"sum_{col}"
     total = F.sum(col)
     if scale is not None:
@@ -45,10 +47,12 @@ def group_sum(df: DataFrame, keys, col: str, scale: int | None = None,
 
 
 def group_min(df: DataFrame, keys, col: str, name: str | None = None) -> DataFrame:
+    """Minimum per key; nulls are ignored."""
     return df.groupBy(*_keys(keys)).agg(F.min(col).alias(name or f"min_{col}"))
 
 
 def group_max(df: DataFrame, keys, col: str, name: str | None = None) -> DataFrame:
+    """Maximum per key; nulls are ignored."""
     return df.groupBy(*_keys(keys)).agg(F.max(col).alias(name or f"max_{col}"))
 
 

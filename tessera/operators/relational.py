@@ -29,10 +29,12 @@ def derive(df: DataFrame, **exprs: Column) -> DataFrame:
 
 
 def rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Rename columns by an old -> new mapping."""
     return df.withColumnsRenamed(dict(mapping))
 
 
 def drop_columns(df: DataFrame, *cols: str) -> DataFrame:
+    """Remove columns; unknown names are ignored."""
     return df.drop(*cols)
 
 

@@ -26,6 +26,7 @@ def _as_list(x) -> list:
 
 
 def spec(by, order: OrderSpec | None = None) -> WindowSpec:
+    """Window partitioned by ``by`` and, when given, ordered by ``order``."""
     w = Window.partitionBy(*_as_list(by))
     return w.orderBy(*_as_list(order)) if order is not None else w
 
@@ -39,6 +40,7 @@ def partition_stats(df: DataFrame, by, col: str) -> DataFrame:
 
 
 def row_number(df: DataFrame, by, order: OrderSpec, name: str = "row_number") -> DataFrame:
+    """1 to n within each group under the order."""
     return df.withColumn(name, F.row_number().over(spec(by, order)))
 
 
@@ -48,6 +50,7 @@ def rank(df: DataFrame, by, order: OrderSpec, name: str = "rank") -> DataFrame:
 
 
 def dense_rank(df: DataFrame, by, order: OrderSpec, name: str = "dense_rank") -> DataFrame:
+    """Ties share a rank, with no gaps."""
     return df.withColumn(name, F.dense_rank().over(spec(by, order)))
 
 
@@ -69,6 +72,7 @@ def lag(df: DataFrame, by, order: OrderSpec, col: str, n: int = 1,
 
 def lead(df: DataFrame, by, order: OrderSpec, col: str, n: int = 1,
          name: str | None = None) -> DataFrame:
+    """Later value, null at the group's edge."""
     return df.withColumn(name or f"lead_{col}", F.lead(col, n).over(spec(by, order)))
 
 

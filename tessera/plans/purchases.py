@@ -147,6 +147,7 @@ def save_pairs_as_text(pairs: DataFrame, path: str) -> None:
 
 
 def read_pairs_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read "key,value" text lines back as (key, value) pairs."""
     parts = F.split("value", ",", -1)
     return spark.read.text(path).select(F.get(parts, 0).cast("bigint").alias("key"),
                                         F.get(parts, 1).cast("bigint").alias("value"))

@@ -36,10 +36,12 @@ _SOURCE = "__from_batch"
 # ---------------------------------------------------------------- named tables
 
 def ensure_namespace(spark: SparkSession, namespace: str) -> None:
+    """Create a catalog namespace (database) unless it exists."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
 
 
 def qualified(namespace: str | None, table: str) -> str:
+    """Quoted, optionally namespace-qualified table name."""
     return f"`{namespace}`.`{table}`" if namespace else f"`{table}`"
 
 
@@ -74,6 +76,7 @@ def _properties(spark: SparkSession, name: str) -> dict[str, str]:
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
+    """True when the catalog knows the table or view."""
     return spark.catalog.tableExists(name.replace("`", ""))
 
 

@@ -113,10 +113,12 @@ def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 # ---------------------------------------------------------------- columnar
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Columnar files, replacing an earlier copy by default."""
     df.write.mode(mode).parquet(path)
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read a folder of Parquet files."""
     return spark.read.parquet(path)
 
 
@@ -126,6 +128,7 @@ def write_avro(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read_avro(spark: SparkSession, path: str) -> DataFrame:
+    """Read Avro files with the schema they carry."""
     return spark.read.format(AVRO_FORMAT).load(path)
 
 

@@ -37,6 +37,7 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """True when the path exists on its file system."""
     p, fs = _hadoop_path(spark, path)
     return bool(fs.exists(p))
 
@@ -49,8 +50,10 @@ def remove_own(spark: SparkSession, path: str) -> None:
 
 
 def file_name(path: str) -> str:
+    """Last path component."""
     return path.rstrip("/").rsplit("/", 1)[-1]
 
 
 def base_name_column(col: str = "path"):
+    """Column holding the last path component of a path column."""
     return F.element_at(F.split(F.col(col), "/"), -1)

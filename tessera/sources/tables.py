@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of one table of a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
