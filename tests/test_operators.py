@@ -274,3 +274,19 @@ def test_local_timestamps_ignore_the_session_time_zone(spark):
         assert got == [dt.datetime(2020, 3, 8, 2, 30), None, None]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_chunked_sequence_spreads_a_hot_key_over_tasks(spark):
+    # One made-up key holding every row, over 24 chunks.
+    df = spark.range(0, 2400).select(F.lit("hot").alias("g"), F.col("id").alias("t"),
+                                     (F.col("id") / 100).cast("int").alias("chunk"))
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = windows.chunked_sequence(df, "g", ["t"], [F.col("chunk")])
+        tasks = out.select(F.spark_partition_id().alias("p")).distinct().count()
+        numbers = sorted(r.row_number for r in out.collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert tasks > 1
+    assert numbers == list(range(1, 2401))
