@@ -13,10 +13,18 @@ from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+import tessera
+
+# Python functions of this library that run on executors (tokenizers, merge
+# functions, per-partition set-up) are shipped by value, so executors need not
+# have the package installed or on their path.
+cloudpickle.register_pickle_by_value(tessera)
+
 
 def scalar_udf(fn: Callable[..., Any], return_type: str | T.DataType = "string") -> Callable[..., Column]:
     """A Python function applied per row, with Arrow-batched transfer."""
