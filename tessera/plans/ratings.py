@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 
 from tessera.functions.scalars import epoch_micros, exact_mean, strip_non_ascii
 from tessera.operators.aggregates import count_by_value
-from tessera.operators.joins import lookup
+from tessera.operators.joins import lookup, one_row_per_key
 from tessera.operators.relational import run_sql, sample
 from tessera.operators.windows import chunked_sequence
 from tessera.sources.catalog import create_keyed_table, upsert_batches, upsert_in_sequence
@@ -585,3 +585,33 @@ b AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY len DESC, first
 SELECT user_id, len AS longest_streak, first_day AS streak_start, last_day AS streak_end, rating_days
 FROM b WHERE rk = 1
 """
+
+
+def release_year_ratings(ratings: DataFrame, titles: DataFrame) -> DataFrame:
+    """Ratings per release year, the year read from a title ending in "(YYYY)"
+    (trailing blanks allowed; the movie's smallest non-null title is used).
+    Movies without such a year, or without a title row, form the null year.
+    Ratings are reduced to one row per movie before the join with the small
+    per-movie year table."""
+    year_text = F.regexp_extract("title", r"\((\d{4})\)\s*$", 1)
+    years = one_row_per_key(titles, "movie_id", "title").select(
+        "movie_id", F.when(year_text != "", year_text.cast("int")).alias("release_year"))
+    per_movie = ratings.groupBy("movie_id").agg(
+        F.count("rating").alias("_n"), F.sum("rating").alias("_s"))
+    joined = per_movie.join(years, "movie_id", "left")
+    return joined.groupBy("release_year").agg(
+        F.count(F.lit(1)).alias("n_movies"), F.sum("_n").alias("num_ratings"),
+        (F.sum("_s") / F.sum("_n")).alias("avg_rating"))
+
+
+def release_year_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return release_year_ratings(load(spark, data_dir, RATINGS), load(spark, data_dir, TITLES))
+
+
+RELEASE_YEAR_RATINGS_SQL = r"""
+WITH t AS (SELECT movie_id, min(title) AS title FROM movie_titles GROUP BY movie_id),
+y AS (SELECT movie_id, CAST(nullif(regexp_extract(title, '\((\d{4})\)\s*$', 1), '') AS INTEGER) AS release_year FROM t),
+m AS (SELECT movie_id, count(rating) AS n, sum(rating) AS s FROM ratings_log GROUP BY movie_id)
+SELECT y.release_year, count(*) AS n_movies, sum(m.n) AS num_ratings, sum(m.s) / sum(m.n) AS avg_rating
+FROM m LEFT JOIN y ON m.movie_id = y.movie_id GROUP BY y.release_year
+"""

@@ -374,3 +374,12 @@ def test_rating_streaks_find_the_longest_run(spark):
     r = spark.createDataFrame([(u, 1, 1.0, t, "web") for u, t in days], RATING_SCHEMA)
     got = {x.user_id: (x.longest_streak, x.streak_start, x.rating_days) for x in ratings.rating_streaks(r).collect()}
     assert got == {1: (3, dt.date(2020, 1, 1), 6), 2: (2, dt.date(2020, 12, 31), 3)}
+
+
+def test_release_year_ratings_parse_title_years(spark):
+    r = spark.createDataFrame([(1, m, v, ts(0), "web") for m, v in [(1, 4.0), (1, 2.0), (2, 5.0), (3, None), (4, 1.0)]],
+                              RATING_SCHEMA)
+    t = spark.createDataFrame([(1, "Alpha (1999) "), (1, "Zeta (2001)"), (2, "Beta (1999)"), (3, "Gamma, The")],
+                              "movie_id bigint, title string")
+    got = {x.release_year: (x.n_movies, x.num_ratings, x.avg_rating) for x in ratings.release_year_ratings(r, t).collect()}
+    assert got == {1999: (2, 3, 11.0 / 3), None: (2, 1, 1.0)}
