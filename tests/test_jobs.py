@@ -356,7 +356,7 @@ def test_price_load_rerun_after_a_stop_ends_with_the_same_table(spark, monkeypat
 
     def stop_midway(*args, **kwargs):
         calls["n"] += 1
-        if calls["n"] == 5:
+        if calls["n"] == 3:
             raise RuntimeError("simulated stop in the middle of the load")
         return real(*args, **kwargs)
 
