@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from bisect import bisect_right, insort
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ TIERS = (512, 1024, 2048, 4096)
 END_OF_DOCUMENT = 2
 STEP_TOKENS = 1 << 18
 _CACHED_PIECES = 1 << 21
+_PIECES_A_TEXT = 256
 _WAITING_TOKENS = 1 << 16
 
 # The tokenizer never joins an ASCII letter with ASCII digits or punctuation, but for the
@@ -37,13 +39,19 @@ _APART[0x27] = _APART[0x61:0x7B] = False
 
 
 class PieceTokenizer:
-    """Token ids of whole texts, where each distinct piece of text is encoded once."""
+    """Token ids of whole texts, where each distinct piece of text is encoded once.
+
+    For vocabularies that drop blanks, fold case and mark the ends of words with </w>."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.encode = Tokenizer.from_file(path).encode_batch
+        tokenizer = Tokenizer.from_file(path)
+        self.encode = tokenizer.encode_batch_fast
+        vocabulary = tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -53,11 +61,21 @@ class PieceTokenizer:
 
     def _learn(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         raw = data.tobytes()
-        found = [x.ids for x in self.encode([raw[a:b].decode("utf-8", "replace")
-                                             for a, b in zip(starts.tolist(), ends.tolist())],
-                                            add_special_tokens=False)]
-        size = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter((i for x in found for i in x), np.uint32, int(size.sum()))
+        pieces = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts.tolist(), ends.tolist())]
+        # A piece of letters alone is one word to the tokenizer, and only a word's last token
+        # ends one, so many of them can be encoded as one text and told apart again.
+        single = np.fromiter(map(str.isalpha, pieces), bool, len(pieces))
+        plain, other = np.flatnonzero(single), np.flatnonzero(~single)
+        order = np.concatenate([plain, other])
+        words = [pieces[k] for k in plain]
+        texts = [" ".join(words[k:k + _PIECES_A_TEXT]) for k in range(0, len(words), _PIECES_A_TEXT)]
+        found = [x.ids for x in self.encode(texts, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(found), np.uint32)
+        size = np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
+        found = [x.ids for x in self.encode([pieces[k] for k in other], add_special_tokens=False)]
+        ids = np.concatenate([ids, np.fromiter(chain.from_iterable(found), np.uint32)])
+        size = np.concatenate([size, np.fromiter(map(len, found), np.int64)])
+        hashes = hashes[order]
         known = np.concatenate([self.known, hashes])
         order = np.argsort(known, kind="stable")
         self.known = known[order]
@@ -151,7 +169,8 @@ class TierPacker:
 
 def packed(documents: DataFrame, tokenizer_file: str, tiers: tuple[int, ...] = TIERS,
            end_id: int = END_OF_DOCUMENT, step_tokens: int = STEP_TOKENS) -> DataFrame:
-    """Pack documents, each followed by ``end_id``, into full sequences.
+    """Pack documents, each followed by ``end_id``, into full sequences.  The vocabulary must
+    be one that ``PieceTokenizer`` can read.
 
     Sequences are as long as one of ``tiers`` (powers of two); the last of a task are
     shorter powers of two, so no padding is needed.  Returns one row per piece: doc_id,
