@@ -13,7 +13,7 @@ gaps of a few words are taken out, and only gaps with a match are searched word
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.store import written
@@ -105,18 +105,21 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
                     .join(close, "hash").where("key = first.key and line_no = first.line_no")
                     .select("hash", "line", "n_words", "first").dropDuplicates(["hash"]), "close-lines")
     near = near_lines(close).withColumn("near", F.lit(True))
-    redundant = firsts.join(near, "hash", "left").where("times > 1 or near")
+    redundant = written(firsts.join(near, "hash", "left").where("times > 1 or near"), "redundant-lines")
     gone = (seen.select("key", "doc_id", "line_no", "hash").join(redundant, "hash")
             .where((F.col("near").isNotNull()) | (position != F.col("first")))
             .groupBy("key").agg(F.collect_set("line_no").alias("gone")))
-    text = F.col("text").cast("string")
-    kept: Column = F.when(F.col("gone").isNull(), text).otherwise(F.expr(
-        r"array_join(filter(split(string(text), '\n'), (x, i) -> not array_contains(gone, i)), '\n')"))
-    rows = documents.withColumn("__key", F.xxhash64("doc_id", text))
-    return (rows.join(gone, rows["__key"] == gone["key"], "left")
-            .select(*(kept.alias("text") if c == "text" else rows[c] for c in documents.columns),
-                    F.coalesce(F.size(F.split(text, "\n")), F.lit(0)).cast("long").alias("n_lines"),
-                    F.greatest(F.size("gone"), F.lit(0)).cast("long").alias("n_removed")))
+    # The documents' own columns stay nested until the end, so any names may occur there.
+    rows = documents.select(F.xxhash64("doc_id", F.col("text").cast("string")).alias("key"),
+                            F.struct("*").alias("document"))
+    own = F.split(F.col("document.text").cast("string"), "\n")
+    kept = F.when(F.col("gone").isNull(), F.col("document.text").cast("string")).otherwise(F.expr(
+        r"array_join(filter(split(string(document.text), '\n'), (x, i) -> not array_contains(gone, i)), '\n')"))
+    return (rows.join(gone, "key", "left")
+            .select(*((kept if c == "text" else F.col("document").getField(c)).alias(c) for c in documents.columns),
+                    F.when(own.isNull(), 0).otherwise(F.size(own)).cast("long").alias("n_lines"),
+                    F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_removed"))
+            .withColumn("n_removed", F.greatest("n_removed", F.lit(0).cast("long"))))
 
 
 def repeated_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,14 +103,17 @@ def repeated_spans(texts: DataFrame, read: Callable[[spans.Texts], Units], width
     shared = written(runs.join(runs.groupBy("anchor").count().where("count > 1").select("anchor"),
                                "anchor", "left_semi"), "shared-anchors")
 
+    # Equal stretches have equal anchors, so the stretch alone is the key, and a common
+    # anchor is spread over many tasks.
     stretches = written(
-        shared.groupBy("anchor", "stretch").agg(
-            F.count(F.lit(1)).alias("times"), F.min("key").alias("any_key")), "stretches")
-    whole = (shared.join(stretches.where("times > 1").select("anchor", "stretch"), ["anchor", "stretch"], "left_semi")
+        shared.groupBy("stretch").agg(F.min("anchor").alias("anchor"), F.count(F.lit(1)).alias("times"),
+                                      F.min("key").alias("any_key")), "stretches")
+    whole = (shared.join(stretches.where("times > 1").select("stretch"), "stretch", "left_semi")
              .select("key", "first", "count"))
 
     mixed = stretches.groupBy("anchor").count().where("count > 1").select("anchor")
-    edges = (shared.join(stretches.join(mixed, "anchor", "left_semi"), ["anchor", "stretch"])
+    mixed = written(stretches.join(mixed, "anchor", "left_semi").select("stretch", "times", "any_key"), "mixed-stretches")
+    edges = (shared.join(mixed, "stretch")
              .where(F.col("key") == F.col("any_key"))
              .groupBy("key").agg(F.collect_list(F.struct("first", "count", "times")).alias("runs")))
 
