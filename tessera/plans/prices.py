@@ -33,9 +33,13 @@ QUARANTINE_SCHEMA = ", ".join(f"{c} {'bigint' if c == 'batch_id' else 'string'}"
                               for c in QUARANTINE_COLUMNS)
 
 
+# Decimal text; casts alone would also take "12.5d", "NaN" or hexadecimal numbers.
+DECIMAL_TEXT = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def _number(col: str, strict: bool, dtype: str) -> Column:
     if not strict:
-        return F.col(col).try_cast(dtype)
+        return F.when(F.col(col).rlike(DECIMAL_TEXT), F.col(col)).try_cast(dtype)
     # Empty text is missing, not malformed: it becomes null even in strict mode.
     return strict_cast(F.nullif(F.col(col), F.lit("")), dtype, col)
 
@@ -75,11 +79,11 @@ def screen_prices(quotes: DataFrame, max_close: float = 200, min_open: float | N
     """Delivered rows that closed strictly below ``max_close`` and opened strictly
     above ``min_open``; values are compared as exact decimals, and text that is not
     a number fails the test."""
-    o = F.col("open").try_cast("decimal(38,10)")
-    c = F.col("close").try_cast("decimal(38,10)")
-    cond = c < F.lit(max_close).cast("decimal(38,10)")
+    o = F.col("open").try_cast("decimal(38,18)")
+    c = F.col("close").try_cast("decimal(38,18)")
+    cond = c < F.lit(max_close).cast("decimal(38,18)")
     if min_open is not None:
-        cond = cond & (o > F.lit(min_open).cast("decimal(38,10)"))
+        cond = cond & (o > F.lit(min_open).cast("decimal(38,18)"))
     return quotes.filter(cond).select(
         "batch_id", "ticker", "trade_date",
         F.col("open").try_cast("double").alias("open"),

@@ -132,12 +132,11 @@ def join_sum_filter(spark: SparkSession, purchases: DataFrame, modulus: int = 10
     """Join (item_id, item_id^2) pairs with (x, x^2 + 1) for x in [0, right_size),
     add the values and keep sums divisible by ``modulus``.  The generated side has
     a fixed, parameter-given size, so it is broadcast."""
-    left = purchases.select(F.col("item_id").alias("key"),
-                            (F.col("item_id") * F.col("item_id")).alias("_lv"))
+    left = purchases.select(F.col("item_id").alias("key"))
     right = spark.range(0, right_size).select(
         F.col("id").alias("key"), (F.col("id") * F.col("id") + 1).alias("_rv"))
     return (left.join(F.broadcast(right), "key")
-            .select("key", (F.col("_lv") + F.col("_rv")).alias("value"))
+            .select("key", (F.col("key") * F.col("key") + F.col("_rv")).alias("value"))
             .filter(F.pmod(F.col("value"), F.lit(modulus)) == 0))
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.session import stable_path
+from tessera.sources.files import CSV_EXACT_READ
 from tessera.sources.fs import remove_own, subfolders
 
 KEY_PROPERTY = "tessera.key"
@@ -390,7 +391,7 @@ def import_tables(spark: SparkSession, in_dir: str, namespace: str | None = None
             continue
         target = spark.table(name)
         raw = (spark.read.option("header", "true").option("multiLine", "true")
-               .option("escape", '"').csv(f"{in_dir.rstrip('/')}/{folder}"))
+               .options(**CSV_EXACT_READ).csv(f"{in_dir.rstrip('/')}/{folder}"))
         typed = raw.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name)
                              for f in target.schema.fields])
         if table_key(spark, name):
@@ -427,7 +428,18 @@ _NUMERIC = ("tinyint", "smallint", "int", "bigint", "float", "double", "timestam
 
 def analyze_table(spark: SparkSession, name: str, cols: Sequence[str] | None = None,
                   noscan: bool = False) -> None:
-    """Gather table statistics (and column statistics) into the catalog."""
+    """Gather table statistics (and column statistics) into the catalog.  Numbers of
+    distinct values are estimated with a relative error of about one percent."""
+    setting = "spark.sql.statistics.ndv.maxError"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "0.01")
+    try:
+        _analyze(spark, name, cols, noscan)
+    finally:
+        spark.conf.set(setting, before)
+
+
+def _analyze(spark: SparkSession, name: str, cols: Sequence[str] | None, noscan: bool) -> None:
     if noscan:
         spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS NOSCAN")
     elif cols:
