@@ -26,13 +26,12 @@ DEFAULT_CONF = {
 }
 
 
-def sizing(input_bytes: int, partition_bytes: int = 256 << 20,
-           max_partitions: int = 100_000) -> dict[str, str]:
+def sizing(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Shuffle and scan settings for an input of ``input_bytes``: enough shuffle
     partitions that each holds about ``partition_bytes`` (adaptive execution
     coalesces them when the data turns out smaller), and scan splits of the same
     size.  Pass the result as ``conf`` to ``build_session``."""
-    partitions = max(8, min(max_partitions, -(-int(input_bytes) // partition_bytes)))
+    partitions = max(8, -(-int(input_bytes) // partition_bytes))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),

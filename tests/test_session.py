@@ -9,7 +9,7 @@ def test_sizing_targets_partition_size_within_bounds():
     mid = session.sizing(100 << 30)
     assert int(mid["spark.sql.shuffle.partitions"]) == 400
     huge = session.sizing(100 << 40)
-    assert huge["spark.sql.shuffle.partitions"] == "100000"
+    assert huge["spark.sql.shuffle.partitions"] == "409600"
     assert huge["spark.sql.files.maxPartitionBytes"] == str(256 << 20)
 
 
