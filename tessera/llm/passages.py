@@ -25,9 +25,15 @@ def without_repeated_passages(documents: DataFrame, window_words: int = WINDOW_W
 
     A null or empty text has no words.  Repeated rows are copies of each other like any
     others.  Only doc_id and text are read; an empty table gives no rows.
+
+    Passages of a quarter of ``window_words`` are compared first; where one recurs, the words
+    around it are compared at twice the length, and so on up to ``window_words``.
     """
     texts = keyed(documents)
-    found = repeated_spans(texts, as_words, window_words, max(2, window_words // 4))
+    lengths = [max(1, window_words // 4)]
+    while 2 * lengths[-1] < window_words:
+        lengths.append(2 * lengths[-1])
+    found = repeated_spans(texts, as_words, window_words, lengths)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

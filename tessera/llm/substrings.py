@@ -15,6 +15,7 @@ from tessera.sources.tables import load
 
 WINDOW_BYTES = 200
 ANCHOR_BYTES = 32
+CORE_BYTES = 176
 
 
 def without_repeated_substrings(documents: DataFrame, window_bytes: int = WINDOW_BYTES) -> DataFrame:
@@ -29,7 +30,8 @@ def without_repeated_substrings(documents: DataFrame, window_bytes: int = WINDOW
     doc_id and text are read; an empty table gives no rows.
     """
     texts = keyed(documents)
-    found = repeated_spans(texts, as_bytes, window_bytes, ANCHOR_BYTES)
+    lengths = [n for n in (ANCHOR_BYTES, CORE_BYTES) if n < window_bytes] or [window_bytes]
+    found = repeated_spans(texts, as_bytes, window_bytes, lengths)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
