@@ -87,11 +87,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", help="write the result here instead of printing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "text"])
     parser.add_argument("--rows", type=int, default=50, help="rows to print without --output")
+    parser.add_argument("--shared-dir", help="folder for keyed tables and intermediate data; "
+                        "give the same one again to go on with stored tables")
     args = parser.parse_args(argv)
 
     from tessera.session import build_session
 
-    spark = build_session(app_name=f"tessera-{args.job}")
+    shared = {"spark.checkpoint.dir": args.shared_dir} if args.shared_dir else {}
+    spark = build_session(app_name=f"tessera-{args.job}", conf=shared)
     try:
         for line in run(spark, args.job, args.input_dir, args.output, args.format, args.rows):
             print(line)

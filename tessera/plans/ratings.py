@@ -481,9 +481,9 @@ RATING_SCHEMA = ("user_id bigint, movie_id bigint, rating double, rated_at times
 def upsert_ratings(spark: SparkSession, ratings: DataFrame, table: str = "current_ratings",
                    commit_each: bool = False, buckets: int | None = None) -> DataFrame:
     """Keep one current rating per (user_id, movie_id) by applying the ratings as
-    yearly batches, in year order, to a keyed table created if absent.  Within a
-    batch the latest rated_at wins, then the larger rating and source (nulls
-    lowest); a later year's row replaces an earlier one.  The batches are merged
+    yearly batches to a keyed table created if absent.  The latest rated_at wins,
+    then the larger rating and source (nulls lowest), whichever batch a row came in,
+    so an old batch that is applied again changes nothing.  The batches are merged
     in one pass and committed by switching the table to a new version folder, so
     a rerun after a stop ends with the same table (``upsert_batches``).  The table
     is bucketed by the key (``buckets``, default the shuffle partition count), so
@@ -494,11 +494,11 @@ def upsert_ratings(spark: SparkSession, ratings: DataFrame, table: str = "curren
     rows = ratings.select(*RATING_COLUMNS)
     if commit_each:
         years = [r.y for r in rows.select(F.year("rated_at").alias("y")).distinct().orderBy("y").collect()]
-        upsert_batches(spark, table, [rows.filter(_year_window(y)) for y in years], order_by=order,
+        upsert_batches(spark, table, [rows.filter(_year_window(y)) for y in years], version_col=order,
                        commit_each=True)
     else:
         upsert_in_sequence(spark, table, rows.withColumn("_year", F.year("rated_at")), "_year",
-                           order_by=order)
+                           version_col=order)
     return spark.table(table).select(*RATING_COLUMNS)
 
 

@@ -69,8 +69,7 @@ def shared_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; configure a shared folder for intermediate data")
     root = tempfile.mkdtemp(prefix="tessera-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -8,7 +8,9 @@ recorded in ``TBLPROPERTIES``.  An upsert never rewrites the files it reads: it
 writes the merged rows to a fresh version folder and then switches the table to
 it with ``ALTER TABLE .. SET LOCATION``, a single catalog update.  A job that
 stops before the switch leaves the previous version in place, so rerunning it
-ends with the same table.  The merge is one aggregation over the stored rows and
+ends with the same table.  Each version is also recorded beside the table's files,
+so a session whose catalog does not know the table finds the stored rows again; two
+writers at once cannot both record the same version, and the later one fails.  The merge is one aggregation over the stored rows and
 the batch grouped by key (the winner per key is the maximum of a struct that
 leads with the precedence columns), so it needs no join, and a hot key is
 pre-reduced in every task.
@@ -25,12 +27,13 @@ from pyspark.sql import types as T
 
 from tessera.session import stable_path
 from tessera.sources.files import CSV_EXACT_READ
-from tessera.sources.fs import remove_own, subfolders
+from tessera.sources.fs import children, exists, remove_own, subfolders
 
 KEY_PROPERTY = "tessera.key"
 ROOT_PROPERTY = "tessera.root"
 PARTITION_PROPERTY = "tessera.partition"
 BUCKET_PROPERTY = "tessera.buckets"
+VERSION_SCHEMA = "part string, folder string, buckets int"
 _SOURCE = "__from_batch"
 
 
@@ -93,11 +96,35 @@ def table_partitions(spark: SparkSession, name: str) -> list[str]:
     return [c for c in value.split(",") if c]
 
 
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the complete version records of a keyed table, oldest first."""
+    return [int(n) for n in children(spark, f"{root}/versions")
+            if n.isdigit() and exists(spark, f"{root}/versions/{n}/_SUCCESS")]
+
+
+def _stored_folders(spark: SparkSession, root: str) -> tuple[dict[str, str], int | None]:
+    """Folder of each partition (of the whole table under an empty name) in the last
+    recorded version, and its number of buckets."""
+    versions = _versions(spark, root)
+    if not versions:
+        return {}, None
+    rows = spark.read.schema(VERSION_SCHEMA).json(f"{root}/versions/{versions[-1]:010d}").collect()
+    return {r.part or "": r.folder for r in rows}, rows[0].buckets
+
+
+def _record(spark: SparkSession, root: str, folders: dict[str, str], buckets: int | None = None) -> None:
+    """Write the folders that make up the table from now on as its next version."""
+    number = max(_versions(spark, root), default=0) + 1
+    rows = spark.createDataFrame([(p, f, buckets) for p, f in folders.items()], VERSION_SCHEMA)
+    rows.coalesce(1).write.mode("errorifexists").json(f"{root}/versions/{number:010d}")
+
+
 def create_keyed_table(spark: SparkSession, name: str, schema: T.StructType | str,
                        key: Sequence[str], root: str | None = None,
                        partition_by: Sequence[str] = (), buckets: int | None = None) -> str:
     """Create an external Parquet table with a declared key unless it exists; an
-    existing table and its rows are kept.  Returns the qualified name.
+    existing table and its rows are kept, also when an earlier session stored them under
+    the same ``root``.  Returns the qualified name.
 
     ``partition_by`` names columns that are a function of the key (for example the
     month of a date in the key).  Each partition then has its own folder, and an
@@ -115,30 +142,49 @@ def create_keyed_table(spark: SparkSession, name: str, schema: T.StructType | st
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
     props = (f"'{KEY_PROPERTY}'='{','.join(key)}', '{ROOT_PROPERTY}'='{root}', "
              f"'{PARTITION_PROPERTY}'='{','.join(partition_by)}'")
+    stored, stored_buckets = _stored_folders(spark, root)
     if buckets and not partition_by:
-        props += f", '{BUCKET_PROPERTY}'='{int(buckets)}'"
+        buckets = stored_buckets or int(buckets)
+        props += f", '{BUCKET_PROPERTY}'='{buckets}'"
+        if stored:
+            version, by = _version_table(name), ", ".join(f"`{k}`" for k in key)
+            spark.sql(f"CREATE TABLE {version} ({cols}) USING parquet CLUSTERED BY ({by}) SORTED BY ({by}) "
+                      f"INTO {buckets} BUCKETS LOCATION '{stored['']}'")
+            _point_view(spark, name, version, props)
+            return name
         empty_sorted = spark.createDataFrame([], T.StructType(fields))
-        version = _write_bucketed(empty_sorted, name, root, key, int(buckets))
+        version = _write_bucketed(empty_sorted, name, root, key, buckets)
         _point_view(spark, name, version, props)
         return name
     if partition_by:
         parts = ", ".join(f"`{c}`" for c in partition_by)
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet PARTITIONED BY ({parts}) "
                   f"LOCATION '{root}/base' TBLPROPERTIES ({props})")
+        if stored:
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS "
+                      + " ".join(f"PARTITION ({spec}) LOCATION '{folder}'" for spec, folder in stored.items()))
         return name
-    first = f"{root}/v-{uuid.uuid4().hex}"
-    spark.createDataFrame([], T.StructType(fields)).write.mode("errorifexists").parquet(first)
+    first = stored.get("") or f"{root}/v-{uuid.uuid4().hex}"
+    if not stored:
+        spark.createDataFrame([], T.StructType(fields)).write.mode("errorifexists").parquet(first)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet LOCATION '{first}' "
               f"TBLPROPERTIES ({props})")
     return name
 
 
+def _precedence(columns: Sequence[str], order_by: Sequence[str],
+                version_col: str | Sequence[str] | None) -> list[str]:
+    """Fields that decide between rows of one key, most important first."""
+    first = [version_col] if isinstance(version_col, str) else list(version_col or [])
+    return list(dict.fromkeys([*first, _SOURCE, "_seq", *order_by, *columns]))
+
+
 def merge_in_sequence(stored: DataFrame | None, rows: DataFrame, key: Sequence[str],
                       sequence: str | None = None, order_by: Sequence[str] = (),
-                      version_col: str | None = None) -> DataFrame:
+                      version_col: str | Sequence[str] | None = None) -> DataFrame:
     """The rows a keyed table holds after applying ``rows`` to ``stored``.
 
-    Precedence per key, highest first: the version column (when given, so a row
+    Precedence per key, highest first: the version column or columns (when given, so a row
     never replaces a stored row of a later version and replaying old data is
     harmless); incoming rows over stored rows; a later batch position
     (``sequence``, when the rows span an ordered series of batches); then the
@@ -148,8 +194,7 @@ def merge_in_sequence(stored: DataFrame | None, rows: DataFrame, key: Sequence[s
     key = list(key)
     cols = (stored if stored is not None else rows).columns
     rest = [c for c in cols if c not in key]
-    tail = [c for c in list(order_by) + [c for c in rest if c not in order_by] if c != version_col]
-    lead = ([version_col] if version_col else []) + [_SOURCE, "_seq"] + tail
+    lead = _precedence(rest, order_by, version_col)
     seq = F.col(sequence).cast("long") if sequence else F.lit(0).cast("long")
     both = rows.select(*cols, F.lit(1).alias(_SOURCE), seq.alias("_seq"))
     if stored is not None:
@@ -160,7 +205,7 @@ def merge_in_sequence(stored: DataFrame | None, rows: DataFrame, key: Sequence[s
 
 
 def merge_latest(stored: DataFrame | None, batch: DataFrame, key: Sequence[str],
-                 order_by: Sequence[str] = (), version_col: str | None = None) -> DataFrame:
+                 order_by: Sequence[str] = (), version_col: str | Sequence[str] | None = None) -> DataFrame:
     """``merge_in_sequence`` for a single batch."""
     return merge_in_sequence(stored, batch, key, None, order_by, version_col)
 
@@ -168,6 +213,7 @@ def merge_latest(stored: DataFrame | None, batch: DataFrame, key: Sequence[str],
 def _switch(spark: SparkSession, name: str, merged: DataFrame, root: str) -> str:
     target = f"{root}/v-{uuid.uuid4().hex}"
     merged.write.mode("errorifexists").parquet(target)
+    _record(spark, root, {"": target})
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{target}'")
     spark.sql(f"REFRESH TABLE {name}")
     return target
@@ -181,9 +227,10 @@ def _version_table(name: str) -> str:
 
 def _write_bucketed(df: DataFrame, name: str, root: str, key: Sequence[str], buckets: int) -> str:
     """Write one version of a bucketed keyed table as its own catalog table."""
-    version = _version_table(name)
+    version, target = _version_table(name), f"{root}/v-{uuid.uuid4().hex}"
     (df.write.mode("errorifexists").format("parquet").bucketBy(buckets, *key).sortBy(*key)
-     .option("path", f"{root}/v-{uuid.uuid4().hex}").saveAsTable(version))
+     .option("path", target).saveAsTable(version))
+    _record(df.sparkSession, root, {"": target}, buckets)
     return version
 
 
@@ -193,7 +240,7 @@ def _point_view(spark: SparkSession, name: str, version: str, props: str) -> Non
 
 
 def _merge_bucketed(spark: SparkSession, name: str, rows: DataFrame, sequence: str | None,
-                    order_by: Sequence[str], version_col: str | None, key: list[str],
+                    order_by: Sequence[str], version_col: str | Sequence[str] | None, key: list[str],
                     buckets: int) -> DataFrame:
     """Merge against a bucketed stored table: the batch is reduced to one winner per
     key in as many partitions as there are buckets, then full-outer-joined with
@@ -202,8 +249,7 @@ def _merge_bucketed(spark: SparkSession, name: str, rows: DataFrame, sequence: s
     stored = spark.table(name)
     cols = stored.columns
     rest = [c for c in cols if c not in key]
-    tail = [c for c in list(order_by) + [c for c in rest if c not in order_by] if c != version_col]
-    lead = ([version_col] if version_col else []) + [_SOURCE, "_seq"] + tail
+    lead = _precedence(rest, order_by, version_col)
     seq = F.col(sequence).cast("long") if sequence else F.lit(0).cast("long")
     incoming = (rows.select(*cols, F.lit(1).alias(_SOURCE), seq.alias("_seq"))
                 .repartition(buckets, *key)
@@ -248,6 +294,9 @@ def _switch_partitions(spark: SparkSession, name: str, merged: DataFrame, root:
     laid_out.write.mode("errorifexists").partitionBy(*columns).parquet(target)
     existing = {r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
     added = []
+    changed = {_spec(columns, values): f"{target}/" + "/".join(f"{c}={v}" for c, v in zip(columns, values))
+               for values in touched}
+    _record(spark, root, _stored_folders(spark, root)[0] | changed)
     for values in touched:
         folder = "/".join(f"{c}={v}" for c, v in zip(columns, values))
         spec = _spec(columns, values)
@@ -262,7 +311,7 @@ def _switch_partitions(spark: SparkSession, name: str, merged: DataFrame, root:
 
 
 def upsert(spark: SparkSession, name: str, batch: DataFrame, order_by: Sequence[str] = (),
-           version_col: str | None = None) -> str:
+           version_col: str | Sequence[str] | None = None) -> str:
     """Apply one batch to a keyed table and switch the table to the new version;
     returns the new version's folder.  Applying the same batch again leaves the
     table's rows unchanged."""
@@ -270,7 +319,7 @@ def upsert(spark: SparkSession, name: str, batch: DataFrame, order_by: Sequence[
 
 
 def upsert_batches(spark: SparkSession, name: str, batches: Sequence[DataFrame],
-                   order_by: Sequence[str] = (), version_col: str | None = None,
+                   order_by: Sequence[str] = (), version_col: str | Sequence[str] | None = None,
                    commit_each: bool = False) -> None:
     """Apply batches in order: a row of a later batch replaces the stored row or an
     earlier batch's row with the same key.
@@ -302,7 +351,7 @@ def upsert_batches(spark: SparkSession, name: str, batches: Sequence[DataFrame],
 
 
 def upsert_in_sequence(spark: SparkSession, name: str, rows: DataFrame, sequence: str | None,
-                       order_by: Sequence[str] = (), version_col: str | None = None) -> str:
+                       order_by: Sequence[str] = (), version_col: str | Sequence[str] | None = None) -> str:
     """Apply rows that belong to an ordered series of batches in one pass; the
     ``sequence`` column holds each row's batch position.  The result equals
     applying the batches one after another: a row of a later batch replaces the

@@ -36,6 +36,12 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders directly in a folder, sorted; none if it is absent."""
+    p, fs = _hadoop_path(spark, folder)
+    return sorted(f.getPath().getName() for f in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """True when the path exists on its file system."""
     p, fs = _hadoop_path(spark, path)

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 @pytest.fixture(scope="session")
 def spark():
+    # Keyed tables outlive a session, so every run of the tests has a folder of its own.
     root = tempfile.mkdtemp(prefix="tessera-test-")
     session = (SparkSession.builder.master("local[8]")
                .appName("tessera-tests")
@@ -15,11 +16,9 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.warehouse.dir", os.path.join(root, "warehouse"))
+               .config("spark.checkpoint.dir", os.path.join(root, "shared"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(root, "shared"))
-        session.sparkContext.setCheckpointDir(os.path.join(root, "shared"))
     yield session
 
 

@@ -2,7 +2,10 @@
 catalog tables and bulk transfer."""
 
 import os
+import subprocess
+import sys
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -224,3 +227,27 @@ def test_bucketed_keyed_table_merges_without_shuffling_stored_rows(spark, folder
     assert len(once) == 21 and (1, "new", 2) in once and (50, "x", 1) in once
     expected = catalog.merge_in_sequence(first, batch, ["k"], None, ["t"])
     assert once == sorted(map(tuple, expected.collect()))
+
+
+STORE_ONE_BATCH = """
+import sys
+from pyspark.sql import SparkSession
+from tessera.sources import catalog
+
+folder, key = sys.argv[1], int(sys.argv[2])
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+         .config("spark.sql.shuffle.partitions", str(1 + key))
+         .config("spark.sql.warehouse.dir", f"{folder}/warehouse-{key}").getOrCreate())
+batch = spark.createDataFrame([(key, "v", 2020 + key)], "k int, v string, y int")
+for name, how in {"plain": {}, "by_year": {"partition_by": ["y"]}, "bucketed": {"buckets": 1 + key}}.items():
+    catalog.create_keyed_table(spark, name, batch.schema, ["k", "y"], root=f"{folder}/{name}", **how)
+    catalog.upsert(spark, name, batch)
+    print(name, sorted(r.k for r in spark.table(name).collect()))
+"""
+
+
+def test_keyed_tables_keep_their_rows_between_processes(folder):
+    for key, stored in (1, [1]), (2, [1, 2]), (3, [1, 2, 3]):
+        done = subprocess.run([sys.executable, "-c", STORE_ONE_BATCH, folder, str(key)], text=True,
+                              capture_output=True, cwd=Path(__file__).parents[1])
+        assert done.stdout.splitlines() == [f"{name} {stored}" for name in ("plain", "by_year", "bucketed")], done.stderr

@@ -383,3 +383,14 @@ def test_release_year_ratings_parse_title_years(spark):
                               "movie_id bigint, title string")
     got = {x.release_year: (x.n_movies, x.num_ratings, x.avg_rating) for x in ratings.release_year_ratings(r, t).collect()}
     assert got == {1999: (2, 3, 11.0 / 3), None: (2, 1, 1.0)}
+
+
+def test_an_old_rating_batch_applied_again_changes_nothing(spark):
+    rows = [(1, 1, 3.0, "2019-05-01", "a"), (1, 1, 4.0, "2020-05-01", "a"), (1, 1, None, "2020-05-01", "b"),
+            (2, 1, 2.0, "2019-01-01", None), (2, 1, 2.0, "2019-01-01", "c")]
+    log = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, at string, source string")
+    log = log.withColumn("rated_at", F.col("at").cast("timestamp_ntz")).drop("at")
+    old, new = log.where("year(rated_at) = 2019"), log.where("year(rated_at) = 2020")
+    for batch in (new, old, new, old):
+        got = ratings.upsert_ratings(spark, batch, table="test_ratings_any_order", buckets=2)
+    assert sorted((r.user_id, r.rating, r.source) for r in got.collect()) == [(1, 4.0, "a"), (2, 2.0, "c")]
