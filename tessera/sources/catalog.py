@@ -9,8 +9,8 @@ writes the merged rows to a fresh version folder and then switches the table to
 it with ``ALTER TABLE .. SET LOCATION``, a single catalog update.  A job that
 stops before the switch leaves the previous version in place, so rerunning it
 ends with the same table.  Each version is also recorded beside the table's files,
-so a session whose catalog does not know the table finds the stored rows again; two
-writers at once cannot both record the same version, and the later one fails.  The merge is one aggregation over the stored rows and
+so a session whose catalog does not know the table finds the stored rows again.  A
+table takes one writer at a time: of two at once, one may undo the other's rows.  The merge is one aggregation over the stored rows and
 the batch grouped by key (the winner per key is the maximum of a struct that
 leads with the precedence columns), so it needs no join, and a hot key is
 pre-reduced in every task.
