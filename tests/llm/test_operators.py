@@ -103,7 +103,9 @@ def test_repeated_lines(spark):
     assert out.where("text is null and n_lines = 0 and hash = 'x'").count() == 1
 
 
-def test_near_duplicates(docs, none):
+@pytest.mark.parametrize("small", [neardup.SMALL_BUCKET, 0])
+def test_near_duplicates(docs, none, monkeypatch, small):
+    monkeypatch.setattr(neardup, "SMALL_BUCKET", small)
     got = {r.doc_id: r.class_id for r in neardup.near_duplicates(docs).collect()}
     joined = {k: c for k, c in got.items() if k != c}
     # Copies up to case, one changed word in 200, and texts without words.
@@ -111,6 +113,20 @@ def test_near_duplicates(docs, none):
     assert neardup.near_duplicates(none).count() == 0
 
 
+def test_near_duplicates_of_one_original(spark):
+    # Made-up versions that are similar to their original but not to each other.
+    chance = random.Random(8)
+    original = [f"w{chance.randrange(10**6)}" for _ in range(250)]
+    rows = [(0, " ".join(original))]
+    for k in range(1, 1001):
+        words = list(original)
+        for part in range(4):
+            words[60 * part + chance.randrange(5, 55)] = f"v{k}x{part}"
+        rows.append((k, " ".join(words)))
+    found = neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    assert {(r.class_id, r.class_size) for r in found.collect()} == {(0, 1001)}
+
+
 def test_archives_round_trip(spark, tmp_path):
     # Made-up payloads, one with text that looks like archive headers.
     pages = [(1, "http://a/é b", "x" * 90_000 + "é" * 9000), (2, None, None), (3, "http://b", ""),
