@@ -62,9 +62,10 @@ class PieceTokenizer:
     def _learn(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         raw = data.tobytes()
         pieces = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts.tolist(), ends.tolist())]
-        # A piece of letters alone is one word to the tokenizer, and only a word's last token
-        # ends one, so many of them can be encoded as one text and told apart again.
-        single = np.fromiter(map(str.isalpha, pieces), bool, len(pieces))
+        # A piece of ASCII letters is one word to the tokenizer, and only a word's last token
+        # ends one, so many of them can be encoded as one text and told apart again.  Other
+        # letters may be split when the tokenizer normalises them.
+        single = np.fromiter((p.isascii() and p.isalpha() for p in pieces), bool, len(pieces))
         plain, other = np.flatnonzero(single), np.flatnonzero(~single)
         order = np.concatenate([plain, other])
         words = [pieces[k] for k in plain]
@@ -72,6 +73,8 @@ class PieceTokenizer:
         found = [x.ids for x in self.encode(texts, add_special_tokens=False)]
         ids = np.fromiter(chain.from_iterable(found), np.uint32)
         size = np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
+        if len(size) != len(plain) or size.sum() != len(ids):
+            raise ValueError(f"{len(plain)} words were encoded as {len(size)}: the vocabulary does not mark word ends")
         found = [x.ids for x in self.encode([pieces[k] for k in other], add_special_tokens=False)]
         ids = np.concatenate([ids, np.fromiter(chain.from_iterable(found), np.uint32)])
         size = np.concatenate([size, np.fromiter(map(len, found), np.int64)])

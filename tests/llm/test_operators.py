@@ -9,10 +9,11 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tessera.llm import (contamination, language, lines, maintext, neardup, neighbours, packing, passages,
-                         substrings, warc)
+                         spans, substrings, warc)
 
 SCHEMA = "doc_id long, text string, lang string, size long, key string, score double"
 
@@ -202,3 +203,14 @@ def test_packing_is_lossless_and_gapless(docs, none):
             at += length
         assert at == size if size else at <= 4096 and at & (at - 1) == 0
     assert packing.packed(none, path).count() == 0
+
+
+def test_letters_that_the_tokenizer_splits():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["before \u0130stanbul after it", "\u0958\u0932\u092e and \u09dc words", "\ufb2a\ufb4b then more"]
+    ids, bounds = packing.PieceTokenizer(path)(next(spans.slices(pa.array(texts))))
+    encode = Tokenizer.from_file(path).encode
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [
+        encode(t, add_special_tokens=False).ids for t in texts]
