@@ -20,8 +20,12 @@ from tessera.llm.store import written
 from tessera.sources.tables import load
 
 MIN_WORDS = 5
+MIN_CHARACTERS = 10
 GAP_WORDS = 16
 
+# Lines in scripts that are written without blanks between words.
+_UNSPACED = r"^\S*[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]\S*$"
+
 _HALVES = """transform(
     if(n_words % 2 = 1, array(n_words div 2, n_words div 2 + 1), array(n_words div 2)),
     p -> array(xxhash64('head', substring_index(line, ' ', p)), xxhash64('tail', substring_index(line, ' ', -p))))"""
@@ -34,14 +38,23 @@ def _without(start: str, width: str) -> str:
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """key, doc_id, line_no, line, n_words and hash of every line of enough words."""
+    """key, doc_id, line_no, line, n_words and hash of every line that is not blank.
+
+    n_words is null for lines too short to be compared up to one word.  In scripts without
+    blanks each character counts as a word; ``line`` then has them apart, each with a mark
+    that keeps them from equalling words of one character."""
     text = F.col("text").cast("string")
     blanks = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
+    apart = (blanks == 0) & (F.length("line") >= MIN_CHARACTERS) & F.col("line").rlike(_UNSPACED)
     return (documents.where("text is not null")
             .select("doc_id", F.xxhash64("doc_id", text).alias("key"),
                     F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-            .withColumn("n_words", (blanks + 1).cast("int")).where(F.col("n_words") >= MIN_WORDS)
-            .withColumn("hash", F.xxhash64("line")))
+            .where(F.btrim("line", F.lit(" \t\r")) != "")
+            .select("doc_id", "key", "line_no", F.xxhash64("line").alias("hash"), blanks.alias("blanks"),
+                    F.when(apart, F.rtrim(F.regexp_replace("line", "(.)", "$1\u0001 "))).alias("apart"), "line")
+            .select("doc_id", "key", "line_no", "hash", F.coalesce("apart", "line").alias("line"),
+                    F.when(F.col("apart").isNotNull(), F.length("line"))
+                    .when(F.col("blanks") + 1 >= MIN_WORDS, F.col("blanks") + 1).cast("int").alias("n_words")))
 
 
 def _shared(keys: DataFrame) -> DataFrame:
@@ -83,9 +96,10 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """Documents without the lines that repeat an earlier line or differ from one by a word.
 
     Earlier means in a document with a smaller doc_id, or further up in the same one.  Lines
-    of fewer than five words are kept, however often they occur, as are the lines that stand
-    first.  An earlier line counts even if it is itself removed.  Words are separated by
-    single blanks, and case counts.
+    of fewer than five words are only removed if they repeat an earlier one exactly; blank
+    lines and the lines that stand first are kept.  An earlier line counts even if it is
+    itself removed.  Words are separated by single blanks, and case counts.  In scripts
+    without blanks, lines of ten characters or more may differ by one character.
 
     Returns all columns, with the lines removed from text, and adds n_lines (before) and
     n_removed; existing columns of these names are replaced.  A null text stays null with no
@@ -94,7 +108,8 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """
     documents = documents.drop("n_lines", "n_removed")
     position = F.struct("doc_id", "key", "line_no")
-    seen = written(_lines(documents).select("key", "doc_id", "line_no", "hash", F.expr(_HALVES).alias("halves")),
+    seen = written(_lines(documents).select("key", "doc_id", "line_no", "hash",
+                                           F.when(F.col("n_words").isNotNull(), F.expr(_HALVES)).alias("halves")),
                    "lines")
     halves = seen.select("hash", F.explode(F.flatten("halves")).alias("near"))
     firsts = seen.groupBy("hash").agg(F.min(position).alias("first"), F.count(F.lit(1)).alias("times"))

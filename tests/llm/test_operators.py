@@ -95,12 +95,14 @@ def test_repeated_lines(spark):
     rows = [(1, "one two three four five six\nshort line\nkept as it is for now"),
             (2, "short line\none two three four five six\none two three CHANGED five six"),
             (3, "one two three four five\nzero one two three four five six\nkept as it was before then"),
-            (4, None), (5, ""), (5, "")]
+            (4, None), (5, ""), (5, ""), (6, "今日はとても良い天気です\n\nshort lines\n短い"),
+            (7, "今日はとても良い天気でも\n\nshort line\n短い\n短く\nhttp://a.b/c/1"), (8, "http://a.b/c/2")]
     out = lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").selectExpr(
         "*", "9 AS n_lines", "'x' AS hash", "'y' AS gone"))
     got = sorted((r.doc_id, r.text, r.n_lines, r.n_removed) for r in out.collect() if r.text is not None)
-    assert got == [(1, rows[0][1], 3, 0), (2, "short line", 3, 2), (3, "kept as it was before then", 3, 2),
-                   (5, "", 1, 0), (5, "", 1, 0)]
+    assert got == [(1, rows[0][1], 3, 0), (2, "", 3, 3), (3, "kept as it was before then", 3, 2),
+                   (5, "", 1, 0), (5, "", 1, 0), (6, rows[6][1], 4, 0), (7, "\n短く\nhttp://a.b/c/1", 6, 3),
+                   (8, "http://a.b/c/2", 1, 0)]
     assert out.where("text is null and n_lines = 0 and hash = 'x'").count() == 1
 
 
