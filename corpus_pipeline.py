@@ -20,6 +20,11 @@ from tessera.llm.store import written
 from tessera.sources.tables import load
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Adds row_key, which tells rows apart that share a doc_id or have none."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", F.col("text").cast("string")))
+
+
 def label_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set lang to the language identified from the text, by a model learnt from the labels
     that the documents came with.  Texts in no language at all are left out."""
@@ -35,15 +40,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of near duplicates keep the document with the smallest doc_id."""
-    first = near_duplicates(docs).select("class_id").distinct()
-    return (docs.join(first, docs["doc_id"].eqNullSafe(first["class_id"]), "left_semi")
-            .dropDuplicates(["doc_id"]))
+    first = near_duplicates(docs).select(F.col("class_key").alias("row_key")).distinct()
+    return (with_row_key(docs).join(first, "row_key", "left_semi").dropDuplicates(["row_key"])
+            .select(docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that hold benchmark passages."""
-    found = benchmark_overlap(docs, load(spark, sf_dir, "benchmark")).where("contaminated").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_key(docs)
+    found = benchmark_overlap(rows.select(F.col("row_key").alias("doc_id"), "text"), load(spark, sf_dir, "benchmark"))
+    found = found.where("contaminated").select(F.col("doc_id").alias("row_key"))
+    return rows.join(found, "row_key", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

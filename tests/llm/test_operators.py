@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from tessera.llm import (contamination, language, lines, maintext, neardup, neighbours, packing, passages,
                          spans, substrings, warc)
 
@@ -130,6 +131,18 @@ def test_near_duplicates_of_one_original(spark):
     assert {(r.class_id, r.class_size) for r in found.collect()} == {(0, 1001)}
 
 
+def test_pipeline_tells_rows_apart_that_share_an_id(spark, monkeypatch):
+    texts = [t for t in _texts()[:25] if len(t.split()) > 20][:6]
+    rows = [(1, texts[0]), (1, texts[1]), (None, texts[2]), (None, texts[3]), (5, texts[3]), (5, texts[3]), (6, texts[4])]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, table, "")
+    assert {tuple(r) for r in left.collect()} == {*rows[:3], *rows[4:]} and left.count() == 5
+    benchmark = spark.createDataFrame([(1, texts[1]), (2, texts[2])], "item_id long, text string")
+    monkeypatch.setattr(corpus_pipeline, "load", lambda *_: benchmark)
+    clean = corpus_pipeline.drop_contaminated(spark, table, "")
+    assert {tuple(r) for r in clean.collect()} == {rows[0], *rows[3:]}
+
+
 def test_archives_round_trip(spark, tmp_path):
     # Made-up payloads, one with text that looks like archive headers.
     pages = [(1, "http://a/é b", "x" * 90_000 + "é" * 9000), (2, None, None), (3, "http://b", ""),
