@@ -40,9 +40,10 @@ def broadcast_udf(spark: SparkSession, fn: Callable[[Any, Any], Any], shared: An
 
 
 def register_udf(spark: SparkSession, name: str, fn: Callable[..., Any],
-                 return_type: str | T.DataType) -> None:
-    """Make a typed Python function callable from SQL by name."""
-    spark.udf.register(name, F.udf(fn, return_type, useArrow=True))
+                 return_type: str | T.DataType | None = None) -> None:
+    """Make a Python function callable from SQL by name: a plain one of ``return_type``, or one
+    that ``scalar_udf`` or ``broadcast_udf`` returned."""
+    spark.udf.register(name, fn if return_type is None else F.udf(fn, return_type, useArrow=True))
 
 
 def map_partitions(df: DataFrame, setup: Callable[[], Any],

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window, WindowSpec
 
+from tessera.operators.joins import inner_join
 from tessera.operators.relational import run_sql
 
 OrderSpec = Sequence[Column | str]
@@ -31,12 +32,17 @@ def spec(by, order: OrderSpec | None = None) -> WindowSpec:
     return w.orderBy(*_as_list(order)) if order is not None else w
 
 
-def partition_stats(df: DataFrame, by, col: str) -> DataFrame:
-    """Group sum, mean, minimum and maximum repeated on every row."""
-    w = spec(by)
-    return df.withColumns({
-        f"{col}_sum": F.sum(col).over(w), f"{col}_avg": F.avg(col).over(w),
-        f"{col}_min": F.min(col).over(w), f"{col}_max": F.max(col).over(w)})
+def partition_stats(df: DataFrame, by: str | Sequence[str], col: str) -> DataFrame:
+    """Count, sum, mean, minimum and maximum of ``col`` in each row's group, repeated on
+    every row as ``<col>_count`` and so on.  Rows whose keys are null form groups too.
+
+    The groups are aggregated and joined back instead of windowed: a hot group costs
+    one row per task in the aggregation, and its rows are never brought together."""
+    keys = _as_list(by)
+    stats = df.groupBy(*keys).agg(
+        F.count(col).alias(f"{col}_count"), F.sum(col).alias(f"{col}_sum"), F.avg(col).alias(f"{col}_avg"),
+        F.min(col).alias(f"{col}_min"), F.max(col).alias(f"{col}_max"))
+    return inner_join(df, stats, keys, null_safe=True).select(*df.columns, *stats.columns[len(keys):])
 
 
 def row_number(df: DataFrame, by, order: OrderSpec, name: str = "row_number") -> DataFrame:
@@ -99,8 +105,11 @@ def running_sum(df: DataFrame, by, order: OrderSpec, col: str,
 
 def remaining_sum(df: DataFrame, by, order: OrderSpec, col: str,
                   name: str = "remaining_total") -> DataFrame:
-    """Sum from this row to the end of the group."""
-    w = spec(by, order).rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    """Sum from this row to the end of the group.  ``order`` lists column names, ascending
+    with nulls first.  The rows are summed from the last one backwards, which takes one
+    addition per row; a frame that ends at the group's end would be summed anew for each."""
+    w = spec(by, [F.col(c).desc_nulls_last() for c in _as_list(order)]).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
     return df.withColumn(name, F.sum(F.col(col).cast("double")).over(w))
 
 
@@ -111,6 +120,37 @@ def range_frame(df: DataFrame, by, order_col: str, agg: Column, lo: int, hi: int
     return df.withColumn(name, agg.over(w))
 
 
+def trailing_totals(df: DataFrame, by: str | Sequence[str], order_col: str, col: str, span: int) -> DataFrame:
+    """Count and sum of ``col`` over the group's rows whose ``order_col``, a whole number that is
+    never null, lies from ``span`` below the row's own value up to it, as ``trailing_count``
+    and ``trailing_sum``.
+
+    Every row enters a running total at its own value and leaves it again just beyond ``span``,
+    so the work grows with the rows and not with the size of the frames.  The order is cut into
+    stretches of ``span``, which spreads a hot group over tasks: a frame reaches into the
+    stretch before its own at most, and what that one holds in all is where the total starts."""
+    keys = _as_list(by)
+    at, value = F.col(order_col), F.col(col).cast("double")
+    stretch = ((at - F.pmod(at, F.lit(span))) / F.lit(span)).cast("long")
+    count = value.isNotNull().cast("long")
+    events = df.select(F.struct(*df.columns).alias("_row"), *keys, F.explode(F.array(
+        F.struct(stretch.alias("stretch"), at.alias("at"), count.alias("n"), value.alias("x"), F.lit(True).alias("own")),
+        F.struct((stretch + 1).alias("stretch"), (at + span + 1).alias("at"), (-count).alias("n"), (-value).alias("x"),
+                 F.lit(False).alias("own")))).alias("_e"))
+    events = events.select(F.when(F.col("_e.own"), F.col("_row")).alias("_row"), *keys, "_e")
+    group = Window.partitionBy(*keys, "_e.stretch")
+    running = group.orderBy("_e.at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    leaving = ~F.col("_e.own")
+
+    def total(field: str) -> Column:
+        x = F.coalesce(F.col(f"_e.{field}"), F.lit(0))
+        return F.sum(x).over(running) - F.coalesce(F.sum(F.when(leaving, x)).over(group), F.lit(0))
+
+    return events.select("_row", F.col("_e.own").alias("_own"), total("n").alias("trailing_count"),
+                         total("x").alias("trailing_sum")).filter("_own").select(
+        "_row.*", "trailing_count", "trailing_sum")
+
+
 def first_with_stats(df: DataFrame, by, order: OrderSpec, col: str) -> DataFrame:
     """First row of each group (by ``order``) with whole-group aggregates of
     ``col``.  Written as one aggregation: the first row is the minimum of a struct

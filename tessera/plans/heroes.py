@@ -7,11 +7,15 @@ table of bounded size.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.scalars import split_blanks, trim_blanks
-from tessera.operators.joins import cogroup
+from tessera.functions.udfs import broadcast_udf, register_udf
+from tessera.operators.joins import cogroup, fits, left_join, lookup, subtract_by_key
+from tessera.session import scratch_path
 from tessera.sources.tables import load
 
 LINKS = "hero_links"
@@ -172,3 +176,104 @@ WITH t AS (SELECT string_split_regex(regexp_replace(line, '^\s+|\s+$', '', 'g'),
 e AS (SELECT TRY_CAST(tok[1] AS BIGINT) AS hero_id, TRY_CAST(unnest(tok[2:]) AS BIGINT) AS neighbour_id FROM t)
 SELECT hero_id, neighbour_id, count(*) AS links FROM e WHERE hero_id IS NOT NULL GROUP BY 1, 2
 """
+
+
+def name_or_number(names: dict[int, str], hero_id: int) -> str:
+    """The name of a hero, or its id as text where the lookup lacks it."""
+    return names.get(hero_id, str(hero_id))
+
+
+def register_hero_names(names: DataFrame, fn: Callable[[dict[int, str], int], str] = name_or_number,
+                        function: str = "hero_names_of") -> None:
+    """Make ``fn`` callable from SQL as ``function(ids)``, which turns an array of hero ids into
+    an array of texts.  ``fn`` gets the shared lookup and one id."""
+    spark = names.sparkSession
+    shared_names = {r.hero_id: r.hero_name for r in names.select("hero_id", "hero_name").collect()}
+    register_udf(spark, function, broadcast_udf(
+        spark, lambda shared, ids: None if ids is None else [fn(shared, i) for i in ids], shared_names, "array<string>"))
+
+
+def named_hero_links(links: DataFrame, names: DataFrame, fn: Callable[[dict[int, str], int], str] = name_or_number,
+                     max_names: int = 1_000_000) -> DataFrame:
+    """The adjacency lines with every hero id replaced by what ``fn`` makes of it: the head's name
+    and the neighbours' names in line order.  Lines without an id give no row.
+
+    Every worker gets one copy of the lookup, and each line is handed over once.  A name table of
+    more than ``max_names`` rows is not shared but split: each part is a lookup of its own for the
+    ids that belong to it."""
+    ids = F.transform(split_blanks("line"), lambda token: token.try_cast("bigint"))
+    lines = links.select("line_id", ids.alias("ids")).filter(F.get("ids", 0).isNotNull())
+    if fits(names, max_names):
+        register_hero_names(names, fn)
+        named = lines.withColumn("names", F.expr("hero_names_of(ids)"))
+    else:
+        places = lines.select("line_id", F.posexplode("ids").alias("place", "hero_id"))
+        known = lookup(places.select("hero_id").distinct(), names, "hero_id", "hero_name")
+        one_by_one = F.udf(lambda hero_id, name: fn({} if name is None else {hero_id: name}, hero_id), "string", useArrow=True)
+        known = known.select("hero_id", one_by_one("hero_id", "hero_name").alias("name"))
+        named = left_join(places, known, "hero_id").groupBy("line_id").agg(
+            F.sort_array(F.collect_list(F.struct("place", "hero_id", "name"))).alias("all"))
+        named = named.select("line_id", F.col("all.hero_id").alias("ids"), F.col("all.name").alias("names"))
+    return named.select("line_id", F.get("ids", 0).alias("hero_id"), F.get("names", 0).alias("hero_name"),
+                        F.slice("names", 2, F.greatest(F.size("names") - 1, F.lit(0))).alias("neighbours"))
+
+
+def named_hero_links_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return named_hero_links(load(spark, data_dir, LINKS), load(spark, data_dir, NAMES))
+
+
+NAMED_HERO_LINKS_SQL = r"""
+WITH t AS (SELECT line_id, unnest(tok) AS id, generate_subscripts(tok, 1) AS place FROM (
+  SELECT line_id, string_split_regex(regexp_replace(line, '^\s+|\s+$', '', 'g'), '\s+') AS tok FROM hero_links
+  WHERE regexp_matches(line, '\S'))),
+n AS (SELECT t.*, coalesce(hero_name, id) AS name FROM t LEFT JOIN hero_names ON hero_id = CAST(id AS BIGINT))
+SELECT line_id, CAST(first(id ORDER BY place) AS BIGINT) AS hero_id, first(name ORDER BY place) AS hero_name,
+  list(name ORDER BY place)[2:] AS neighbours
+FROM n GROUP BY line_id
+"""
+
+
+def hero_separation(links: DataFrame, names: DataFrame, hero_id: int | None = None) -> DataFrame:
+    """How many co-appearance links lie between a hero (by default the most connected one) and
+    every hero that can be reached from it.  Links hold in both directions.
+
+    Breadth first: each step joins the heroes found last with the links and keeps those not found
+    before.  Every step's finds are stored as a partition of one table, so a step reads what the
+    earlier ones wrote and never repeats them.  There are as many steps as the farthest hero is
+    links away."""
+    spark = links.sparkSession
+    pairs = hero_link_pairs(links).filter("neighbour_id is not null and hero_id <> neighbour_id")
+    folder = scratch_path(spark, "hero_separation")
+    both = pairs.select("hero_id", "neighbour_id").union(pairs.select("neighbour_id", "hero_id")).distinct()
+    both.write.parquet(f"{folder}/links")
+    both = spark.read.schema(both.schema).parquet(f"{folder}/links")
+    found = (most_connected_hero(links, names).select("hero_id") if hero_id is None
+             else spark.createDataFrame([(hero_id,)], "hero_id bigint"))
+    steps = 0
+    while True:
+        found.write.parquet(f"{folder}/found/steps={steps}")
+        reached = spark.read.schema("hero_id bigint, steps int").parquet(f"{folder}/found")
+        last = reached.filter(F.col("steps") == steps).select("hero_id")
+        if last.isEmpty():
+            break
+        found = subtract_by_key(both.join(last, "hero_id").select(F.col("neighbour_id").alias("hero_id")).distinct(),
+                                reached, "hero_id")
+        steps += 1
+    return lookup(reached, names, "hero_id", "hero_name").select("hero_id", "hero_name", "steps")
+
+
+def hero_separation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hero_separation(load(spark, data_dir, LINKS), load(spark, data_dir, NAMES))
+
+
+HERO_SEPARATION_SQL = r"""
+WITH RECURSIVE t AS (SELECT string_split_regex(regexp_replace(line, '^\s+|\s+$', '', 'g'), '\s+') AS tok
+                     FROM hero_links WHERE regexp_matches(line, '\S')),
+e AS (SELECT CAST(tok[1] AS BIGINT) AS a, CAST(unnest(tok[2:]) AS BIGINT) AS b FROM t),
+both_ways AS (SELECT DISTINCT a, b FROM (SELECT a, b FROM e UNION ALL SELECT b, a FROM e)),
+start AS (SELECT CAST(tok[1] AS BIGINT) AS hero_id FROM t GROUP BY 1 ORDER BY sum(len(tok) - 1) DESC, 1 LIMIT 1),
+walk AS (SELECT hero_id, 0 AS steps FROM start
+         UNION SELECT b, steps + 1 FROM walk JOIN both_ways ON a = hero_id WHERE steps < 12)
+SELECT w.hero_id, any_value(hero_name) AS hero_name, min(steps) AS steps
+FROM walk w LEFT JOIN hero_names n ON n.hero_id = w.hero_id GROUP BY w.hero_id
+"""

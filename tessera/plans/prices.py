@@ -10,9 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tessera.functions.scalars import parse_iso_date, strict_cast
+from tessera.operators.joins import left_join, subtract_by_key
 from tessera.sources.catalog import create_keyed_table, merge_latest, upsert
+from tessera.sources.files import read_csv_header
+from tessera.sources.stored import read_stored_table
 from tessera.sources.tables import folder_tag, load
 
 QUOTES = "stock_quotes"
@@ -29,8 +33,12 @@ PRICE_TABLE_SCHEMA = ("ticker string, trade_date date, open string, high string,
 PRICE_PARTITIONS = ["trade_year"]
 QUARANTINE_COLUMNS = ["batch_id", "ticker", "trade_date", "open", "high", "low", "close",
                       "volume", "adj_close"]
+# ``copy`` numbers equal rows of one file from 1, so that each is kept.
 QUARANTINE_SCHEMA = ", ".join(f"{c} {'bigint' if c == 'batch_id' else 'string'}"
-                              for c in QUARANTINE_COLUMNS)
+                              for c in QUARANTINE_COLUMNS) + ", copy bigint"
+QUARANTINE_KEY = [*QUARANTINE_COLUMNS, "copy"]
+LOG_SCHEMA = ("batch_id bigint, n_rows bigint, n_rejected bigint, n_new bigint, n_changed bigint, "
+              "n_unchanged bigint")
 
 
 # Decimal text; casts alone would also take "12.5d", "NaN" or hexadecimal numbers.
@@ -41,7 +49,9 @@ def _number(col: str, strict: bool, dtype: str) -> Column:
     if not strict:
         return F.when(F.col(col).rlike(DECIMAL_TEXT), F.col(col)).try_cast(dtype)
     # Empty text is missing, not malformed: it becomes null even in strict mode.
-    return strict_cast(F.nullif(F.col(col), F.lit("")), dtype, col)
+    text = F.nullif(F.col(col), F.lit(""))
+    bad = F.raise_error(F.concat(F.lit(f"{col} is not a number: "), text))
+    return strict_cast(F.when(text.isNull() | text.rlike(DECIMAL_TEXT), text).otherwise(bad), dtype, col)
 
 
 def typed_quotes(quotes: DataFrame, strict: bool = False) -> DataFrame:
@@ -114,9 +124,10 @@ def loadable_rows(quotes: DataFrame) -> DataFrame:
 
 
 def quarantined_rows(quotes: DataFrame) -> DataFrame:
-    """Delivered rows whose date does not parse, with their batch_id."""
-    q = _with_date(quotes)
-    return q.filter(F.col("_date").isNull()).select(*QUARANTINE_COLUMNS)
+    """Delivered rows whose date does not parse, with their batch_id, equal ones numbered."""
+    bad = _with_date(quotes).filter(F.col("_date").isNull())
+    return bad.groupBy(*QUARANTINE_COLUMNS).agg(F.count(F.lit(1)).alias("_n")).select(
+        *QUARANTINE_COLUMNS, F.explode(F.sequence(F.lit(1).cast("long"), "_n")).alias("copy"))
 
 
 def current_prices(quotes: DataFrame) -> DataFrame:
@@ -139,9 +150,10 @@ def load_prices(spark: SparkSession, quotes: DataFrame, table: str = "stock_pric
     merge version-aware: a row only replaces a stored row from the same or an
     earlier file, so loading a file again, or rerunning after a stop, leaves the
     same table.  Rows whose trade_date does not parse go to the quarantine
-    table, keyed by the whole row so replays do not duplicate them."""
+    table, keyed by the whole row and its number among equal ones, so none is lost and
+    replays do not duplicate them."""
     create_keyed_table(spark, table, PRICE_TABLE_SCHEMA, PRICE_KEY, partition_by=PRICE_PARTITIONS)
-    create_keyed_table(spark, quarantine, QUARANTINE_SCHEMA, QUARANTINE_COLUMNS)
+    create_keyed_table(spark, quarantine, QUARANTINE_SCHEMA, QUARANTINE_KEY)
     if files_per_commit:
         ids = [r.batch_id for r in quotes.select("batch_id").distinct().orderBy("batch_id").collect()]
         chunks = [ids[i:i + files_per_commit] for i in range(0, len(ids), files_per_commit)]
@@ -174,6 +186,90 @@ SELECT ticker, d AS trade_date, open, high, low, close, volume, adj_close FROM r
 """
 
 
+def delivery_log(quotes: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """What each delivered file holds, file by file in batch_id order: rows, rejected rows (no real
+    yyyy-MM-dd date), and the keys that are new, changed or unchanged against the last earlier file
+    that delivered them.  ``stored`` is the price table before the load.
+
+    One pass, with no load in between: a file's row for a key is compared with the row of the file
+    before it among all that deliver this key."""
+    values = F.struct(*WITHIN_BATCH_ORDER)
+    rows = loadable_rows(quotes).groupBy(*PRICE_KEY, "batch_id").agg(F.max(values).alias("row"))
+    rows = rows.withColumn("delivered", F.lit(True))
+    if stored is not None:
+        earlier = subtract_by_key(stored, quotes.select("batch_id").distinct(), "batch_id")
+        rows = rows.unionByName(earlier.select(*PRICE_KEY, "batch_id", values.alias("row"), F.lit(False).alias("delivered")))
+    before = F.lag("row").over(Window.partitionBy(*PRICE_KEY).orderBy("batch_id"))
+    known = rows.withColumn("before", before).filter("delivered").groupBy("batch_id").agg(
+        F.count_if(F.col("before").isNull()).alias("n_new"),
+        F.count_if(F.col("before").isNotNull() & ~F.col("before").eqNullSafe(F.col("row"))).alias("n_changed"),
+        F.count_if(F.col("before").eqNullSafe(F.col("row"))).alias("n_unchanged"))
+    files = _with_date(quotes).groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("_date").isNull()).alias("n_rejected"))
+    return left_join(files, known, "batch_id").na.fill(0, ["n_new", "n_changed", "n_unchanged"])
+
+
+def load_price_files(spark: SparkSession, folder: str, table: str = "stock_prices",
+                     quarantine: str = "stock_prices_quarantine", log: str = "stock_prices_log") -> DataFrame:
+    """Load delivered CSV files into the stored price table and return the log of these files.
+
+    The files have headers; ``batch_id`` is a column or the name of their folder
+    (``batch_id=12``).  Values stay exact text.  The log is written before the prices, once per
+    file: a load that stopped is logged and completed by running it again, and a file that is
+    delivered again keeps its first entry and changes neither prices nor quarantine."""
+    text = read_csv_header(spark, folder)
+    quotes = text.select(F.col("batch_id").cast("long").alias("batch_id"),
+                         *(F.coalesce(c, F.lit("")).alias(c) for c in QUARANTINE_COLUMNS[1:]))
+    create_keyed_table(spark, table, PRICE_TABLE_SCHEMA, PRICE_KEY, partition_by=PRICE_PARTITIONS)
+    create_keyed_table(spark, log, LOG_SCHEMA, ["batch_id"])
+    new = subtract_by_key(quotes, spark.table(log), "batch_id")
+    if not new.isEmpty():
+        upsert(spark, log, delivery_log(new, spark.table(table)))
+    load_prices(spark, quotes, table, quarantine)
+    return spark.table(log).join(quotes.select("batch_id").distinct(), "batch_id", "left_semi")
+
+
+PRICE_LOAD_LOG_SQL = r"""
+WITH q AS (
+  SELECT *, CASE WHEN regexp_full_match(trade_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(trade_date AS DATE) END AS d
+  FROM stock_quotes),
+r AS (SELECT batch_id, ticker, d, open, max(struct_pack(high, low, close, volume, adj_close)) AS v
+      FROM q WHERE d IS NOT NULL GROUP BY ALL),
+s AS (SELECT batch_id, v, lag(v) OVER (PARTITION BY ticker, d, open ORDER BY batch_id) AS before FROM r),
+k AS (SELECT batch_id, count(*) FILTER (before IS NULL) AS n_new, count(*) FILTER (before <> v) AS n_changed,
+        count(*) FILTER (before = v) AS n_unchanged FROM s GROUP BY batch_id),
+f AS (SELECT batch_id, count(*) AS n_rows, count(*) FILTER (d IS NULL) AS n_rejected FROM q GROUP BY batch_id)
+SELECT f.*, coalesce(n_new, 0) AS n_new, coalesce(n_changed, 0) AS n_changed, coalesce(n_unchanged, 0) AS n_unchanged
+FROM f LEFT JOIN k ON k.batch_id = f.batch_id
+"""
+
+
+def latest_prices(prices: DataFrame) -> DataFrame:
+    """The last day with a numeric close of every ticker, that close as stored, and a report line.
+    Of several closes on that day the largest number counts, then the greatest text."""
+    close = F.when(F.col("close").rlike(r"\A-?[0-9]+([.][0-9]+)?\z"), F.col("close"))
+    # Doubles order numbers of any length; decimals part those that are equal as doubles.
+    last = prices.filter(close.isNotNull()).groupBy("ticker").agg(F.max(F.struct(
+        "trade_date", close.try_cast("double").alias("number"), close.try_cast("decimal(38,18)").alias("exact"),
+        close.alias("price"))).alias("last"))
+    return last.select("ticker", "last.trade_date", "last.price",
+                       F.format_string("Stock %s has price %s", "ticker", "last.price").alias("report"))
+
+
+def stored_price_report(spark: SparkSession, table: str = "stock_prices", namespace: str = "default",
+                        store: str | None = None) -> DataFrame:
+    """Report the latest price of every stock from the price table that another job stored."""
+    return latest_prices(read_stored_table(spark, table, namespace, store, "ticker string, trade_date date, close string"))
+
+
+STORED_PRICE_REPORT_SQL = LOAD_PRICES_SQL.replace("SELECT ticker, d AS trade_date, open", """, p AS (
+SELECT ticker, d AS trade_date, open""").rstrip() + r"""),
+n AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY trade_date DESC, CAST(close AS DECIMAL(38,10)) DESC, close DESC) AS rn
+      FROM p WHERE regexp_full_match(close, '-?[0-9]+([.][0-9]+)?'))
+SELECT ticker, trade_date, close AS price, 'Stock ' || ticker || ' has price ' || close AS report FROM n WHERE rn = 1
+"""
+
+
 def monthly_price_summary(prices: DataFrame) -> DataFrame:
     """Monthly first open, high, low, last close, volume and trading days per
     ticker, from the loaded price table with values typed.
@@ -184,8 +280,8 @@ def monthly_price_summary(prices: DataFrame) -> DataFrame:
     earliest and latest day and the trading days are simply counted."""
     typed = prices.select(
         "ticker", "trade_date",
-        *[F.col(c).try_cast("double").alias(c) for c in ("open", "high", "low", "close")],
-        F.col("volume").try_cast("bigint").alias("volume"))
+        *[_number(c, False, "double").alias(c) for c in ("open", "high", "low", "close")],
+        _number("volume", False, "bigint").alias("volume"))
     typed = typed.filter(F.col("open").isNotNull() & F.col("high").isNotNull()
                          & F.col("low").isNotNull() & F.col("close").isNotNull()
                          & F.col("volume").isNotNull())

@@ -16,8 +16,10 @@ from tessera.functions.scalars import epoch_micros, exact_mean, strip_non_ascii
 from tessera.operators.aggregates import count_by_value
 from tessera.operators.joins import lookup, one_row_per_key
 from tessera.operators.relational import run_sql, sample
-from tessera.operators.windows import chunked_sequence
+from tessera.operators.windows import chunked_sequence, trailing_totals
+from tessera.session import scratch_path
 from tessera.sources.catalog import create_keyed_table, upsert_batches, upsert_in_sequence
+from tessera.sources.clustered import read_clustered, write_clustered
 from tessera.sources.tables import folder_tag, load
 
 RATINGS = "ratings_log"
@@ -203,31 +205,13 @@ def trailing_movie_rating(ratings: DataFrame, days: int = 30) -> DataFrame:
     """For every non-null rating, count and mean of the same movie's ratings whose
     rated_at lies in [rated_at - days, rated_at] (both ends included).
 
-    Skew-proof range frame: time is cut into buckets of ``days``.  Each row is
-    placed in its own bucket and, as context only, in the next one; a row's frame
-    then lies wholly inside its own bucket's window partition.  The window is
-    partitioned by (movie_id, bucket), so a hot movie spreads over all its time
-    buckets instead of landing in one task; the cost is one extra copy of each
-    row in the shuffle."""
-    span = int(days) * 86_400 * 1_000_000
+    Ratings enter and leave a running total (``trailing_totals``), so a busy month of a hot
+    movie costs no more per rating than a quiet one, and the movie spreads over its months."""
     r = (ratings.filter(F.col("rating").isNotNull())
-         .select("user_id", "movie_id", "rated_at", "rating",
-                 epoch_micros("rated_at").alias("_t")))
-    # Floor division without rounding: the numerator is an exact multiple of span.
-    whole = F.col("_t") - F.pmod(F.col("_t"), F.lit(span))
-    r = r.withColumn("_b", (whole / F.lit(span)).cast("long"))
-    placed = r.withColumn("_p", F.explode(F.array(
-        F.struct(F.col("_b").alias("bucket"), F.lit(True).alias("own")),
-        F.struct((F.col("_b") + 1).alias("bucket"), F.lit(False).alias("own")))))
-    w = (Window.partitionBy("movie_id", F.col("_p.bucket")).orderBy("_t")
-         .rangeBetween(-span, 0))
-    framed = placed.select(
-        "user_id", "movie_id", "rated_at", "rating", F.col("_p.own").alias("_own"),
-        F.count("rating").over(w).alias("trailing_count"),
-        F.sum("rating").over(w).alias("_sum"))
-    return framed.filter("_own").select(
-        "user_id", "movie_id", "rated_at", "rating", "trailing_count",
-        (F.col("_sum") / F.col("trailing_count")).alias("trailing_avg"))
+         .select("user_id", "movie_id", "rated_at", "rating", epoch_micros("rated_at").alias("_t")))
+    framed = trailing_totals(r, "movie_id", "_t", "rating", int(days) * 86_400 * 1_000_000)
+    return framed.select("user_id", "movie_id", "rated_at", "rating", "trailing_count",
+                         (F.col("trailing_sum") / F.col("trailing_count")).alias("trailing_avg"))
 
 
 def trailing_month_movie_rating_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -615,3 +599,44 @@ m AS (SELECT movie_id, count(rating) AS n, sum(rating) AS s FROM ratings_log GRO
 SELECT y.release_year, count(*) AS n_movies, sum(m.n) AS num_ratings, sum(m.s) / sum(m.n) AS avg_rating
 FROM m LEFT JOIN y ON m.movie_id = y.movie_id GROUP BY y.release_year
 """
+
+
+def rating_history(ratings: DataFrame, path: str, user_id: int | None = None) -> DataFrame:
+    """Store the whole rating log at ``path`` in user order, then look one user up in it (by default
+    the one with most rows).  Further lookups need only ``read_clustered`` and the path."""
+    spark = ratings.sparkSession
+    write_clustered(ratings.select(*RATING_COLUMNS), path, "user_id", ["rated_at", "movie_id"])
+    if user_id is None:
+        stored = spark.read.parquet(f"{path}/rows")
+        top = stored.groupBy("user_id").count().orderBy(F.col("count").desc(), "user_id").first()
+        user_id = top and top.user_id
+    return read_clustered(spark, path, "user_id", user_id)
+
+
+def rating_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rating_history(load(spark, data_dir, RATINGS), scratch_path(spark, "rating_history"))
+
+
+RATING_HISTORY_LOOKUP_SQL = """
+SELECT user_id, movie_id, rating, rated_at, source FROM ratings_log WHERE user_id = (
+  SELECT user_id FROM ratings_log GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 1)
+"""
+
+
+def source_share_trend(ratings: DataFrame) -> DataFrame:
+    """Rating rows per year and source channel, and the channel's share of the year's rows.  Rows
+    without a source are a channel of their own."""
+    counts = ratings.groupBy(F.year("rated_at").alias("year"), "source").agg(F.count(F.lit(1)).alias("n_ratings"))
+    # One row per year and channel is left here.
+    return counts.withColumn("share", F.col("n_ratings") / F.sum("n_ratings").over(Window.partitionBy("year")))
+
+
+def source_share_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return source_share_trend(load(spark, data_dir, RATINGS))
+
+
+SOURCE_SHARE_TREND_SQL = """
+SELECT CAST(year(rated_at) AS INTEGER) AS year, source, count(*) AS n_ratings,
+  count(*) / sum(count(*)) OVER (PARTITION BY year(rated_at)) AS share
+FROM ratings_log GROUP BY year(rated_at), source
+"""

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tessera.functions.scalars import format_values, round_half_up, tenths_c_to_f
+from tessera.functions.scalars import format_values, round_half_up, tenths_c_to_f, trim_blanks
 from tessera.functions.udfs import reduce_by_key
-from tessera.operators.windows import chunked_sequence
+from tessera.operators.windows import chunked_sequence, partition_stats, remaining_sum, running_sum
 from tessera.sources.tables import load
 
 READINGS = "station_readings"
@@ -158,15 +158,13 @@ FROM d
 
 def cumulative_precipitation(readings: DataFrame) -> DataFrame:
     """Running and remaining precipitation totals within each station's calendar
-    year.  Partitioning by (station, year) spreads a hot station over its years."""
+    year.  Partitioning by (station, year) spreads a hot station over its years; the
+    remaining total is summed from the year's end backwards, one addition per reading."""
     d = daily_readings(readings, "PRCP").withColumn(
         "year", F.floor(F.col("obs_day") / 10000).cast("int"))
-    w = Window.partitionBy("station_id", "year").orderBy("obs_day", "value")
-    v = F.col("value").cast("double")
-    return d.select(
-        "station_id", "year", "obs_day", "value",
-        F.sum(v).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("running_total"),
-        F.sum(v).over(w.rowsBetween(Window.currentRow, Window.unboundedFollowing)).alias("remaining_total"))
+    by, order = ["station_id", "year"], ["obs_day", "value"]
+    return remaining_sum(running_sum(d, by, order, "value"), by, order, "value").select(
+        "station_id", "year", "obs_day", "value", "running_total", "remaining_total")
 
 
 def cumulative_precipitation_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,3 +301,63 @@ SELECT station_id, year, n_days,
   n_days / CASE WHEN (year % 4 = 0 AND year % 100 <> 0) OR year % 400 = 0 THEN 366 ELSE 365 END AS coverage
 FROM y
 """
+
+
+def temperature_anomalies(readings: DataFrame, code: str = "TMAX") -> DataFrame:
+    """Every daily reading of an element beside what is normal for its station in that
+    calendar month of any year, and its distance from the mean."""
+    month = F.floor(F.col("obs_day") / 100).cast("int") % 100
+    stats = partition_stats(daily_readings(readings, code).withColumn("month", month), ["station_id", "month"], "value")
+    return stats.select(
+        "station_id", "obs_day", "value", F.col("value_count").alias("n_readings"),
+        F.col("value_avg").alias("normal_avg"), F.col("value_min").alias("normal_min"),
+        F.col("value_max").alias("normal_max"),
+        (F.col("value").cast("double") - F.col("value_avg")).alias("anomaly"))
+
+
+def temperature_anomalies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return temperature_anomalies(load(spark, data_dir, READINGS))
+
+
+TEMPERATURE_ANOMALIES_SQL = """
+-- value + 0 turns -0.0 into 0.0: they are one value, as Spark's DISTINCT treats them.
+WITH d AS (SELECT DISTINCT station_id, obs_day, value + CAST(0 AS FLOAT) AS value FROM station_readings
+           WHERE element = 'TMAX' AND value IS NOT NULL)
+SELECT station_id, obs_day, value, count(*) OVER w AS n_readings, avg(CAST(value AS DOUBLE)) OVER w AS normal_avg,
+  min(value) OVER w AS normal_min, max(value) OVER w AS normal_max,
+  CAST(value AS DOUBLE) - avg(CAST(value AS DOUBLE)) OVER w AS anomaly
+FROM d WINDOW w AS (PARTITION BY station_id, obs_day // 100 % 100)
+"""
+
+
+def daily_weather_table(readings: DataFrame) -> DataFrame:
+    """One row per station and day with the day's elements side by side: highest TMAX and
+    lowest TMIN in Fahrenheit, and the largest PRCP, SNOW and SNWD as delivered.
+
+    Codes are repaired first (blanks around them and case do not matter).  One aggregation
+    reads each value into the column of its element, so nothing is joined."""
+    r = readings.select("station_id", "obs_day", "value", F.upper(trim_blanks("element")).alias("code"))
+    r = r.filter(F.col("code").isin(ELEMENTS) & F.col("value").isNotNull())
+    of = lambda code: F.when(F.col("code") == code, F.col("value"))
+    days = r.groupBy("station_id", "obs_day").agg(
+        F.max(of("TMAX")).alias("tmax"), F.min(of("TMIN")).alias("tmin"),
+        *(F.max(of(code)).alias(code.lower()) for code in ("PRCP", "SNOW", "SNWD")))
+    return days.select("station_id", "obs_day", round_half_up(tenths_c_to_f("tmax"), 2).alias("tmax_f"),
+                       round_half_up(tenths_c_to_f("tmin"), 2).alias("tmin_f"), "prcp", "snow", "snwd")
+
+
+def daily_weather_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily_weather_table(load(spark, data_dir, READINGS))
+
+
+DAILY_WEATHER_TABLE_SQL = r"""
+WITH r AS (SELECT station_id, obs_day, value, upper(regexp_replace(element, '^\s+|\s+$', '', 'g')) AS code
+           FROM station_readings WHERE value IS NOT NULL),
+d AS (SELECT station_id, obs_day, max(value) FILTER (code = 'TMAX') AS hi, min(value) FILTER (code = 'TMIN') AS lo,
+        max(value) FILTER (code = 'PRCP') AS prcp, max(value) FILTER (code = 'SNOW') AS snow,
+        max(value) FILTER (code = 'SNWD') AS snwd
+      FROM r WHERE code IN ('TMAX', 'TMIN', 'PRCP', 'SNOW', 'SNWD') GROUP BY ALL)
+SELECT station_id, obs_day, round(CAST(hi AS DOUBLE) * 0.1::DOUBLE * 1.8::DOUBLE + 32.0::DOUBLE, 2) AS tmax_f,
+  round(CAST(lo AS DOUBLE) * 0.1::DOUBLE * 1.8::DOUBLE + 32.0::DOUBLE, 2) AS tmin_f, prcp, snow, snwd
+FROM d
+"""

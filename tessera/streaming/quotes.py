@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans.prices import (PRICE_COLUMNS, PRICE_KEY, PRICE_PARTITIONS, PRICE_TABLE_SCHEMA,
-                                  QUARANTINE_COLUMNS, QUARANTINE_SCHEMA, WITHIN_BATCH_ORDER,
+                                  QUARANTINE_KEY, QUARANTINE_SCHEMA, WITHIN_BATCH_ORDER,
                                   loadable_rows, quarantined_rows)
 from tessera.sources.catalog import create_keyed_table, upsert
 
@@ -28,7 +28,7 @@ def quote_stream_upsert(spark: SparkSession, source: str, checkpoint: str,
     after a failure changes nothing.  With ``available_now`` the query processes
     every file present and stops; returns the ``StreamingQuery``."""
     create_keyed_table(spark, table, PRICE_TABLE_SCHEMA, PRICE_KEY, partition_by=PRICE_PARTITIONS)
-    create_keyed_table(spark, quarantine, QUARANTINE_SCHEMA, QUARANTINE_COLUMNS)
+    create_keyed_table(spark, quarantine, QUARANTINE_SCHEMA, QUARANTINE_KEY)
     stream = (spark.readStream.schema(QUOTE_SCHEMA)
               .option("maxFilesPerTrigger", str(files_per_batch)).parquet(source))
 
