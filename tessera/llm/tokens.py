@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from tessera.llm import spans
 from tessera.sources.tables import load
 
-_CACHED = 1 << 20
-_SLICE_BYTES = 8 << 20
+_CACHED = 1 << 18
+_SLICE_BYTES = 4 << 20
 # Vocabularies write bytes as characters below this one; added tokens follow as one symbol each.
 _FIRST_ADDED = 0x200
 
@@ -205,6 +205,16 @@ class Vocabulary:
         return ids, ends[split.offsets.to_numpy() - split.offsets[0].as_py()]
 
 
+def token_texts(path: str) -> pa.Array:
+    """The text of every token of a vocabulary file, by id."""
+    with open(path, encoding="utf-8") as file:
+        stored = json.load(file)
+    ids = stored["model"]["vocab"] | {t["content"]: t["id"] for t in stored["added_tokens"]}
+    texts = np.full(max(ids.values()) + 1, "", object)
+    texts[list(ids.values())] = list(ids)
+    return pa.array(texts, pa.string())
+
+
 def encoded(documents: DataFrame, vocabulary_file: str) -> DataFrame:
     """The token ids of every text: doc_id, n_tokens and ids, little-endian unsigned 32-bit
     numbers one after the other.  They are those of the tokenizers library without special
@@ -239,10 +249,7 @@ def decoded(encodings: DataFrame, vocabulary_file: str) -> DataFrame:
     an empty text."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = Vocabulary(vocabulary_file).ids
-        tokens = np.full(max(ids.values()) + 1, "", object)
-        tokens[list(ids.values())] = list(ids)
-        tokens = pa.array(tokens, pa.string())
+        tokens = token_texts(vocabulary_file)
         for batch in batches:
             for part in spans.slices(batch.column("ids")):
                 own = batch.slice(part.first, part.last - part.first)
