@@ -179,9 +179,11 @@ def benchmark_overlap(documents: DataFrame, items: DataFrame, window_words: int
     make up ``min_share`` of the document or more.
 
     A null or empty text has no words and is clean.  Repeated items count once; an item
-    without an id counts under the empty id.  Rows of documents that share a doc_id share
-    their hits.  An empty table on either side gives clean documents or no rows.
+    without an id counts under the empty id.  Rows that share a doc_id, or have none, are
+    told apart by their texts.  An empty table on either side gives clean documents or no rows.
     """
+    documents = documents.select(F.struct("doc_id", F.xxhash64(F.col("text").cast("string")).alias("text_hash")).alias("doc_id"),
+                                 "text")
     windows = written(benchmark_windows(items, window_words), "benchmark-windows")
     sizes = [r.grams for r in windows.select("grams").distinct().collect()] or [SHINGLE_WORDS]
     shingles = windows.select("item", "number", "n_words", "words",
@@ -206,7 +208,7 @@ def benchmark_overlap(documents: DataFrame, items: DataFrame, window_words: int
     none = F.array().cast("array<string>")
     return (found.select("doc_id", "n_words")
             .join(hits, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left")
-            .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+            .select("doc_id.doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce("item_ids", none).alias("item_ids"))
             .select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"), "item_ids",
                     ((F.col("n_hit") > 0) & (F.col("n_hit") / F.greatest("n_words", F.lit(1)) >= min_share))
