@@ -74,6 +74,11 @@ class LanguageModel:
     scripts: np.ndarray
 
 
+def in_share(hashes: Column, share: float) -> Column:
+    """True for about ``share`` of all 64-bit hashes, however small the share."""
+    return hashes <= F.lit(min(2**63 - 1, int(share * 2**64) - 2**63))
+
+
 def learn_languages(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> LanguageModel:
     """Learn from the text and lang of labelled documents.
 
@@ -84,7 +89,7 @@ def learn_languages(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> Langu
     rows = labelled.where("text is not null and lang is not null").select(
         F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
     share = min(1.0, max_rows / max(1, rows.count()))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = rows.where(in_share(F.xxhash64("text"), share))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, np.ndarray] = {}
