@@ -49,6 +49,7 @@ class PieceTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_file(path)
         self.encode = tokenizer.encode_batch_fast
+        self.added = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
         vocabulary = tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -88,6 +89,12 @@ class PieceTokenizer:
 
     def __call__(self, texts: spans.Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a slice and the range of each text's ids."""
+        raw = texts.data.tobytes()
+        if any(token in raw for token in self.added):
+            # Added tokens are found before a text is split, so these texts are encoded whole.
+            whole = [raw[a:b].decode("utf-8") for a, b in zip(texts.bounds[:-1].tolist(), texts.bounds[1:].tolist())]
+            found = [x.ids for x in self.encode(whole, add_special_tokens=False)]
+            return np.fromiter(chain.from_iterable(found), np.uint32), np.cumsum([0, *map(len, found)])
         data = spans.LOWER[texts.data]
         letter, apart = _LETTER[data], _APART[data]
         cut = np.flatnonzero((letter[1:] & apart[:-1]) | (apart[1:] & letter[:-1])) + 1
