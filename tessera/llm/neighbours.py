@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.store import written
 from tessera.sources.tables import load
 
 TABLES = 3
@@ -133,6 +134,20 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: int = P
     alike = Window.partitionBy("vector").orderBy("id")
     vectors = vectors.withColumn("copy", F.row_number().over(alike)).where(F.col("copy") <= k + 1).drop("copy")
     index, asked = _hashed(vectors, longest, kind, 0), _hashed(queries, longest, kind, probes)
+    found = written(_searched(index, asked, k, kind), "neighbours-found")
+    # Where the probed buckets hold too few vectors, all of the same length are searched.
+    enough = found.groupBy("query_id").agg(F.count_distinct("vec_id").alias("n")).where(F.col("n") >= k)
+    few = queries.join(enough.select(F.col("query_id").alias("id")), "id", "left_anti")
+    if not few.isEmpty():
+        whole = lambda table: table.select(F.size("vector").cast("long").alias("bucket"), "id", "vector")
+        found = found.union(_searched(whole(vectors), whole(few), k, kind))
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return (found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", "score"))
+
+
+def _searched(index: DataFrame, asked: DataFrame, k: int, kind: str) -> DataFrame:
+    """The best ``k`` vectors of every block of each bucket that a query asks for."""
     blocks = (index.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).alias("v_blocks"))
               .join(asked.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK_QUERIES).alias("q_blocks")), "bucket"))
     own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).alias(n[0])
@@ -148,11 +163,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: int = P
                              "vec_id": pa.array([], found.schema.field("id").type), "score": pa.array([], pa.float64())})
         return _best(asked, found, k)
 
-    found = (asked.groupBy("bucket", "v", "q").cogroup(index.groupBy("bucket", "v", "q"))
+    return (asked.groupBy("bucket", "v", "q").cogroup(index.groupBy("bucket", "v", "q"))
              .applyInArrow(search, f"query_id {kind}, vec_id {kind}, score double"))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
 
 
 def nearest_job(spark: SparkSession, data_dir: str) -> DataFrame:
