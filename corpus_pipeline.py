@@ -27,8 +27,12 @@ def with_row_key(docs: DataFrame) -> DataFrame:
 
 def label_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set lang to the language identified from the text, by a model learnt from the labels
-    that the documents came with.  Texts in no language at all are left out."""
-    found = identify_languages(docs, learn_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
+    that the documents came with.  Texts in no language at all are left out.  Where no
+    document has a label there is nothing to learn, and all stay as they are."""
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs
+    found = identify_languages(docs, model).where(F.col("lang_pred") != UNKNOWN)
     return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
