@@ -105,12 +105,13 @@ def running_sum(df: DataFrame, by, order: OrderSpec, col: str,
 
 def remaining_sum(df: DataFrame, by, order: OrderSpec, col: str,
                   name: str = "remaining_total") -> DataFrame:
-    """Sum from this row to the end of the group.  ``order`` lists column names, ascending
-    with nulls first.  The rows are summed from the last one backwards, which takes one
-    addition per row; a frame that ends at the group's end would be summed anew for each."""
-    w = spec(by, [F.col(c).desc_nulls_last() for c in _as_list(order)]).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn(name, F.sum(F.col(col).cast("double")).over(w))
+    """Sum from this row to the end of the group: the group's total without what came before the
+    row.  A frame that ends at the group's end would be summed anew for every row."""
+    whole, upto = spec(by), spec(by, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    value = F.coalesce(F.col(col).cast("double"), F.lit(0.0))
+    some = F.col(col).isNotNull().cast("int")
+    left = F.sum(some).over(whole) - F.sum(some).over(upto) + some
+    return df.withColumn(name, F.when(left > 0, F.sum(value).over(whole) - F.sum(value).over(upto) + value))
 
 
 def range_frame(df: DataFrame, by, order_col: str, agg: Column, lo: int, hi: int,
@@ -127,18 +128,18 @@ def trailing_totals(df: DataFrame, by: str | Sequence[str], order_col: str, col:
 
     Every row enters a running total at its own value and leaves it again just beyond ``span``,
     so the work grows with the rows and not with the size of the frames.  The order is cut into
-    stretches of ``span``, which spreads a hot group over tasks: a frame reaches into the
-    stretch before its own at most, and what that one holds in all is where the total starts."""
+    buckets of ``span``, which spreads a hot group over tasks: a frame reaches into the
+    bucket before its own at most, and what that one holds in all is where the total starts."""
     keys = _as_list(by)
     at, value = F.col(order_col), F.col(col).cast("double")
-    stretch = ((at - F.pmod(at, F.lit(span))) / F.lit(span)).cast("long")
+    bucket = ((at - F.pmod(at, F.lit(span))) / F.lit(span)).cast("long")
     count = value.isNotNull().cast("long")
     events = df.select(F.struct(*df.columns).alias("_row"), *keys, F.explode(F.array(
-        F.struct(stretch.alias("stretch"), at.alias("at"), count.alias("n"), value.alias("x"), F.lit(True).alias("own")),
-        F.struct((stretch + 1).alias("stretch"), (at + span + 1).alias("at"), (-count).alias("n"), (-value).alias("x"),
+        F.struct(bucket.alias("bucket"), at.alias("at"), count.alias("n"), value.alias("x"), F.lit(True).alias("own")),
+        F.struct((bucket + 1).alias("bucket"), (at + span + 1).alias("at"), (-count).alias("n"), (-value).alias("x"),
                  F.lit(False).alias("own")))).alias("_e"))
     events = events.select(F.when(F.col("_e.own"), F.col("_row")).alias("_row"), *keys, "_e")
-    group = Window.partitionBy(*keys, "_e.stretch")
+    group = Window.partitionBy(*keys, "_e.bucket")
     running = group.orderBy("_e.at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     leaving = ~F.col("_e.own")
 

@@ -159,7 +159,7 @@ FROM d
 def cumulative_precipitation(readings: DataFrame) -> DataFrame:
     """Running and remaining precipitation totals within each station's calendar
     year.  Partitioning by (station, year) spreads a hot station over its years; the
-    remaining total is summed from the year's end backwards, one addition per reading."""
+    remaining total is the year's total without what came before."""
     d = daily_readings(readings, "PRCP").withColumn(
         "year", F.floor(F.col("obs_day") / 10000).cast("int"))
     by, order = ["station_id", "year"], ["obs_day", "value"]
