@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from tessera.llm import spans
 from tessera.sources.tables import load
 
-_CACHED = 1 << 18
-_SLICE_BYTES = 4 << 20
+_CACHED = 1 << 17
+_SLICE_BYTES = 2 << 20
 # Vocabularies write bytes as characters below this one; added tokens follow as one symbol each.
 _FIRST_ADDED = 0x200
 
