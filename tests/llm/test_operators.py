@@ -131,6 +131,27 @@ def test_near_duplicates_of_one_original(spark):
     assert {(r.class_id, r.class_size) for r in found.collect()} == {(0, 1001)}
 
 
+def test_near_duplicates_of_single_versions_in_a_large_group(spark):
+    # Made-up texts: every tenth version has a copy that is similar to it, but not to the original.
+    chance = random.Random(9)
+    original = [f"w{chance.randrange(10**6)}" for _ in range(250)]
+    change = lambda words, name, places: [f"{name}x{i}" if i in places else w for i, w in enumerate(words)]
+    rows, copies = [(0, " ".join(original))], []
+    for k in range(1, 1001):
+        version = change(original, f"v{k}", {20, 70 + k % 40, 130})
+        rows.append((k, " ".join(version)))
+        if k % 10 == 0:
+            copies.append(10000 + k)
+            rows.append((10000 + k, " ".join(change(version, f"c{k}", {45, 160, 190, 220}))))
+    shingles = {k: {tuple(t[i:i + 5]) for i in range(246)} for k, t in ((k, t.split()) for k, t in rows)}
+    alike = lambda a, b: len(shingles[a] & shingles[b]) / len(shingles[a] | shingles[b])
+    assert all(alike(k, 0) < 0.8 <= alike(k, k - 10000) for k in copies)
+    found = neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    classes = {r.doc_id: r.class_id for r in found.collect()}
+    assert all(classes[k] == 0 for k in range(1001))
+    assert sum(classes[k] == 0 for k in copies) >= 0.9 * len(copies)
+
+
 def test_pipeline_tells_rows_apart_that_share_an_id(spark, monkeypatch):
     texts = [t for t in _texts()[:25] if len(t.split()) > 20][:6]
     rows = [(1, texts[0]), (1, texts[1]), (None, texts[2]), (None, texts[3]), (5, texts[3]), (5, texts[3]), (6, texts[4])]
