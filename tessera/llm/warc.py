@@ -13,7 +13,8 @@ import gzip
 import hashlib
 import io
 from collections.abc import Iterator
-from urllib.parse import quote
+from urllib.parse import quote, unquote
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,8 @@ RECORDS_PER_FILE = 2048
 _CHUNK = 1 << 13
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
-_URN = "urn:page:"
+# Extension fields: a page's own id and, for revisits, the id of the page with the payload.
+_PAGE, _REFERS_TO = "Page-ID", "Refers-To-Page-ID"
 
 
 def payload_digest(payload: bytes) -> str:
@@ -65,17 +67,19 @@ def _record(fields: list[tuple[str, str]], block: bytes) -> bytes:
     return b"WARC/1.1\r\n%sContent-Length: %d\r\n\r\n%s\r\n\r" % (head.encode(), len(block), block)
 
 
-def _page_records(page_id: str, url: str | None, payload: bytes, refers_to: str | None, date: str,
+def _page_records(page_id: str | None, url: str | None, payload: bytes, refers_to: str | None, date: str,
                   segment_bytes: int) -> Iterator[bytes]:
-    own = f"<{_URN}{page_id}>"
+    own = f"<urn:uuid:{uuid4()}>"
     common = [("WARC-Date", date)]
+    if page_id is not None:
+        common.append((_PAGE, quote(page_id)))
     if url is not None:
         common.append(("WARC-Target-URI", quote(url, safe="%/:?#[]@!$&'()*+,;=~")))
     response = [*common, ("WARC-Payload-Digest", f"sha1:{payload_digest(payload)}"),
                 ("Content-Type", "application/http; msgtype=response")]
     if refers_to is not None:
         yield _record([("WARC-Type", "revisit"), ("WARC-Record-ID", own), *response, ("WARC-Profile", _PROFILE),
-                       ("WARC-Refers-To", f"<{_URN}{refers_to}>")], _HTTP + b"\r\n")
+                       (_REFERS_TO, quote(refers_to))], _HTTP + b"\r\n")
         return
     block = _HTTP + b"Transfer-Encoding: chunked\r\n\r\n" + chunked(payload)
     if len(block) <= segment_bytes:
@@ -87,7 +91,7 @@ def _page_records(page_id: str, url: str | None, payload: bytes, refers_to: str
         if number == 1:
             fields = [("WARC-Type", "response"), ("WARC-Record-ID", own), *response]
         else:
-            fields = [("WARC-Type", "continuation"), ("WARC-Record-ID", f"<{_URN}{page_id}:segment:{number}>"),
+            fields = [("WARC-Type", "continuation"), ("WARC-Record-ID", f"<urn:uuid:{uuid4()}>"),
                       *common, ("WARC-Segment-Origin-ID", own)]
         fields.append(("WARC-Segment-Number", str(number)))
         if number == len(starts):
@@ -101,7 +105,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
 
     Of pages with equal payloads of ``revisit_min_bytes`` or more, the one with the largest
     page_id is stored and the others refer to it.  A null html is an empty payload, a null
-    url leaves the target out.  Rows that repeat the largest page_id are all stored.
+    url leaves the target out.  Rows that repeat the largest page_id are all stored.  Every
+    record has an id of its own, so rows may share a page_id.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id"), F.col("url").cast("string").alias("url"), payload.alias("payload"))
@@ -109,7 +114,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     stored = (rows.where(F.length("payload") >= revisit_min_bytes).groupBy("digest")
               .agg(F.max("page_id").alias("stored_id"), F.count(F.lit(1)).alias("n")).where("n > 1"))
     rows = rows.join(stored.select("digest", "stored_id"), "digest", "left").select(
-        F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("page_id"), "url", "payload",
+        F.col("page_id").cast("string").alias("page_id"), "url", "payload",
         F.when(~F.col("page_id").eqNullSafe(F.col("stored_id")), F.col("stored_id").cast("string")).alias("refers_to"))
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,12 +143,14 @@ def _records_of(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 _BLOCKS = ("record_id string, target_uri string, record_type string, refers_to string, digest string, "
+           "page_id string, refers_to_page string, "
            "number int, total bigint, block binary")
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Responses and revisits of all archives in a folder: record_id, target_uri,
-    record_type, refers_to, digest (as the record states it) and payload.
+    record_type, refers_to, digest (as the record states it), page_id and refers_to_page
+    (null in archives that ``write_archives`` did not write) and payload.
 
     Segments are grouped by the record they continue, whatever file they are in.  The
     payload is null for revisits, and for records with missing segments, a wrong total
@@ -152,8 +159,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("record_id", pa.string()), ("target_uri", pa.string()), ("record_type", pa.string()),
-                            ("refers_to", pa.string()), ("digest", pa.string()), ("number", pa.int32()),
-                            ("total", pa.int64()), ("block", pa.binary())])
+                            ("refers_to", pa.string()), ("digest", pa.string()), ("page_id", pa.string()),
+                            ("refers_to_page", pa.string()), ("number", pa.int32()), ("total", pa.int64()),
+                            ("block", pa.binary())])
         for batch in batches:
             for content in batch.column("content"):
                 out, size = [], 0
@@ -162,9 +170,10 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                     if kind not in ("response", "revisit", "continuation"):
                         continue
                     get = lambda name, f=fields: f[name].strip("<>") if name in f else None
+                    page = lambda name, f=fields: unquote(f[name.lower()]) if name.lower() in f else None
                     total = get("warc-segment-total-length")
                     out.append((get("warc-segment-origin-id") or get("warc-record-id"), get("warc-target-uri"), kind,
-                                get("warc-refers-to"), get("warc-payload-digest"),
+                                get("warc-refers-to"), get("warc-payload-digest"), page(_PAGE), page(_REFERS_TO),
                                 int(get("warc-segment-number") or 0), int(total) if total else None, block))
                     size += len(block)
                     if size > 4 << 20:
@@ -191,7 +200,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(payloads, pa.binary())],
                                              [*kept, "payload"])
 
-    kept = ["record_id", "target_uri", "record_type", "refers_to", "digest"]
+    kept = ["record_id", "target_uri", "record_type", "refers_to", "digest", "page_id", "refers_to_page"]
     blocks = (spark.read.format("binaryFile").load(folder).select("content").mapInArrow(parse, _BLOCKS))
     part = F.struct("number", "block")
     single = blocks.where("number = 0").select(*kept, "total", F.array(part).alias("parts"))
@@ -201,7 +210,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                    F.array_sort(F.collect_list(part)).alias("parts")))
     return single.union(joined.select(*single.columns)).mapInArrow(
         decode, "record_id string, target_uri string, record_type string, refers_to string, digest string, "
-                "payload binary")
+                "page_id string, refers_to_page string, payload binary")
 
 
 def archived_pages(pages: DataFrame, folder: str, revisit_min_bytes: int = 0) -> DataFrame:
@@ -209,29 +218,28 @@ def archived_pages(pages: DataFrame, folder: str, revisit_min_bytes: int = 0) ->
     payload_bytes, payload_digest, record_type and refers_to.  For a revisit the first two
     are those of the response it refers to."""
     write_archives(pages, folder, revisit_min_bytes=revisit_min_bytes)
+    own = ["page_id", "refers_to_page", "record_type", "digest", "payload_bytes"]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [payload_digest(p.as_py()) if p.is_valid else None for p in batch.column("payload")]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("record_id", "record_type", "refers_to", "payload_bytes")),
-                 pa.array(found, pa.string())],
-                ["record_id", "record_type", "refers_to", "payload_bytes", "payload_digest"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in own), pa.array(found, pa.string())],
+                                             [*own, "payload_digest"])
 
     found = read_archives(pages.sparkSession, folder).withColumn("payload_bytes", F.length("payload").cast("long"))
     found = written(found.mapInArrow(
-        measure, "record_id string, record_type string, refers_to string, payload_bytes bigint, "
+        measure, "page_id string, refers_to_page string, record_type string, digest string, payload_bytes bigint, "
                  "payload_digest string"), "archived-pages")
+    # Pages may share an id, so the digest that both records state decides as well.
     stored = (found.where("record_type = 'response'")
-              .select(F.col("record_id").alias("refers_to"), "payload_bytes", "payload_digest")
-              .dropDuplicates(["refers_to"]))
-    revisits = (found.where("record_type = 'revisit'").select("record_id", "record_type", "refers_to")
-                .join(stored, "refers_to", "left"))
+              .select(F.col("page_id").alias("refers_to_page"), "digest", "payload_bytes", "payload_digest")
+              .dropDuplicates(["refers_to_page", "digest"]))
+    revisits = (found.where("record_type = 'revisit'").select("page_id", "record_type", "refers_to_page", "digest")
+                .join(stored, ["refers_to_page", "digest"], "left"))
     kind = pages.schema["page_id"].dataType
-    page = lambda c: F.nullif(F.substring(F.col(c), len(_URN) + 1, 1 << 20), F.lit("")).cast(kind).alias(c)
     return (found.where("record_type = 'response'").unionByName(revisits)
-            .select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
-                    page("refers_to")))
+            .select(F.col("page_id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                    F.col("refers_to_page").cast(kind).alias("refers_to")))
 
 
 def archived_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:

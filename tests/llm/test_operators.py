@@ -175,11 +175,23 @@ def test_archives_round_trip(spark, tmp_path):
     want = {(p, len(b), base64.b32encode(hashlib.sha1(b).digest()).decode(),
              "revisit" if p in (2, 5) else "response", {2: 3, 5: 6}.get(p)) for p, b in raw.items()}
     assert got == want
-    read = {r.record_id: r.payload for r in warc.read_archives(spark, str(tmp_path / "new")).collect()}
-    assert bytes(read["urn:page:1"]) == raw[1] and bytes(read["urn:page:4"]) == raw[4]
+    read = {r.page_id: r.payload for r in warc.read_archives(spark, str(tmp_path / "new")).collect()}
+    assert bytes(read["1"]) == raw[1] and bytes(read["4"]) == raw[4]
     assert warc.unchunked(b"5\r\nab") is None
 
 
+def test_archives_of_large_pages_that_share_an_id(spark, tmp_path):
+    # Made-up payloads of several segments each: equal rows, two pages of one id, null ids.
+    pages = [(1, "a" * 70_000), (1, "a" * 70_000), (2, "b" * 80_000), (2, "c" * 90_000), (None, "d" * 50_000),
+             (None, "e" * 60_000), (0, "c" * 90_000)]
+    table = spark.createDataFrame(pages, "page_id long, html string").selectExpr("*", "null url", "'x' digest")
+    got = warc.archived_pages(table.repartition(3), str(tmp_path / "new")).collect()
+    digest = lambda text: base64.b32encode(hashlib.sha1(text.encode()).digest()).decode()
+    want = [(p, len(h), digest(h), "revisit" if p == 0 else "response", 2 if p == 0 else None) for p, h in pages]
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
+    assert warc.archived_pages(table.limit(0), str(tmp_path / "none")).count() == 0
+
+
 def test_main_text(spark):
     page = ("<title>t</title><nav>menu</nav><div class='cookie-notice'>we use</div><article><h1>Head &amp; all</h1>"
             "<p>First <b>bold</b>er<br>line<p>Second<script>if (a</p>b)</script></p><form>mail</form></article>"
