@@ -128,8 +128,10 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     rows = documents.select(F.xxhash64("doc_id", F.col("text").cast("string")).alias("key"),
                             F.struct("*").alias("document"))
     own = F.split(F.col("document.text").cast("string"), "\n")
-    kept = F.when(F.col("gone").isNull(), F.col("document.text").cast("string")).otherwise(F.expr(
-        r"array_join(filter(split(string(document.text), '\n'), (x, i) -> not array_contains(gone, i)), '\n')"))
+    # The text is split once, as the lambda's argument, and its lines are taken by number.
+    kept = F.when(F.col("gone").isNull(), F.col("document.text").cast("string")).otherwise(F.expr(r"""transform(
+        array(split(string(document.text), '\n')), parts -> array_join(
+            transform(array_except(sequence(0, size(parts) - 1), gone), i -> parts[i]), '\n'))[0]"""))
     return (rows.join(gone, "key", "left")
             .select(*((kept if c == "text" else F.col("document").getField(c)).alias(c) for c in documents.columns),
                     F.when(own.isNull(), 0).otherwise(F.size(own)).cast("long").alias("n_lines"),

@@ -107,6 +107,15 @@ def test_repeated_lines(spark):
     assert out.where("text is null and n_lines = 0 and hash = 'x'").count() == 1
 
 
+def test_repeated_lines_of_long_texts(spark):
+    # Made-up texts of 40,000 lines; the second repeats all but its last line.
+    text = "\n".join(f"line{k}" for k in range(40_000))
+    rows = [(1, text), (2, text + "\nthe end"), (3, "line7"), (4, None)]
+    out = lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in out} == {(1, text, 40_000, 0), (2, "the end", 40_001, 40_000), (3, "", 1, 1),
+                                       (4, None, 0, 0)}
+
+
 @pytest.mark.parametrize("small", [neardup.SMALL_BUCKET, 0])
 def test_near_duplicates(docs, none, monkeypatch, small):
     monkeypatch.setattr(neardup, "SMALL_BUCKET", small)
