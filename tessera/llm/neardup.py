@@ -29,9 +29,8 @@ MIN_SIMILARITY = 0.8
 SAMPLES = 14
 SAMPLE_SIZE = 3
 SMALL_BUCKET = 64
+PART_TEXTS = 1000
 OPENING = 8
-TREES = 16
-DEPTHS = (4, 8, 16, 32, 64)
 _TOP, _LOW = np.uint64(2**64 - 1), np.uint64(0xFFFFFFFF)
 
 
@@ -175,38 +174,6 @@ def _centre_pairs(members: DataFrame, turn: int) -> DataFrame:
             .select(F.least("content", "centre").alias("a"), F.greatest("content", "centre").alias("b")).distinct())
 
 
-def _long_samples(texts: DataFrame) -> DataFrame:
-    """content, tree, depth and bucket: samples of 4, 8, 16, 32 and 64 shingles in text order.
-
-    A tree's longer samples extend its shorter ones, so its buckets split from depth to depth."""
-
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in spans.slices(batch.column("text")):
-                labelled, bounds = _shingles(part)
-                n = len(bounds) - 1
-                text = spans.owner(bounds).astype(np.uint64) << np.uint64(40)
-                found = np.zeros((n, TREES, len(DEPTHS)), np.uint64)
-                for tree in range(TREES):
-                    rank = spans.mix(labelled, np.uint64(SAMPLES + tree + 1)) >> np.uint64(24)
-                    order = np.argsort(text | rank)
-                    for depth, drawn in enumerate(DEPTHS):
-                        # The first shingles of each text by rank, put back in text order.
-                        ends = np.minimum(bounds[:-1] + drawn, bounds[1:])
-                        at = np.sort(order[spans.marked(len(order), bounds[:-1], ends)])
-                        stops = np.concatenate([[0], np.cumsum(ends - bounds[:-1])]) * 8
-                        bucket = spans.hash_spans(labelled[at].view(np.uint8), stops[:-1], stops[1:])
-                        found[:, tree, depth] = spans.mix(bucket, np.uint64(tree * len(DEPTHS) + depth))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("content").slice(part.first, n),
-                     spans.list_column(spans.signed(found.ravel()), np.full(n, TREES * len(DEPTHS)))],
-                    ["content", "buckets"])
-
-    found = texts.select("content", "text").mapInArrow(sample, "content bigint, buckets array<bigint>")
-    return found.select("content", F.posexplode("buckets").alias("at", "bucket")).select(
-        "content", F.expr(f"at div {len(DEPTHS)}").alias("tree"), F.expr(f"at % {len(DEPTHS)}").alias("depth"), "bucket")
-
-
 def _mixed(members: DataFrame, classes: DataFrame) -> DataFrame:
     """The buckets that hold several classes: bucket, content, shared, class and n, the
     number of texts in the bucket.  Only these can still join any."""
@@ -217,22 +184,6 @@ def _mixed(members: DataFrame, classes: DataFrame) -> DataFrame:
     return written(placed.join(mixed, "bucket"), "mixed-buckets")
 
 
-def _split_buckets(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Buckets of longer samples for the texts of large ones: bucket, content and shared.
-
-    ``shared`` adds up how many texts agree on each sample, which is most for the original of
-    many versions.  A bucket that is small already is not split further."""
-    samples = written(_long_samples(texts.join(members.select("content").distinct(), "content", "left_semi")),
-                      "long-samples")
-    sizes = samples.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    before = F.lag("n").over(Window.partitionBy("content", "tree").orderBy("depth"))
-    return written(samples.join(sizes, "bucket")
-                   .select("bucket", "content", F.sum("n").over(Window.partitionBy("content")).alias("shared"),
-                           before.alias("before"))
-                   .where(F.col("before").isNull() | (F.col("before") > SMALL_BUCKET))
-                   .select("bucket", "content", "shared"), "split-buckets")
-
-
 def _bucket_pairs(members: DataFrame) -> DataFrame:
     """All pairs of texts in small buckets that are not in one class."""
     few = members.select("bucket", "content", "class")
@@ -241,6 +192,58 @@ def _bucket_pairs(members: DataFrame) -> DataFrame:
             .select(F.col("content").alias("a"), "b").distinct())
 
 
+def _rarest(texts: DataFrame, least: float) -> DataFrame:
+    """content, class, size, place and shingle: the rarest shingles of each text, those that few of
+    these texts hold first.  A text as similar as ``least`` to another shares one of them with it."""
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in spans.slices(batch.column("text")):
+                labelled, bounds = _shingles(part)
+                count = np.diff(bounds)
+                own = batch.slice(part.first, len(count))
+                yield pa.RecordBatch.from_arrays(
+                    [own.column("content"), own.column("class"), pa.array(count),
+                     spans.list_column(spans.signed(labelled), count)], ["content", "class", "size", "shingles"])
+
+    found = written(texts.select("content", "class", "text").mapInArrow(
+        shingles, "content bigint, class bigint, size bigint, shingles array<bigint>"), "group-shingles")
+    each = found.select("content", "class", "size", F.explode("shingles").alias("shingle"))
+    common = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    known = (each.join(common, "shingle").groupBy("content", "class", "size")
+             .agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("known"))
+             .withColumn("alone", F.col("size") - F.size("known")))
+    # The shingles that no other text holds come first and match nothing.
+    listed = F.floor(F.col("size") * (1 - least) + 1e-6).cast("int") + 1 - F.col("alone").cast("int")
+    return (known.select("content", "class", "size", "alone",
+                         F.posexplode(F.slice("known", F.lit(1), F.greatest(listed, F.lit(0)))).alias("at", "known"))
+            .select("content", "class", "size", (F.col("alone") + F.col("at")).alias("place"), "known.shingle"))
+
+
+def _group_pairs(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """All pairs of texts of large buckets that are not in one class and may be similar enough.
+
+    The first shingle that two texts share, from the rarest on, bounds how many they share in all.
+    Of each shingle's texts, those outside its largest class are compared with the others, in
+    parts of bounded size, so texts that are in one class already cost nothing."""
+    texts = texts.join(members.select("content", "class").distinct(), "content")
+    rare = written(_rarest(texts, least), "rarest-shingles")
+    mixed = (rare.groupBy("shingle", "class").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("shingle").agg(F.max(F.struct("n", "class")).alias("main"), F.sum("n").alias("n"))
+             .where("n > main.n")
+             .select("shingle", F.col("main.class").alias("main"),
+                     F.ceil((F.col("n") - F.col("main.n")) / PART_TEXTS).alias("parts")))
+    rare = rare.join(mixed, "shingle")
+    few = rare.where("class <> main").withColumn("part", F.pmod("content", "parts"))
+    every = rare.select("shingle", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
+                        F.col("content").alias("other"), F.col("class").alias("other_class"),
+                        F.col("size").alias("other_size"), F.col("place").alias("other_place"))
+    shared = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
+    needed = (F.col("size") + F.col("other_size")) * (least / (1 + least)) - 1e-6
+    return (few.join(every, ["shingle", "part"]).where((F.col("class") != F.col("other_class")) & (shared >= needed))
+            .select(F.least("content", "other").alias("a"), F.greatest("content", "other").alias("b")).distinct())
+
+
 def near_duplicates(documents: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Classes of documents linked by near-duplicate pairs.
 
@@ -256,11 +259,10 @@ def near_duplicates(documents: DataFrame, min_similarity: float = MIN_SIMILARITY
 
     In each bucket every text is first compared with two texts only, so a group of thousands
     of near copies costs a few comparisons a text.  An eighth of the buckets is searched first,
-    then all that still hold several classes.  Large ones are then split by longer samples, and
-    each text is compared with the likely original of every part.  At the end all pairs that share
-    a small bucket but no class are compared.  So the pairs grow with the texts, not with the
-    square of a group.  The search is by samples: in a group of very many versions, a text that
-    is barely similar enough to only one of them may be missed.
+    then all that still hold several classes.  Of texts that share a small bucket but no class,
+    all pairs are compared.  Of those in large buckets, all pairs are that share enough of their
+    rarest shingles; no other pair can be similar enough.  So no pair that shares a bucket is left
+    out, whatever the size of its group.
     """
     texts = keyed(documents)
     sketches = written(_sketches(texts), "sketches")
@@ -290,19 +292,17 @@ def near_duplicates(documents: DataFrame, min_similarity: float = MIN_SIMILARITY
     pairs = written(_centre_pairs(opening, 0), "pairs")
     links = written(_similar(pairs, texts_of, min_similarity), "similar-pairs")
     classes, tested = components(links), pairs
-    for step in ("all", "large", "small"):
+    for step in ("all", "small", "large"):
         members = _mixed(members, classes)
-        if step == "large":
-            large = members.where(F.col("n") > SMALL_BUCKET)
-            if large.isEmpty():
-                continue
-            split = _split_buckets(large, texts_of)
-            members = members.where(F.col("n") <= SMALL_BUCKET).select("bucket", "content", "shared").union(split)
-            pairs = _centre_pairs(_mixed(split, classes), 2)
-        elif step == "all":
+        if step == "all":
             pairs = _centre_pairs(members, 1)
-        else:
+        elif step == "small":
             pairs = _bucket_pairs(members.where(F.col("n") <= SMALL_BUCKET))
+        else:
+            members = members.where(F.col("n") > SMALL_BUCKET)
+            if members.isEmpty():
+                continue
+            pairs = _group_pairs(members, texts_of, min_similarity)
         pairs = written(pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
         links = links.union(written(_similar(pairs, texts_of, min_similarity), "similar-pairs"))
         classes, tested = components(links), tested.union(pairs)

@@ -161,6 +161,27 @@ def test_near_duplicates_of_single_versions_in_a_large_group(spark):
     assert sum(classes[k] == 0 for k in copies) >= 0.9 * len(copies)
 
 
+def test_pairs_of_a_large_group_are_complete(spark):
+    # Made-up versions of one text in one bucket, each with a near copy; every third is in the first text's class.
+    chance = random.Random(10)
+    original = [f"w{chance.randrange(10**6)}" for _ in range(120)]
+    change = lambda words, name, n: [f"{name}x{i}" if i in places else w
+                                     for places in [chance.sample(range(120), n)] for i, w in enumerate(words)]
+    texts = []
+    for k in range(60):
+        version = change(original, f"v{k}", 1 + k % 6)
+        texts += [version, change(version, f"c{k}", 2)[k % 9:]]
+    rows = [(k, 0 if k % 3 == 0 else k, " ".join(t)) for k, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, "content long, class long, text string").repartition(3)
+    found = neardup._group_pairs(table.select("content", "class"), table.select("content", "text"), 0.8)
+    grams = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in texts]
+    every = [(a, b) for b in range(len(rows)) for a in range(b) if rows[a][1] != rows[b][1]]
+    alike = {(a, b) for a, b in every if len(grams[a] & grams[b]) >= 0.8 * len(grams[a] | grams[b])}
+    got = [tuple(r) for r in found.select("a", "b").collect()]
+    assert len(alike) > 50 and alike <= set(got) <= set(every)
+    assert len(got) == len(set(got)) < len(every) / 2
+
+
 def test_pipeline_tells_rows_apart_that_share_an_id(spark, monkeypatch):
     texts = [t for t in _texts()[:25] if len(t.split()) > 20][:6]
     rows = [(1, texts[0]), (1, texts[1]), (None, texts[2]), (None, texts[3]), (5, texts[3]), (5, texts[3]), (6, texts[4])]
