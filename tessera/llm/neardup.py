@@ -31,6 +31,7 @@ SAMPLE_SIZE = 3
 SMALL_BUCKET = 64
 PART_TEXTS = 1000
 OPENING = 8
+BINS = 1 << 18
 _TOP, _LOW = np.uint64(2**64 - 1), np.uint64(0xFFFFFFFF)
 
 
@@ -192,32 +193,50 @@ def _bucket_pairs(members: DataFrame) -> DataFrame:
             .select(F.col("content").alias("a"), "b").distinct())
 
 
+def _bins(labelled: np.ndarray) -> np.ndarray:
+    return (labelled % np.uint64(BINS)).astype(np.int64)
+
+
 def _rarest(texts: DataFrame, least: float) -> DataFrame:
     """content, class, size, place and shingle: the rarest shingles of each text, those that few of
-    these texts hold first.  A text as similar as ``least`` to another shares one of them with it."""
+    these texts hold first.  A text as similar as ``least`` to another shares one of them with it.
+
+    Any order of the shingles that is the same for all texts gives all such pairs; rare ones first
+    give few others.  So shingles are counted in a fixed number of bins, which every task can hold,
+    and only the rarest of each text leave the task."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(BINS, np.int64)
+        for batch in batches:
+            for part in spans.slices(batch.column("text")):
+                held += np.bincount(_bins(_shingles(part)[0]), minlength=BINS)
+        some = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(held[some])], ["bin", "n"])
 
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counted = texts.select("text").mapInArrow(count, "bin bigint, n bigint").groupBy("bin").agg(F.sum("n").alias("n"))
+    found = counted.toArrow()
+    held = np.zeros(BINS, np.int64)
+    held[found.column("bin").to_numpy()] = found.column("n").to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(held)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in spans.slices(batch.column("text")):
                 labelled, bounds = _shingles(part)
-                count = np.diff(bounds)
-                own = batch.slice(part.first, len(count))
+                size, text = np.diff(bounds), spans.owner(bounds)
+                n = shared.value[_bins(labelled)]
+                order = np.lexsort((labelled, n, text))
+                place = np.arange(len(order)) - bounds[text]
+                # A shingle that is alone in its bin is in no other text.
+                stay = (place <= np.floor(size * (1 - least) + 1e-6)[text]) & (n[order] > 1)
+                text, place = text[stay], place[stay]
+                own = batch.select(["content", "class"]).take(pa.array(text + part.first))
                 yield pa.RecordBatch.from_arrays(
-                    [own.column("content"), own.column("class"), pa.array(count),
-                     spans.list_column(spans.signed(labelled), count)], ["content", "class", "size", "shingles"])
-
-    found = written(texts.select("content", "class", "text").mapInArrow(
-        shingles, "content bigint, class bigint, size bigint, shingles array<bigint>"), "group-shingles")
-    each = found.select("content", "class", "size", F.explode("shingles").alias("shingle"))
-    common = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    known = (each.join(common, "shingle").groupBy("content", "class", "size")
-             .agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("known"))
-             .withColumn("alone", F.col("size") - F.size("known")))
-    # The shingles that no other text holds come first and match nothing.
-    listed = F.floor(F.col("size") * (1 - least) + 1e-6).cast("int") + 1 - F.col("alone").cast("int")
-    return (known.select("content", "class", "size", "alone",
-                         F.posexplode(F.slice("known", F.lit(1), F.greatest(listed, F.lit(0)))).alias("at", "known"))
-            .select("content", "class", "size", (F.col("alone") + F.col("at")).alias("place"), "known.shingle"))
+                    [*own.columns, pa.array(size[text]), pa.array(place), spans.signed(labelled[order[stay]])],
+                    ["content", "class", "size", "place", "shingle"])
+
+    return texts.select("content", "class", "text").mapInArrow(
+        choose, "content bigint, class bigint, size bigint, place bigint, shingle bigint")
 
 
 def _group_pairs(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -226,7 +245,7 @@ def _group_pairs(members: DataFrame, texts: DataFrame, least: float) -> DataFram
     The first shingle that two texts share, from the rarest on, bounds how many they share in all.
     Of each shingle's texts, those outside its largest class are compared with the others, in
     parts of bounded size, so texts that are in one class already cost nothing."""
-    texts = texts.join(members.select("content", "class").distinct(), "content")
+    texts = written(texts.join(members.select("content", "class").distinct(), "content"), "group-texts")
     rare = written(_rarest(texts, least), "rarest-shingles")
     mixed = (rare.groupBy("shingle", "class").agg(F.count(F.lit(1)).alias("n"))
              .groupBy("shingle").agg(F.max(F.struct("n", "class")).alias("main"), F.sum("n").alias("n"))

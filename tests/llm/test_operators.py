@@ -182,6 +182,19 @@ def test_pairs_of_a_large_group_are_complete(spark):
     assert len(got) == len(set(got)) < len(every) / 2
 
 
+def test_rarest_shingles_are_chosen_without_a_join(spark):
+    # Made-up versions of one text, each with a word of its own: only the shingles around it are rare.
+    words = [f"u{i}" for i in range(104)]
+    rows = [(k, k, " ".join([*words[:50], f"v{k % 20}", *words[51:]])) for k in range(40)]
+    table = spark.createDataFrame(rows, "content long, class long, text string").repartition(3)
+    found = neardup._rarest(table, 0.8)
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    rare = found.collect()
+    held = Counter(r.shingle for r in rare)
+    assert {r["size"] for r in rare} == {100} and set(Counter(r.content for r in rare).values()) == {21}
+    assert all((held[r.shingle] == 2) == (r.place < 5) for r in rare)
+
+
 def test_pipeline_tells_rows_apart_that_share_an_id(spark, monkeypatch):
     texts = [t for t in _texts()[:25] if len(t.split()) > 20][:6]
     rows = [(1, texts[0]), (1, texts[1]), (None, texts[2]), (None, texts[3]), (5, texts[3]), (5, texts[3]), (6, texts[4])]
