@@ -538,19 +538,23 @@ def rating_streaks(ratings: DataFrame) -> DataFrame:
     """Per user, the longest run of consecutive calendar days with at least one
     rating row, its first and last day, and the user's number of rating days.
 
-    Gaps and islands over distinct (user, day) pairs: a day minus its position
-    among the user's days is constant within a run.  The window sees one row per
-    rating day, so its size per user is bounded by the calendar (about 365 rows a
-    year), not by how many ratings a busy user makes."""
+    Distinct (user, day) pairs are read in order: a day that does not follow the
+    day before it starts a run, and each day's distance from the last start is the
+    run's length so far.  The window sees one row per rating day, so its size per
+    user is bounded by the calendar (about 365 rows a year), not by how many ratings
+    a busy user makes, and the maximum per user uses the same order, so a task
+    sorts its rows once and holds no table of runs."""
     days = ratings.select("user_id", F.to_date("rated_at").alias("day")).distinct()
     w = Window.partitionBy("user_id").orderBy("day")
-    islands = days.withColumn("_run", F.date_sub("day", F.row_number().over(w)))
-    runs = islands.groupBy("user_id", "_run").agg(
-        F.count(F.lit(1)).alias("_len"), F.min("day").alias("_first"), F.max("day").alias("_last"))
+    follows = F.coalesce(F.datediff("day", F.lag("day").over(w)) == 1, F.lit(False))
+    starts = days.withColumn("_start", F.when(~follows, F.col("day")))
+    runs = starts.withColumn("_first", F.last("_start", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    # A row without a date counts as a day of its own.
+    length = F.coalesce(F.datediff("day", "_first") + 1, F.lit(1)).cast("long")
     best = runs.groupBy("user_id").agg(
-        F.max(F.struct(F.col("_len"), F.negative(F.datediff("_first", F.lit("1970-01-01"))).alias("_neg"),
-                       F.col("_first"), F.col("_last"))).alias("_b"),
-        F.sum("_len").alias("rating_days"))
+        F.max(F.struct(length.alias("_len"), F.negative(F.datediff("_first", F.lit("1970-01-01"))).alias("_neg"),
+                       F.col("_first"), F.col("day").alias("_last"))).alias("_b"),
+        F.count(F.lit(1)).alias("rating_days"))
     return best.select("user_id", F.col("_b._len").alias("longest_streak"),
                        F.col("_b._first").alias("streak_start"), F.col("_b._last").alias("streak_end"),
                        "rating_days")

@@ -376,6 +376,16 @@ def test_rating_streaks_find_the_longest_run(spark):
     assert got == {1: (3, dt.date(2020, 1, 1), 6), 2: (2, dt.date(2020, 12, 31), 3)}
 
 
+def test_rating_streaks_sort_their_days_once(spark):
+    days = [(1, None), (1, dt.datetime(2020, 1, 1)), (1, dt.datetime(2020, 1, 2)), (2, None), (2, None)]
+    r = spark.createDataFrame([(u, 1, 1.0, t, "web") for u, t in days], RATING_SCHEMA)
+    found = ratings.rating_streaks(r)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(" Sort [") == 1
+    assert sorted(map(tuple, found.collect())) == [(1, 2, dt.date(2020, 1, 1), dt.date(2020, 1, 2), 3),
+                                                   (2, 1, None, None, 1)]
+
+
 def test_release_year_ratings_parse_title_years(spark):
     r = spark.createDataFrame([(1, m, v, ts(0), "web") for m, v in [(1, 4.0), (1, 2.0), (2, 5.0), (3, None), (4, 1.0)]],
                               RATING_SCHEMA)
