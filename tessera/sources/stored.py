@@ -6,6 +6,9 @@
 ``store`` is the shared folder of the job that wrote the table (``session.shared_root``).  The
 catalog of that job is not needed: the latest version is looked up in the table's own records.
 A schema given to the reader picks columns, and only those are read from the files.
+
+Tables whose upserts only add rows hold several rows per key.  ``read_stored_table`` keeps the
+latest; the format alone reads them only with the option ``all_rows`` set to true.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from pyspark.sql.types import StructType
 
 import tessera
 from tessera.session import shared_root
+from tessera.sources.catalog import merge_latest
 
 cloudpickle.register_pickle_by_value(tessera)
 
@@ -60,7 +64,8 @@ class StoredTables(DataSource):
     def name(cls) -> str:
         return "tessera"
 
-    def files(self) -> list[StoredFile]:
+    def table(self) -> tuple[str, list[dict]]:
+        """Folder of the table and the records of its latest version."""
         missing = [o for o in ("store", "table") if not self.options.get(o)]
         if missing:
             raise ValueError(f"option {missing[0]} is not set")
@@ -73,8 +78,14 @@ class StoredTables(DataSource):
         complete = _files(system, f"{path}/versions", "/_SUCCESS")
         records = _files(system, complete[-1].rsplit("/", 1)[0], ".json")
         lines = [line for record in records for line in system.open_input_stream(record).read().decode().splitlines()]
+        return root, [json.loads(line) for line in lines]
+
+    def files(self) -> list[StoredFile]:
+        root, records = self.table()
+        if "latest_by" in records[0] and self.options.get("all_rows") != "true":
+            raise ValueError("the table holds several rows per key: use read_stored_table, or set all_rows to true")
         files = []
-        for folder in sorted({json.loads(line)["folder"] for line in lines}):
+        for folder in sorted({record["folder"] for record in records}):
             own = _opened(folder)
             scheme = folder[:len(folder) - len(own[1])] if folder.endswith(own[1]) else ""
             files += [StoredFile(scheme + file, root) for file in _files(*own, ".parquet")]
@@ -107,6 +118,12 @@ def read_stored_table(spark: SparkSession, table: str, namespace: str = "default
     """A keyed table that this or another job stored, by namespace and name.  ``store`` defaults to
     this session's shared folder."""
     spark.dataSource.register(StoredTables)
-    reader = spark.read.format(StoredTables.name()).options(
-        store=store or shared_root(spark), namespace=namespace, table=table)
+    options = {"store": store or shared_root(spark), "namespace": namespace, "table": table}
+    reader = spark.read.format(StoredTables.name()).options(**options)
+    record = StoredTables(options).table()[1][0]
+    if "latest_by" in record:
+        rows = reader.option("all_rows", "true").load()
+        latest = merge_latest(None, rows, record["key"].split(","), [c for c in record["latest_by"].split(",") if c])
+        wanted = StructType.fromDDL(schema) if isinstance(schema, str) else schema or latest.schema
+        return latest.select(*(latest[f.name].cast(f.dataType) for f in wanted))
     return (reader.schema(schema) if schema is not None else reader).load()

@@ -19,16 +19,17 @@ def quote_stream_upsert(spark: SparkSession, source: str, checkpoint: str,
                         files_per_batch: int = 16, available_now: bool = True):
     """Start the continuous load of delivered price files in ``source``.
 
-    Each micro-batch holds whole files and rewrites only the trade years they
-    touch.  It is upserted with the rules of the
-    batch price load (key ticker, trade_date, open; the largest batch_id wins; a
-    stored batch_id makes replays harmless), and rows with an unparsable date go
-    to the quarantine table.  The checkpoint records which files are done, so a
+    Each micro-batch holds whole files.  It is upserted with the rules of the
+    batch price load (key ticker, trade_date, open; the largest batch_id wins, then
+    the greatest values, so replays are harmless), and rows with an unparsable date go
+    to the quarantine table.  New tables only take in the rows of each micro-batch; a
+    table that the batch load created has the trade years rewritten that are touched.  The checkpoint records which files are done, so a
     restart resumes at the first unfinished file; a micro-batch that is run again
     after a failure changes nothing.  With ``available_now`` the query processes
     every file present and stops; returns the ``StreamingQuery``."""
-    create_keyed_table(spark, table, PRICE_TABLE_SCHEMA, PRICE_KEY, partition_by=PRICE_PARTITIONS)
-    create_keyed_table(spark, quarantine, QUARANTINE_SCHEMA, QUARANTINE_KEY)
+    create_keyed_table(spark, table, PRICE_TABLE_SCHEMA, PRICE_KEY, partition_by=PRICE_PARTITIONS,
+                       latest_by=["batch_id", *WITHIN_BATCH_ORDER])
+    create_keyed_table(spark, quarantine, QUARANTINE_SCHEMA, QUARANTINE_KEY, latest_by=[])
     stream = (spark.readStream.schema(QUOTE_SCHEMA)
               .option("maxFilesPerTrigger", str(files_per_batch)).parquet(source))
 

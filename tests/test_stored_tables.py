@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import prices, ratings
-from tessera.sources import clustered
+from tessera.sources import catalog, clustered
 from tessera.sources.stored import read_stored_table
 
 HEADER = "ticker,trade_date,open,high,low,close,volume,adj_close\n"
@@ -72,6 +72,25 @@ def test_prices_of_an_ended_process_are_found_by_options(spark, tmp_path):
         read_stored_table(spark, "unknown", store=store)
 
 
+def test_tables_that_add_rows_show_the_latest_per_key(spark):
+    schema = "k bigint, v string, ver bigint"
+    create = lambda: catalog.create_keyed_table(spark, "added_rows", schema, ["k"], latest_by=["ver"])
+    stored = lambda df: sorted(map(tuple, df.collect()), key=repr)
+    create()
+    assert spark.table("added_rows").count() == 0
+    first = [(1, "new", 5), (2, "a", 1), (2, "b", 1), (None, "none", 1)]
+    for rows in (first, [(1, "old", 4), (3, None, 1)], first):
+        catalog.upsert(spark, "added_rows", spark.createDataFrame(rows, schema).select("ver", "k", "v"))
+    want = [(1, "new", 5), (2, "b", 1), (3, None, 1), (None, "none", 1)]
+    assert stored(spark.table("added_rows")) == want
+    # Another job finds the same rows, and so does a session whose catalog lost the table.
+    assert stored(read_stored_table(spark, "added_rows")) == want
+    assert stored(read_stored_table(spark, "added_rows", schema="v string")) == [("b",), ("new",), ("none",), (None,)]
+    spark.sql("DROP VIEW added_rows")
+    create()
+    assert stored(spark.table("added_rows")) == want
+
+
 def test_lookups_open_few_files_and_lose_no_row(spark, tmp_path):
     rows = spark.range(4000).select(
         F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 100 == 1, None).otherwise(F.col("id") % 50).alias("user_id"),

@@ -10,6 +10,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from tessera.plans.prices import current_prices
+from tessera.session import stable_path
 from tessera.streaming.quotes import run_quote_stream
 from tessera.streaming.ratings import run_rating_counts
 
@@ -43,6 +44,23 @@ def test_quote_stream_resumes_and_tolerates_replays(spark):
     assert spark.table(bad).count() == 1
 
 
+def test_quote_stream_does_not_rewrite_the_table_with_every_file(spark, tmp_path):
+    source, table = str(tmp_path / "in"), f"s_many_{uuid.uuid4().hex[:8]}"
+    # Made-up prices of one year: ten files of 4,000 rows, of which 100 correct rows of the first file.
+    n, b = F.col("id") % 4000, F.floor(F.col("id") / 4000)
+    text = lambda salt: F.xxhash64("id", F.lit(salt)).cast("string")
+    rows = spark.range(40000).select(
+        b.alias("batch_id"), F.when(n < 100, "T").otherwise(F.concat(F.lit("T"), b)).alias("ticker"),
+        F.date_add(F.lit("2020-01-01"), (n % 300).cast("int")).cast("string").alias("trade_date"), n.cast("string").alias("open"),
+        *(text(c).alias(c) for c in ("high", "low", "close", "volume", "adj_close")))
+    rows.repartition("batch_id").write.partitionBy("batch_id").parquet(source)
+    out = run_quote_stream(spark, source, str(tmp_path / "ckpt"), table, f"{table}_bad", files_per_batch=1)
+    assert out.count() == 40000 - 9 * 100
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, current_prices(rows).collect()))
+    files = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    assert files.parquet(stable_path(spark, f"tables/{table}")).count() <= 3 * 40000
+
+
 def test_rating_counts_resume_without_double_counting(spark):
     root = tempfile.mkdtemp(prefix="tessera-stream-")
     source, checkpoint = os.path.join(root, "in"), os.path.join(root, "ckpt")
