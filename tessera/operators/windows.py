trailing_month_movie_rating: send each rating once or twice, not as two wide records

Symptom: the query shuffled about four times the bytes of the rating log it reads.
Evidence: every rating was written out before the shuffle as one record that enters the 30-day total and one that leaves it: 8.5 million records and 233 MB for 4.2 million ratings (0.06 GB).
Fix: ratings are shuffled as they are, by movie and 60-day stretch; only those of a stretch's last 30 days also go to the next one. What enters and leaves the total is written out after the shuffle, and one window instead of two sums it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 567 -> 499 s, shuffle 2.28 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 15 -> 23 s, peak JVM execution memory of a task 336 -> 604 MB; at 6 GB of input CPU 2332 -> 2025 s, shuffle 13.67 -> 7.55 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 3.26 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 470 -> 503 MB; with hot keys, at 1 GB of input CPU 518 -> 467 s, shuffle 2.16 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 13 -> 20 s, peak JVM execution memory of a task 336 -> 772 MB.

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window, WindowSpec
 
+from tessera.functions.scalars import epoch_micros
 from tessera.operators.joins import inner_join
 from tessera.operators.relational import run_sql
 
@@ -122,34 +123,40 @@ def range_frame(df: DataFrame, by, order_col: str, agg: Column, lo: int, hi: int
 
 
 def trailing_totals(df: DataFrame, by: str | Sequence[str], order_col: str, col: str, span: int) -> DataFrame:
-    """Count and sum of ``col`` over the group's rows whose ``order_col``, a whole number that is
-    never null, lies from ``span`` below the row's own value up to it, as ``trailing_count``
-    and ``trailing_sum``.
+    """Count and sum of ``col`` over the group's rows whose ``order_col``, a whole number or a time
+    that is never null, lies from ``span`` (of a time, microseconds) below the row's own value up
+    to it, as ``trailing_count`` and ``trailing_sum``.
 
     Every row enters a running total at its own value and leaves it again just beyond ``span``,
     so the work grows with the rows and not with the size of the frames.  The order is cut into
-    buckets of ``span``, which spreads a hot group over tasks: a frame reaches into the
-    bucket before its own at most, and what that one holds in all is where the total starts."""
+    buckets of two spans, which spreads a hot group over tasks.  A frame reaches into the bucket
+    before its own at most, so only rows of a bucket's later half are sent to the next bucket
+    too; what enters and leaves is written out after the shuffle."""
     keys = _as_list(by)
-    at, value = F.col(order_col), F.col(col).cast("double")
-    bucket = ((at - F.pmod(at, F.lit(span))) / F.lit(span)).cast("long")
-    count = value.isNotNull().cast("long")
-    events = df.select(F.struct(*df.columns).alias("_row"), *keys, F.explode(F.array(
-        F.struct(bucket.alias("bucket"), at.alias("at"), count.alias("n"), value.alias("x"), F.lit(True).alias("own")),
-        F.struct((bucket + 1).alias("bucket"), (at + span + 1).alias("at"), (-count).alias("n"), (-value).alias("x"),
-                 F.lit(False).alias("own")))).alias("_e"))
-    events = events.select(F.when(F.col("_e.own"), F.col("_row")).alias("_row"), *keys, "_e")
-    group = Window.partitionBy(*keys, "_e.bucket")
-    running = group.orderBy("_e.at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    leaving = ~F.col("_e.own")
-
-    def total(field: str) -> Column:
-        x = F.coalesce(F.col(f"_e.{field}"), F.lit(0))
-        return F.sum(x).over(running) - F.coalesce(F.sum(F.when(leaving, x)).over(group), F.lit(0))
-
-    return events.select("_row", F.col("_e.own").alias("_own"), total("n").alias("trailing_count"),
-                         total("x").alias("trailing_sum")).filter("_own").select(
-        "_row.*", "trailing_count", "trailing_sum")
+    order = epoch_micros(order_col) if dict(df.dtypes)[order_col] in _DATE_LIKE else F.col(order_col)
+    at, bucket, step = F.col("_at"), F.col("_bucket"), F.col("_step")
+
+    def start(x: Column) -> Column:
+        return x - F.pmod(x, F.lit(2 * span))
+
+    own = F.coalesce(at >= bucket, F.lit(True))
+    rows = df.select("*", order.alias("_at")).select("*", start(at).alias("_first"), start(at + span).alias("_last"))
+    rows = rows.select("*", F.explode(F.when(F.col("_first") < F.col("_last"), F.array("_first", "_last"))
+                                      .otherwise(F.array("_first"))).alias("_bucket"))
+    sent = [c if c in (*keys, order_col, col) else F.when(own, F.col(c)).alias(c) for c in df.columns]
+    rows = rows.select(*sent, "_bucket").repartition(*keys, "_bucket")
+
+    events = rows.select("*", order.alias("_at")).select("*", F.explode(F.array(F.lit(1), F.lit(-1))).alias("_step"))
+    events = events.filter((step > 0) | (at + span < bucket + 2 * span)).select(
+        *df.columns, "_bucket", "_step", ((step > 0) & own).alias("_own"),
+        F.when(step > 0, at).otherwise(at + span + 1).alias("_at"))
+    running = Window.partitionBy(*keys, "_bucket").orderBy("_at").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    value = F.col(col).cast("double")
+    return events.select(
+        "*", F.sum(F.when(value.isNotNull(), step).otherwise(0)).over(running).alias("trailing_count"),
+        F.sum(F.coalesce(value * step, F.lit(0.0))).over(running).alias("trailing_sum")).filter("_own").select(
+        *df.columns, "trailing_count", "trailing_sum")
 
 
 def first_with_stats(df: DataFrame, by, order: OrderSpec, col: str) -> DataFrame:

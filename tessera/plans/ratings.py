@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tessera.functions.scalars import epoch_micros, exact_mean, strip_non_ascii
+from tessera.functions.scalars import exact_mean, strip_non_ascii
 from tessera.operators.aggregates import count_by_value
 from tessera.operators.joins import lookup, one_row_per_key
 from tessera.operators.relational import run_sql, sample
@@ -207,9 +207,8 @@ def trailing_movie_rating(ratings: DataFrame, days: int = 30) -> DataFrame:
 
     Ratings enter and leave a running total (``trailing_totals``), so a busy month of a hot
     movie costs no more per rating than a quiet one, and the movie spreads over its months."""
-    r = (ratings.filter(F.col("rating").isNotNull())
-         .select("user_id", "movie_id", "rated_at", "rating", epoch_micros("rated_at").alias("_t")))
-    framed = trailing_totals(r, "movie_id", "_t", "rating", int(days) * 86_400 * 1_000_000)
+    r = ratings.filter(F.col("rating").isNotNull()).select("user_id", "movie_id", "rated_at", "rating")
+    framed = trailing_totals(r, "movie_id", "rated_at", "rating", int(days) * 86_400 * 1_000_000)
     return framed.select("user_id", "movie_id", "rated_at", "rating", "trailing_count",
                          (F.col("trailing_sum") / F.col("trailing_count")).alias("trailing_avg"))
 

@@ -1,6 +1,7 @@
 """Jobs whose results follow rules rather than SQL: expected ratings, recommendations, clusters,
 flattened orders, caller functions over a shared lookup, and totals over sliding frames."""
 
+import datetime as dt
 import json
 import os
 import random
@@ -136,6 +137,23 @@ def test_trailing_totals_equal_the_frames_summed_one_by_one(spark):
     assert "unboundedpreceding" in plan and "rangeframe, -" not in plan
 
 
+def test_trailing_totals_send_few_rows_twice(spark):
+    day = lambda n: dt.datetime(2020, 1, 1) + dt.timedelta(days=n)
+    rows = [(7, day(n), x, f"note {n}") for n in (0, 0, 29, 30, 31, 60, 61, 200) for x in (1.0, 2.0, None)]
+    rows += [(None, day(3), 4.0, None), (8, day(3), None, "alone"), (8, dt.datetime(1969, 12, 31), 0.5, "early")]
+    table = spark.createDataFrame(rows, "k int, at timestamp_ntz, v double, note string")
+    got = windows.trailing_totals(table, "k", "at", "v", 30 * 86_400 * 1_000_000)
+    want = []
+    for k, t, v, note in rows:
+        frame = [x for j, s, x, _ in rows if j == k and t - dt.timedelta(days=30) <= s <= t and x is not None]
+        want.append((k, t, v, note, len(frame), float(sum(frame))))
+    assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, want))
+    assert windows.trailing_totals(table.limit(0), "k", "at", "v", 10).collect() == []
+    # Rows are written out as what enters and what leaves only once they have reached their task.
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("explode([1,-1])") < plan.index("RepartitionByExpression")
+
+
 def test_partition_stats_keep_null_groups_and_use_no_window(spark):
     table = spark.createDataFrame([("a", 1.0), ("a", 3.0), (None, 5.0), (None, None), ("b", None)], "k string, v double")
     got = windows.partition_stats(table, "k", "v")
