temperature_moving_average: find neighbours over month borders without a summary join

Symptom: the query shuffled about five times the bytes of the readings table.
Evidence: readings were shuffled with doubled key columns, then a summary of every station's months was shuffled three times (to build it, to order it by station, to join it back): 58 MB written and 69 MB read for 0.01 GB.
Fix: previous and next readings are found within each month; only the first and last reading of a month are then brought together by station. No summary and no join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 324 -> 246 s, shuffle 0.64 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 185 -> 134 MB; at 6 GB of input CPU 1030 -> 694 s, shuffle 3.91 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 839 -> 503 MB; with hot keys, at 1 GB of input CPU 313 -> 256 s, shuffle 0.59 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 185 -> 134 MB.

@@ -227,6 +227,33 @@ class ChunkKeys:
         return self.group + [c for pair in self.chunks for c in pair]
 
 
+def _neighbours_across_chunks(df: DataFrame, by: Sequence[str], order: Sequence[str], chunks: Sequence[Column],
+                              carry: Sequence[str]) -> DataFrame:
+    """Previous and next values of ``carry``, found within each chunk.  Only a chunk's first and last
+    row have neighbours elsewhere, so they alone are brought together by group: there the row
+    before a chunk's first is the last of the chunk before, and likewise at the chunk's end.
+
+    Rows that tie in ``order`` are sorted by their other columns, so that the rows taken as edges
+    are exactly those left out of the rest."""
+    names = [f"_cv{i}" for i in range(len(chunks))]
+    others = [c for c in df.columns if c not in (*by, *order)]
+    sort = [F.col(c).asc_nulls_first() for c in (*order, *others)]
+    chunk = spec([*by, *names], sort)
+    group = spec(by, [*[F.col(n).asc_nulls_first() for n in names], *sort])
+    local = df.select("*", *[c.alias(n) for c, n in zip(chunks, names)]).select(
+        "*", F.lag(F.lit(True)).over(chunk).isNull().alias("_starts"),
+        F.lead(F.lit(True)).over(chunk).isNull().alias("_ends"),
+        *[F.lag(c).over(chunk).alias(f"{c}_prev") for c in carry],
+        *[F.lead(c).over(chunk).alias(f"{c}_next") for c in carry])
+    at_edge = F.col("_starts") | F.col("_ends")
+    found = []
+    for c in carry:
+        found += [F.when(F.col("_starts"), F.lag(c).over(group)).otherwise(F.col(f"{c}_prev")).alias(f"{c}_prev"),
+                  F.when(F.col("_ends"), F.lead(c).over(group)).otherwise(F.col(f"{c}_next")).alias(f"{c}_next")]
+    edges = local.filter(at_edge).select(*df.columns, *found)
+    return local.filter(~at_edge).select(*edges.columns).union(edges)
+
+
 def chunked_sequence(df: DataFrame, by, order: Sequence[str], chunks: Sequence[Column],
                      carry: Sequence[str] = (), running: Sequence[str] = (),
                      row_number_name: str | None = "row_number",
@@ -245,7 +272,9 @@ def chunked_sequence(df: DataFrame, by, order: Sequence[str], chunks: Sequence[C
     once, on (group, chunk), and keeps that partitioning through the join with the
     summary; only the summary is shuffled by group.  Keys are split into a
     never-null value and a null flag, so null keys form groups of their own while
-    the join stays a plain equi-join on primitive columns.
+    the join stays a plain equi-join on primitive columns.  Where only previous and
+    next values are asked for, neither summary nor join is needed (see
+    ``_neighbours_across_chunks``).
 
     Adds ``row_number``, ``<c>_prev`` and ``<c>_next`` for each ``carry`` column and
     ``<c>_running`` for each ``running`` column.  Previous/next values are exact
@@ -256,6 +285,8 @@ def chunked_sequence(df: DataFrame, by, order: Sequence[str], chunks: Sequence[C
     row of the chunk."""
     by = _as_list(by)
     order = list(order)
+    if carry and not (running or row_number_name or per_chunk):
+        return _neighbours_across_chunks(df, by, order, chunks, carry)
     staged = df.select("*", *[c.alias(f"_cv{i}") for i, c in enumerate(chunks)])
     types = dict(staged.dtypes)
     key_cols: list[Column] = []

@@ -87,9 +87,8 @@ def _year_of_day() -> F.Column:
 def neighbour_readings(readings: DataFrame, code: str = "TMAX") -> DataFrame:
     """Daily readings of one element with the previous and next reading of the same
     station.  The window runs per (station, month) so a station with a large
-    share of all rows is spread over its months; each month's first and last
-    readings get their neighbours from a per-month summary (see
-    ``chunked_sequence``)."""
+    share of all rows is spread over its months; only each month's first and last
+    readings are then compared across months (see ``chunked_sequence``)."""
     d = daily_readings(readings, code)
     month = F.floor(F.col("obs_day") / 100).cast("int")
     return chunked_sequence(d, "station_id", ["obs_day", "value"], [month],

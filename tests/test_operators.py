@@ -264,6 +264,23 @@ def test_chunked_sequence_matches_plain_windows_on_a_hot_key(spark):
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
 
 
+def test_neighbours_across_chunks_match_plain_windows_without_a_join(spark):
+    from pyspark.sql.window import Window
+    # A hot group over many chunks, chunks of one row, null keys, chunks and values, and repeated rows.
+    data = [("hot", i, float(i % 7), i // 50) for i in range(600)] + [("thin", i, None if i % 3 else 1.0, i) for i in range(9)]
+    data += [(None, i, float(i), None) for i in range(5)] + [("cold", 1, None, 3), ("cold", 2, 2.0, None)] + [("twice", 1, 4.0, 1)] * 3
+    df = spark.createDataFrame(data, "g string, t int, v double, y int")
+    got = windows.chunked_sequence(df, "g", ["y", "t"], [F.col("y")], carry=["v"], row_number_name=None)
+    w = Window.partitionBy("g").orderBy(F.col("y").asc_nulls_first(), F.col("t"))
+    want = df.select("*", F.lag("v").over(w).alias("v_prev"), F.lead("v").over(w).alias("v_next"))
+    assert got.columns == want.columns
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    assert "Join" not in got._jdf.queryExecution().optimizedPlan().toString()
+    tied = spark.createDataFrame([("g", 1, float(v), 1) for v in range(40)], df.schema)
+    out = windows.chunked_sequence(tied, "g", ["t"], [F.col("y")], carry=["v"], row_number_name=None)
+    assert sorted(r.v for r in out.collect()) == [float(v) for v in range(40)]
+
+
 def test_local_timestamps_ignore_the_session_time_zone(spark):
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
