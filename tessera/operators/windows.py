daily_temperature_changes: drop repeats and find neighbours after one shuffle

Symptom: readings were shuffled once to drop repeated deliveries and again to find the readings before and after each.
Evidence: 33 MB written and 47 MB read for 0.01 GB (58 and 69 MB with the month summary that was there before); the plan had separate exchanges by reading and by station and month.
Fix: readings are dealt to tasks by station and month and sorted once; repeats then lie side by side and are dropped there, and the search for neighbours uses the same layout and order.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 316 -> 249 s, shuffle 0.64 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 185 -> 134 MB; at 6 GB of input CPU 1030 -> 698 s, shuffle 3.91 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 839 -> 503 MB; with hot keys, at 1 GB of input CPU 336 -> 231 s, shuffle 0.59 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 185 -> 134 MB.

@@ -227,20 +227,20 @@ class ChunkKeys:
         return self.group + [c for pair in self.chunks for c in pair]
 
 
-def _neighbours_across_chunks(df: DataFrame, by: Sequence[str], order: Sequence[str], chunks: Sequence[Column],
-                              carry: Sequence[str]) -> DataFrame:
+def _neighbours_across_chunks(df: DataFrame, by: Sequence[str], order: Sequence[str],
+                              chunks: Sequence[Column | str], carry: Sequence[str]) -> DataFrame:
     """Previous and next values of ``carry``, found within each chunk.  Only a chunk's first and last
     row have neighbours elsewhere, so they alone are brought together by group: there the row
     before a chunk's first is the last of the chunk before, and likewise at the chunk's end.
 
     Rows that tie in ``order`` are sorted by their other columns, so that the rows taken as edges
     are exactly those left out of the rest."""
-    names = [f"_cv{i}" for i in range(len(chunks))]
-    others = [c for c in df.columns if c not in (*by, *order)]
+    names = [c if isinstance(c, str) else f"_cv{i}" for i, c in enumerate(chunks)]
+    others = [c for c in df.columns if c not in (*by, *order, *names)]
     sort = [F.col(c).asc_nulls_first() for c in (*order, *others)]
     chunk = spec([*by, *names], sort)
     group = spec(by, [*[F.col(n).asc_nulls_first() for n in names], *sort])
-    local = df.select("*", *[c.alias(n) for c, n in zip(chunks, names)]).select(
+    local = df.select("*", *[c.alias(n) for c, n in zip(chunks, names) if not isinstance(c, str)]).select(
         "*", F.lag(F.lit(True)).over(chunk).isNull().alias("_starts"),
         F.lead(F.lit(True)).over(chunk).isNull().alias("_ends"),
         *[F.lag(c).over(chunk).alias(f"{c}_prev") for c in carry],
@@ -254,7 +254,7 @@ def _neighbours_across_chunks(df: DataFrame, by: Sequence[str], order: Sequence[
     return local.filter(~at_edge).select(*edges.columns).union(edges)
 
 
-def chunked_sequence(df: DataFrame, by, order: Sequence[str], chunks: Sequence[Column],
+def chunked_sequence(df: DataFrame, by, order: Sequence[str], chunks: Sequence[Column | str],
                      carry: Sequence[str] = (), running: Sequence[str] = (),
                      row_number_name: str | None = "row_number",
                      per_chunk=None) -> DataFrame:
@@ -262,8 +262,9 @@ def chunked_sequence(df: DataFrame, by, order: Sequence[str], chunks: Sequence[C
     ``by`` ordered by ``order`` (ascending, nulls first), computed so that a hot
     group is spread over many tasks.
 
-    ``chunks`` are expressions of the order columns that never decrease along the
-    order (for example the year of a timestamp that leads the order).  The window
+    ``chunks`` are expressions of the order columns, or names of columns that hold
+    them, that never decrease along the order (for example the year of a timestamp
+    that leads the order).  The window
     is partitioned by the group *and* the chunk, so every chunk is sorted in its
     own task.  A small per-chunk summary (row count, sums, first and last row),
     aggregated with partial aggregation, is then numbered per group: it gives each
@@ -287,6 +288,7 @@ def chunked_sequence(df: DataFrame, by, order: Sequence[str], chunks: Sequence[C
     order = list(order)
     if carry and not (running or row_number_name or per_chunk):
         return _neighbours_across_chunks(df, by, order, chunks, carry)
+    chunks = [F.col(c) if isinstance(c, str) else c for c in chunks]
     staged = df.select("*", *[c.alias(f"_cv{i}") for i, c in enumerate(chunks)])
     types = dict(staged.dtypes)
     key_cols: list[Column] = []

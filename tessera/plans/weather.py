@@ -70,10 +70,22 @@ FROM t
 """
 
 
-def daily_readings(readings: DataFrame, code: str = "TMAX") -> DataFrame:
+def daily_readings(readings: DataFrame, code: str = "TMAX", period: F.Column | None = None) -> DataFrame:
     """One row per distinct (station_id, obs_day, value) of an exact element code
-    with a non-null value; repeated deliveries collapse."""
-    return _element(readings, code).select("station_id", "obs_day", "value").distinct()
+    with a non-null value; repeated deliveries collapse.
+
+    ``period``, worked out from the day, is added as a column.  Readings are then dealt
+    to tasks by station and period and sorted, which puts repeats side by side, so steps
+    that work by station and period need no shuffle and no sort of their own."""
+    d = _element(readings, code).select("station_id", "obs_day", "value")
+    if period is None:
+        return d.distinct()
+    # Adding 0 turns -0.0 into 0.0: they are one value, as for distinct().
+    d = d.select("station_id", "obs_day", (F.col("value") + F.lit(0).cast("float")).alias("value"),
+                 period.alias("period")).repartition("station_id", "period")
+    reading = F.struct("obs_day", "value")
+    before = F.lag(reading).over(Window.partitionBy("station_id", "period").orderBy("obs_day", "value"))
+    return d.withColumn("_repeat", before.eqNullSafe(reading)).filter(~F.col("_repeat")).drop("_repeat")
 
 
 def _station_order():
@@ -89,10 +101,10 @@ def neighbour_readings(readings: DataFrame, code: str = "TMAX") -> DataFrame:
     station.  The window runs per (station, month) so a station with a large
     share of all rows is spread over its months; only each month's first and last
     readings are then compared across months (see ``chunked_sequence``)."""
-    d = daily_readings(readings, code)
     month = F.floor(F.col("obs_day") / 100).cast("int")
-    return chunked_sequence(d, "station_id", ["obs_day", "value"], [month],
-                            carry=["value"], row_number_name=None)
+    d = daily_readings(readings, code, period=month)
+    return chunked_sequence(d, "station_id", ["obs_day", "value"], ["period"],
+                            carry=["value"], row_number_name=None).drop("period")
 
 
 def daily_temperature_changes(readings: DataFrame) -> DataFrame:

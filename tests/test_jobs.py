@@ -320,6 +320,15 @@ def test_negative_zero_is_one_reading(spark):
     assert got == [(20200101, None, 5.0), (20200102, 0.0, None)]
 
 
+def test_neighbours_reach_over_months_and_repeats_collapse(spark):
+    rows = [("S", 20200131, "TMAX", 1.0), ("S", 20200201, "TMAX", 2.0), ("S", 20200201, "TMAX", 3.0),
+            ("S", 20211115, "TMAX", 4.0), (None, 20200131, "TMAX", 5.0), (None, 20200301, "TMAX", 6.0), ("S", 20200210, "tmax", 9.0)]
+    df = readings(spark, rows * 2)
+    got = [tuple(x) for x in weather.daily_temperature_changes(df).orderBy("value").select("value", "prev_value", "next_value").collect()]
+    assert got == [(1.0, None, 2.0), (2.0, 1.0, 3.0), (3.0, 2.0, 4.0), (4.0, 3.0, None), (5.0, None, 6.0), (6.0, 5.0, None)]
+    assert weather.daily_temperature_changes(df.limit(0)).collect() == []
+
+
 def test_cli_runs_jobs_by_name(spark):
     import os
     import tempfile

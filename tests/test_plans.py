@@ -72,3 +72,10 @@ def test_no_cartesian_products(spark, data):
 def test_trailing_window_is_split_by_time_bucket(spark, data):
     p = plan(ratings.trailing_month_movie_rating_job(spark, data))
     assert "Window" in p and "bucket" in p
+
+
+def test_daily_readings_are_shuffled_once_for_repeats_and_neighbours(spark, data):
+    p = plan(weather.daily_temperature_changes_job(spark, data))
+    # By station and month, once for either half of the result, and a month's edges by station.
+    assert p.count("Exchange hashpartitioning(station_id") == 3
+    assert p.count("ENSURE_REQUIREMENTS") == 1
